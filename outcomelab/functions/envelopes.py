@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,27 +33,29 @@ def _number_schema(fields: Sequence[str]) -> T.StructType:
     ])
 
 
-def decode_envelope(body: Column, text_fields: Sequence[str], numeric_fields: Sequence[str],
-                    allow_exponent: bool = False) -> tuple[Column, dict[str, Column]]:
-    """Return ``(parse_ok, {field: value})`` for a JSON envelope column.
+def decode_envelope(df: DataFrame, body: str, keep: Sequence[str], text_fields: Sequence[str],
+                    numeric_fields: Sequence[str], allow_exponent: bool = False) -> DataFrame:
+    """``keep`` columns, ``parse_ok`` and one column per field of a JSON envelope column.
 
     ``parse_ok`` is true when the body is a JSON object holding an ``arguments``
     object.  When it is false every field is null.  Text fields are taken
     exactly as sent; numeric fields become doubles (JSON numbers, or text that
-    is a plain decimal number) and null otherwise, NaN included.
+    is a decimal number) and null otherwise, NaN included.  The body is parsed
+    in one projection and the fields are read from the parsed structs in the
+    next, so each body is parsed once.
     """
     all_fields = [*text_fields, *numeric_fields]
-    as_text = F.from_json(body, _text_schema(all_fields), {"columnNameOfCorruptRecord": _CORRUPT})
-    as_number = F.from_json(body, _number_schema(numeric_fields))
-    parse_ok = (as_text.isNotNull() & as_text[_CORRUPT].isNull()
-                & as_text["arguments"].isNotNull())
-    parse_ok = F.coalesce(parse_ok, F.lit(False))
+    parsed = df.select(
+        *keep,
+        F.from_json(F.col(body), _text_schema(all_fields), {"columnNameOfCorruptRecord": _CORRUPT}).alias("_t"),
+        F.from_json(F.col(body), _number_schema(numeric_fields)).alias("_n"))
+    t, n = F.col("_t"), F.col("_n")
+    ok = F.coalesce(t.isNotNull() & t[_CORRUPT].isNull() & t["arguments"].isNotNull(), F.lit(False))
+    flagged = parsed.select(*keep, ok.alias("parse_ok"), "_t", "_n")
     pattern = DECIMAL_WITH_EXPONENT if allow_exponent else PLAIN_DECIMAL
-    values: dict[str, Column] = {}
-    for f in text_fields:
-        values[f] = F.when(parse_ok, as_text["arguments"][f])
+    cols = [F.when(F.col("parse_ok"), t["arguments"][f]).alias(f) for f in text_fields]
     for f in numeric_fields:
-        bare = as_number["arguments"][f]
-        quoted = parse_decimal(as_text["arguments"][f], pattern)
-        values[f] = F.when(parse_ok, F.coalesce(finite_or_null(bare), F.when(bare.isNull(), quoted)))
-    return parse_ok, values
+        bare = n["arguments"][f]
+        quoted = parse_decimal(t["arguments"][f], pattern)
+        cols.append(F.when(F.col("parse_ok"), F.coalesce(finite_or_null(bare), F.when(bare.isNull(), quoted))).alias(f))
+    return flagged.select(*keep, "parse_ok", *cols)

@@ -76,23 +76,38 @@ class Dictionary:
             return F.lit(None).cast("string")
         return F.try_element_at(F.create_map(*pairs), match_key(col))
 
-    def errors(self, fields: list[str] | tuple[str, ...], numeric: tuple[str, ...],
-               cols: dict[str, Column] | None = None) -> Column:
-        """Sorted array of ``field:missing`` / ``field:unknown_level`` / ``field:out_of_range``."""
+    def checks(self, fields, numeric, cols: dict[str, Column] | None = None,
+               canon: dict[str, Column] | None = None) -> list[Column]:
+        """One column per field: its error code, or null when the value is valid.
+
+        ``canon`` may hold already computed canonical spellings, so that the
+        lookup is evaluated once per field and row.
+        """
         cols = cols or {}
-        checks = []
+        canon = canon or {}
+        out = []
         for f in fields:
             c = cols.get(f, F.col(f))
             if f in numeric:
                 lo, hi = self.ranges[f]
-                checks.append(
+                out.append(
                     F.when(c.isNull() | F.isnan(c), F.lit(f"{f}:missing"))
                     .when((c < F.lit(lo)) | (c > F.lit(hi)), F.lit(f"{f}:out_of_range")))
             else:
-                checks.append(
+                out.append(
                     F.when(c.isNull(), F.lit(f"{f}:missing"))
-                    .when(self.canonical(f, c).isNull(), F.lit(f"{f}:unknown_level")))
-        return F.array_sort(F.array_compact(F.array(*checks)))
+                    .when(canon.get(f, self.canonical(f, c)).isNull(), F.lit(f"{f}:unknown_level")))
+        return out
+
+    def errors(self, fields, numeric, cols: dict[str, Column] | None = None,
+               canon: dict[str, Column] | None = None) -> Column:
+        """Sorted array of ``field:missing`` / ``field:unknown_level`` / ``field:out_of_range``."""
+        return compact_sorted(self.checks(fields, numeric, cols, canon))
+
+    def is_valid(self, fields, numeric, cols: dict[str, Column] | None = None,
+                 canon: dict[str, Column] | None = None) -> Column:
+        """True when every field passes (no error array is built)."""
+        return F.coalesce(*self.checks(fields, numeric, cols, canon)).isNull()
 
     def lookup(self, mapping: dict[str, object], col: Column) -> Column:
         """Literal map lookup on an already canonical value."""
@@ -110,11 +125,31 @@ class Dictionary:
         return self.lookup(self.ordinal.get(field, {}), col).cast("double")
 
 
+CANON_PREFIX = "_canon_"
+
+
+def compact_sorted(items: list[Column]) -> Column:
+    """Sorted array of the non-null items.
+
+    Built from ``array_except`` and ``sort_array`` rather than lambda-based
+    array functions, whose plan canonicalisation grows exponentially with the
+    size of their arguments.
+    """
+    return F.sort_array(F.array_except(F.array(*items), F.array(F.lit(None).cast("string"))))
+
+
+def with_canonical(df: DataFrame, d: Dictionary, fields) -> tuple[DataFrame, dict[str, Column]]:
+    """Add the dictionary spelling of each text field as a column, computed once."""
+    out = df.withColumns({CANON_PREFIX + f: d.canonical(f) for f in fields})
+    return out, {f: F.col(CANON_PREFIX + f) for f in fields}
+
+
 def validate(df: DataFrame, d: Dictionary, spec: SurveySpec, keep: list[str] | None = None) -> DataFrame:
     """One row per input row with ``accepted`` and the sorted list of ``errors``."""
     keep = keep if keep is not None else [spec.key, spec.write_time]
-    errs = d.errors(spec.value_columns, spec.numeric)
-    return df.select(*keep, F.size(errs).__eq__(0).alias("accepted"), errs.alias("errors"))
+    staged, canon = with_canonical(df, d, spec.text_columns)
+    errs = d.errors(spec.value_columns, spec.numeric, canon=canon)
+    return staged.select(*keep, errs.alias("errors")).select(*keep, (F.size("errors") == 0).alias("accepted"), "errors")
 
 
 def canonicalize(df: DataFrame, d: Dictionary, spec: SurveySpec, fields: tuple[str, ...] | None = None) -> DataFrame:
@@ -126,6 +161,7 @@ def canonicalize(df: DataFrame, d: Dictionary, spec: SurveySpec, fields: tuple[s
 def accepted_canonical(df: DataFrame, d: Dictionary, spec: SurveySpec, fields: tuple[str, ...] | None = None) -> DataFrame:
     """Keep the rows whose answers all pass the dictionary, in dictionary spelling."""
     fields = spec.value_columns if fields is None else fields
-    errs = d.errors(fields, spec.numeric)
     text = tuple(f for f in fields if f not in spec.numeric)
-    return canonicalize(df.where(F.size(errs) == 0), d, spec, text)
+    staged, canon = with_canonical(df, d, text)
+    kept = staged.where(d.is_valid(fields, spec.numeric, canon=canon))
+    return kept.select(*[canon[c].alias(c) if c in canon else F.col(c) for c in df.columns])

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "outcomelab") -> SparkSession:
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "outcomelab",
+                  driver_memory: str = "8g") -> SparkSession:
     """A session with the settings the operators are written for.
 
     Adaptive execution re-plans shuffles at run time (partition coalescing and
@@ -28,6 +29,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .appName(app)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
@@ -71,11 +73,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage by writing a reliable checkpoint to the shared checkpoint folder.
+def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
+    """Cut lineage by writing the rows as a Parquet table in the shared checkpoint folder.
 
-    Used before iterative or repeated work so that a lost executor costs a
-    re-read of the checkpoint rather than a recomputation of the whole plan.
+    Used before repeated or iterative work, so that a lost executor costs a
+    re-read of the written table rather than a recomputation of the whole plan.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = work_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
