@@ -61,11 +61,10 @@ def auc(df: DataFrame, groups: Sequence[str], score: str, is_positive: Column) -
     g = list(groups)
     pos = is_positive.cast("int")
     per_score = df.groupBy(*g, score).agg(F.sum(pos).alias("pos"), F.sum(F.lit(1) - pos).alias("neg"))
-    # rows without a score form one group, dropped after the aggregate
-    per_score = per_score.where(F.col(score).isNotNull())
-    # the score table is read twice below (ranks and range totals); a reliable
-    # checkpoint keeps the upstream plan from being planned and run twice
-    per_score = materialize(per_score)
+    # the score table is read twice below (ranks and range totals); writing it
+    # keeps the upstream plan from being planned and run twice.  Rows without
+    # a score form one group, dropped when the written table is read.
+    per_score = materialize(per_score, "scores").where(F.col(score).isNotNull())
     ranged = per_score.repartitionByRange(*g, score).withColumn("_part", F.spark_partition_id())
     w_in = Window.partitionBy(*g, "_part").orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
     ranged = ranged.withColumn("_below", F.coalesce(F.sum("neg").over(w_in), F.lit(0)))

@@ -177,10 +177,23 @@ FROM pr, (SELECT round(0.05 * i, 2) AS threshold FROM range(1, 20) r(i)) t GROUP
 
 SCORECARD_AUC_SQL = f"""WITH cur AS ({CURRENT_VALID_SQL}),
 versions AS (SELECT DISTINCT model_name, version FROM scorecards),
+lv AS (SELECT id, 'agecategory' AS feature, agecategory AS category FROM cur UNION ALL SELECT id, 'smoking' AS feature, smoking AS category FROM cur UNION ALL SELECT id, 'alcoholdrinking' AS feature, alcoholdrinking AS category FROM cur UNION ALL SELECT id, 'stroke' AS feature, stroke AS category FROM cur UNION ALL SELECT id, 'diffwalking' AS feature, diffwalking AS category FROM cur UNION ALL SELECT id, 'sex' AS feature, sex AS category FROM cur UNION ALL SELECT id, 'race' AS feature, race AS category FROM cur UNION ALL SELECT id, 'diabetic' AS feature, diabetic AS category FROM cur UNION ALL SELECT id, 'physicalactivity' AS feature, physicalactivity AS category FROM cur UNION ALL SELECT id, 'genhealth' AS feature, genhealth AS category FROM cur UNION ALL SELECT id, 'asthma' AS feature, asthma AS category FROM cur UNION ALL SELECT id, 'kidneydisease' AS feature, kidneydisease AS category FROM cur UNION ALL SELECT id, 'skincancer' AS feature, skincancer AS category FROM cur),
+nv AS (SELECT id, 'bmi' AS feature, bmi AS x FROM cur UNION ALL SELECT id, 'physicalhealth' AS feature, physicalhealth AS x FROM cur UNION ALL SELECT id, 'mentalhealth' AS feature, mentalhealth AS x FROM cur UNION ALL SELECT id, 'sleeptime' AS feature, sleeptime AS x FROM cur),
+lz AS (SELECT s.model_name, s.version, lv.id, sum(s.weight) AS w, count(*) AS k FROM lv JOIN scorecards s
+       ON s.kind = 'level' AND s.feature = lv.feature AND s.category = lv.category GROUP BY ALL),
+nlev AS (SELECT model_name, version, count(DISTINCT feature) AS nf FROM scorecards WHERE kind = 'level' GROUP BY ALL),
+nz AS (SELECT s.model_name, s.version, nv.id, sum(s.weight * (nv.x - s.min_value) / s.value_range) AS w FROM nv
+       JOIN scorecards s ON s.kind = 'numeric' AND s.feature = nv.feature GROUP BY ALL),
+ic AS (SELECT model_name, version, weight FROM scorecards WHERE kind = 'intercept'),
 scored AS (
   SELECT v.model_name, v.version, cur.heartdisease = 'Yes' AS y,
-         1 / (1 + exp(-({_z_sql('(SELECT * FROM scorecards s WHERE s.model_name = v.model_name AND s.version = v.version)')}))) AS p
-  FROM cur, versions v),
+         1 / (1 + exp(-(ic.weight + coalesce(nz.w, 0)
+              + CASE WHEN coalesce(lz.k, 0) = coalesce(nlev.nf, 0) THEN coalesce(lz.w, 0) END))) AS p
+  FROM cur CROSS JOIN versions v
+  JOIN ic ON ic.model_name = v.model_name AND ic.version = v.version
+  LEFT JOIN nz ON nz.model_name = v.model_name AND nz.version = v.version AND nz.id = cur.id
+  LEFT JOIN lz ON lz.model_name = v.model_name AND lz.version = v.version AND lz.id = cur.id
+  LEFT JOIN nlev ON nlev.model_name = v.model_name AND nlev.version = v.version),
 ranked AS (SELECT *, avg(rn) OVER (PARTITION BY model_name, version, p) AS r FROM (
   SELECT *, row_number() OVER (PARTITION BY model_name, version ORDER BY p) AS rn FROM scored WHERE p IS NOT NULL))
 SELECT model_name, version, count(*)::BIGINT AS n_scored, count_if(y)::BIGINT AS n_positive,
