@@ -267,3 +267,26 @@ def json_envelope_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def _shortest_text(x: Column) -> Column:
     """Shortest decimal text of a double: whole numbers without a fraction (7, not 7.0)."""
     return F.when(x == F.floor(x), F.format_string("%d", x.cast("long"))).otherwise(x.cast("string"))
+
+
+def feedback_batch_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the posted records into a new store folder (twice: the rerun appends nothing)."""
+    from outcomelab.session import work_dir
+    store_dir = work_dir(spark, "feedback-store")
+    feedback_batch_ingest(spark, data_dir, store_dir)
+    return feedback_batch_ingest(spark, data_dir, store_dir)
+
+
+def rejected_records_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected records counted by source (store, feedback, request) and reason."""
+    from outcomelab.operators.dictionary import validate
+    from outcomelab.plans.store import resolved_store
+    req, d, cards = _requests(spark, data_dir)
+    store = validate(resolved_store(store_log(spark, data_dir)), d, S).where(~F.col("accepted")) \
+        .select(F.lit("store").alias("source"), F.col("errors").alias("reasons"))
+    _, fb = accepted_feedback(read_table(spark, data_dir, "feedback_events"), d)
+    _, rq = score_requests(req, d, cards)
+    union = store.unionByName(fb.select(F.lit("feedback").alias("source"), "reasons")) \
+        .unionByName(rq.select(F.lit("request").alias("source"), "reasons"))
+    return union.select("source", F.explode("reasons").alias("reason")).groupBy("source", "reason") \
+        .agg(F.count("*").alias("n"))

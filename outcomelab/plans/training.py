@@ -274,3 +274,15 @@ def train_publish_model(spark: SparkSession, data_dir: str, out_dir: str) -> Dat
     summary_of(spark, run).write.mode("overwrite").parquet(f"{out_dir}/training_summary")
     fitted = refit_full(spark, rows)
     return publish(spark, fitted, out_dir, read_table(spark, data_dir, "scorecards"))
+
+
+def publish_scorecard_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refit on everything and publish the next version into a new output folder."""
+    from outcomelab.session import work_dir
+    return publish_scorecard(spark, data_dir, work_dir(spark, "publish"))
+
+
+def train_publish_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole training job, writing into a new output folder."""
+    from outcomelab.session import work_dir
+    return train_publish_model(spark, data_dir, work_dir(spark, "train-publish"))
