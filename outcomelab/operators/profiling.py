@@ -203,35 +203,34 @@ def density_binned(df: DataFrame, features: Sequence[str], spec: SurveySpec) ->
 
 
 def correlation(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pearson correlation of every ordered pair, from one global aggregate.
+    """Pearson correlation of every ordered pair of columns.
 
-    Co-moments come from ``regr_sxy`` / ``regr_sxx`` (pairwise-complete rows),
-    computed once per unordered pair and emitted in both orders, so
-    ``r(a, b) == r(b, a)`` exactly.  A constant column gives null.
+    MLlib's ``Correlation`` computes the whole matrix with one tree
+    aggregate over the assembled vectors; a second small aggregate
+    (``Summarizer``) finds constant columns, whose correlations are null.
+    Rows with a missing value are left out (the inputs here are validated
+    records, which have none).  Only the k x k matrix reaches the driver.
     """
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.stat import Correlation, Summarizer
     cols = list(columns)
-    aggs = []
-    for i, a in enumerate(cols):
-        for b in cols[i:]:
-            if a == b:
-                var = F.regr_sxx(F.col(a), F.col(a))
-                r = F.when(var > 0, F.lit(1.0))
-            else:
-                sxy = F.regr_sxy(F.col(b), F.col(a))
-                sxx = F.regr_sxx(F.col(b), F.col(a))
-                syy = F.regr_syy(F.col(b), F.col(a))
-                r = F.try_divide(sxy, F.sqrt(sxx * syy))
-                r = F.when((sxx > 0) & (syy > 0), F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
-            aggs.append(r.alias(f"{a}\u0001{b}"))
-    wide = df.select(*[F.col(c).cast("double") for c in cols]).agg(*aggs)
-    entries = []
-    for i, a in enumerate(cols):
-        for b in cols[i:]:
-            name = f"{a}\u0001{b}"
-            entries.append(F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"), F.col(f"`{name}`").alias("r")))
-            if a != b:
-                entries.append(F.struct(F.lit(b).alias("feature_a"), F.lit(a).alias("feature_b"), F.col(f"`{name}`").alias("r")))
-    return wide.select(F.inline(F.array(*entries)))
+    vec = VectorAssembler(inputCols=cols, outputCol="_v", handleInvalid="skip").transform(
+        df.select(*[F.col(c).cast("double") for c in cols])).select("_v")
+    stats = vec.select(Summarizer.metrics("variance", "count").summary(F.col("_v")).alias("s")).first().s
+    spark = df.sparkSession
+    if stats["count"] == 0:
+        matrix = [[None] * len(cols) for _ in cols]
+    else:
+        m = Correlation.corr(vec, "_v").first()[0].toArray()
+        var = stats["variance"].toArray()
+        matrix = [[(None if var[i] <= 0 or var[j] <= 0 or m[i][j] != m[i][j]
+                    else (1.0 if i == j else float(max(-1.0, min(1.0, m[i][j])))))
+                   for j in range(len(cols))] for i in range(len(cols))]
+        for i in range(len(cols)):
+            for j in range(i + 1, len(cols)):
+                matrix[j][i] = matrix[i][j]
+    rows = [(a, b, matrix[i][j]) for i, a in enumerate(cols) for j, b in enumerate(cols)]
+    return spark.createDataFrame(rows, "feature_a string, feature_b string, r double")
 
 
 def approx_quantiles(df: DataFrame, features: Sequence[str], spec: SurveySpec, probs: Sequence[float],

@@ -7,8 +7,10 @@ from tests.compare import duck
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     s = build_session("local[4]", shuffle_partitions=8, app="outcomelab-tests")
+    if not s.sparkContext.getCheckpointDir():
+        s.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("ckpt")))
     yield s
     s.stop()
 
