@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from outcomelab.functions.text import DECIMAL_WITH_EXPONENT, PLAIN_DECIMAL, finite_or_null, parse_decimal
+from outcomelab.session import spread
 
 _CORRUPT = "_corrupt_record"
 
@@ -45,7 +46,7 @@ def decode_envelope(df: DataFrame, body: str, keep: Sequence[str], text_fields:
     next, so each body is parsed once.
     """
     all_fields = [*text_fields, *numeric_fields]
-    parsed = df.select(
+    parsed = spread(df).select(
         *keep,
         F.from_json(F.col(body), _text_schema(all_fields), {"columnNameOfCorruptRecord": _CORRUPT}).alias("_t"),
         F.from_json(F.col(body), _number_schema(numeric_fields)).alias("_n"))

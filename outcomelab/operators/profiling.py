@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -216,12 +217,16 @@ def correlation(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     cols = list(columns)
     vec = VectorAssembler(inputCols=cols, outputCol="_v", handleInvalid="skip").transform(
         df.select(*[F.col(c).cast("double") for c in cols])).select("_v")
-    stats = vec.select(Summarizer.metrics("variance", "count").summary(F.col("_v")).alias("s")).first().s
+    vec = vec.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        stats = vec.select(Summarizer.metrics("variance", "count").summary(F.col("_v")).alias("s")).first().s
+        m = Correlation.corr(vec, "_v").first()[0].toArray() if stats["count"] > 0 else None
+    finally:
+        vec.unpersist()
     spark = df.sparkSession
-    if stats["count"] == 0:
+    if m is None:
         matrix = [[None] * len(cols) for _ in cols]
     else:
-        m = Correlation.corr(vec, "_v").first()[0].toArray()
         var = stats["variance"].toArray()
         matrix = [[(None if var[i] <= 0 or var[j] <= 0 or m[i][j] != m[i][j]
                     else (1.0 if i == j else float(max(-1.0, min(1.0, m[i][j])))))

@@ -144,14 +144,18 @@ def category_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact request count and approximate distinct bodies per origin and UTC day.
 
-    Replays are exact copies, so they change neither the distinct body count
-    nor, through ``count(distinct request_id)``, the request count.
+    Two aggregates over the same scan, joined on their (small) group keys:
+    HyperLogLog sketches of the bodies (replays are exact copies, so they do
+    not change the distinct count), and distinct request ids counted by
+    grouping on the id first, which shuffles keys only.
     """
     req = read_table(spark, data_dir, "score_requests")
-    agg = req.groupBy("origin", utc_day(F.col("received_at")).alias("day")).agg(
-        F.count_distinct("request_id").alias("n_requests"),
-        F.approx_count_distinct("body", 0.01).alias("approx"))
-    return agg.select("origin", "day", "n_requests", F.least("approx", "n_requests").alias("approx_distinct_bodies"))
+    day = utc_day(F.col("received_at")).alias("day")
+    bodies = req.groupBy("origin", day).agg(F.approx_count_distinct("body", 0.01).alias("approx"))
+    ids = req.groupBy("origin", day, "request_id").agg().groupBy("origin", "day").agg(
+        F.count("*").alias("n_requests"))
+    j = ids.join(bodies, ["origin", "day"])
+    return j.select("origin", "day", "n_requests", F.least("approx", "n_requests").alias("approx_distinct_bodies"))
 
 
 def origin_request_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -290,3 +294,49 @@ def rejected_records_summary_job(spark: SparkSession, data_dir: str) -> DataFram
         .unionByName(rq.select(F.lit("request").alias("source"), "reasons"))
     return union.select("source", F.explode("reasons").alias("reason")).groupBy("source", "reason") \
         .agg(F.count("*").alias("n"))
+
+
+def request_rejections_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scoring requests set aside by batch scoring, one per request id, with sorted reasons."""
+    req, d, cards = _requests(spark, data_dir)
+    return score_requests(req, d, cards)[1]
+
+
+# ----- reference SQL (DuckDB) ----------------------------------------------------
+
+def _sql_ok(body: str = "body") -> str:
+    return (f"coalesce(CASE WHEN json_valid({body}) THEN json_type({body}) = 'OBJECT' "
+            f"AND json_type({body}, '$.arguments') = 'OBJECT' END, false)")
+
+
+def _sql_num(field: str, exponent: bool, body: str = "body") -> str:
+    pat = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$" if exponent else r"^[+-]?[0-9]+(\.[0-9]+)?$"
+    path = f"'$.arguments.{field}'"
+    return (f"CASE WHEN json_type({body}, {path}) IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT', 'INTEGER') "
+            f"THEN json_extract({body}, {path})::DOUBLE "
+            f"WHEN json_type({body}, {path}) = 'VARCHAR' AND regexp_matches(trim(json_extract_string({body}, {path})), '{pat}') "
+            f"THEN trim(json_extract_string({body}, {path}))::DOUBLE END")
+
+
+def _sql_text(field: str, body: str = "body") -> str:
+    return f"json_extract_string({body}, '$.arguments.{field}')"
+
+
+CAST_NUMERIC_SQL = f"""SELECT request_id, {', '.join(f'CASE WHEN ok THEN {_sql_num(f, True)} END AS {f}' for f in S.numeric)}
+FROM (SELECT DISTINCT ON (request_id) request_id, CASE WHEN json_valid(body) THEN body END AS body,
+      {_sql_ok()} AS ok FROM score_requests)"""
+
+JSON_INGEST_SQL = f"""SELECT event_id, received_at, origin, ok AS parse_ok,
+  CASE WHEN ok THEN {_sql_text('id')} END AS record_id,
+  {', '.join((f'CASE WHEN ok THEN {_sql_num(c, False)} END AS {c}' if c in S.numeric else f'CASE WHEN ok THEN {_sql_text(c)} END AS {c}') for c in S.value_columns)}
+FROM (SELECT DISTINCT ON (event_id) event_id, received_at, origin,
+      CASE WHEN json_valid(body) THEN body END AS body, {_sql_ok()} AS ok FROM feedback_events)"""
+
+RECORD_ID_SQL = """SELECT event_id,
+  strftime(received_at AT TIME ZONE 'UTC', '%Y%m%d%H%M%S') || '-' || CASE WHEN origin = '' THEN 'unknown' ELSE origin END
+  || '-' || row_number() OVER (PARTITION BY date_trunc('second', received_at), origin ORDER BY event_id) AS record_key
+FROM (SELECT DISTINCT ON (event_id) event_id, received_at, origin FROM feedback_events)"""
+
+APPROX_DISTINCT_RECORDS_SQL = """SELECT origin, (received_at AT TIME ZONE 'UTC')::DATE AS day,
+  count(DISTINCT request_id)::BIGINT AS n_requests, count(DISTINCT body)::BIGINT AS approx_distinct_bodies
+FROM score_requests GROUP BY ALL"""

@@ -83,3 +83,18 @@ def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
     path = work_dir(spark, purpose)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin the rows when the scan yields fewer partitions than the cluster has cores.
+
+    Per-row decoding (JSON, CSV) is CPU-bound; an input held in a few large
+    row groups would otherwise decode in a few tasks.  Large inputs already
+    arrive in many splits and pass through unchanged.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
