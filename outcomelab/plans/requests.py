@@ -152,7 +152,7 @@ def approx_distinct_records_job(spark: SparkSession, data_dir: str) -> DataFrame
     req = read_table(spark, data_dir, "score_requests")
     day = utc_day(F.col("received_at")).alias("day")
     bodies = req.groupBy("origin", day).agg(F.approx_count_distinct("body", 0.01).alias("approx"))
-    ids = req.groupBy("origin", day, "request_id").agg().groupBy("origin", "day").agg(
+    ids = req.select("origin", day, "request_id").distinct().groupBy("origin", "day").agg(
         F.count("*").alias("n_requests"))
     j = ids.join(bodies, ["origin", "day"])
     return j.select("origin", "day", "n_requests", F.least("approx", "n_requests").alias("approx_distinct_bodies"))
@@ -337,6 +337,52 @@ RECORD_ID_SQL = """SELECT event_id,
   || '-' || row_number() OVER (PARTITION BY date_trunc('second', received_at), origin ORDER BY event_id) AS record_key
 FROM (SELECT DISTINCT ON (event_id) event_id, received_at, origin FROM feedback_events)"""
 
-APPROX_DISTINCT_RECORDS_SQL = """SELECT origin, (received_at AT TIME ZONE 'UTC')::DATE AS day,
-  count(DISTINCT request_id)::BIGINT AS n_requests, count(DISTINCT body)::BIGINT AS approx_distinct_bodies
-FROM score_requests GROUP BY ALL"""
+
+def _score_requests_sql(as_of: bool) -> str:
+    from outcomelab.plans.store import _sql_canon, _sql_errors
+    preds = S.predictors
+    fields = ", ".join((f"CASE WHEN ok THEN {_sql_num(c, True)} END AS {c}" if c in S.numeric
+                        else f"CASE WHEN ok THEN {_sql_text(c)} END AS {c}") for c in preds)
+    when = " AND s.published_at <= v.received_at" if as_of else ""
+    canon = ", ".join((c if c in S.numeric else f"{_sql_canon(c, c)} AS {c}") for c in preds)
+    lv = " UNION ALL ".join(f"SELECT request_id, model_name, version, '{f}' AS feature, {f} AS category FROM acc"
+                            for f in S.categorical)
+    nv = " UNION ALL ".join(f"SELECT request_id, model_name, version, '{f}' AS feature, {f} AS x FROM acc"
+                            for f in S.numeric)
+    return f"""WITH req AS (SELECT DISTINCT ON (request_id) request_id, received_at, origin, model_name,
+    CASE WHEN json_valid(body) THEN body END AS body, {_sql_ok()} AS ok FROM score_requests),
+dec AS (SELECT request_id, received_at, origin, model_name, ok, {fields} FROM req),
+chk AS (SELECT *, {_sql_errors(preds)} AS errs FROM dec),
+v AS (SELECT chk.*, (SELECT max(version) FROM scorecards s WHERE s.model_name = chk.model_name) AS latest FROM chk),
+w AS (SELECT v.*, (SELECT max(version) FROM scorecards s WHERE s.model_name = v.model_name{when}) AS version FROM v),
+acc AS (SELECT request_id, received_at, origin, model_name, version, {canon} FROM w
+        WHERE ok AND len(errs) = 0 AND latest IS NOT NULL AND version IS NOT NULL),
+lv AS ({lv}),
+nv AS ({nv}),
+lz AS (SELECT lv.request_id, sum(s.weight) AS w, count(*) AS k FROM lv JOIN scorecards s
+       ON s.model_name = lv.model_name AND s.version = lv.version AND s.kind = 'level'
+       AND s.feature = lv.feature AND s.category = lv.category GROUP BY ALL),
+nlev AS (SELECT model_name, version, count(DISTINCT feature) AS nf FROM scorecards WHERE kind = 'level' GROUP BY ALL),
+nz AS (SELECT nv.request_id, sum(s.weight * (nv.x - s.min_value) / s.value_range) AS w FROM nv
+       JOIN scorecards s ON s.model_name = nv.model_name AND s.version = nv.version AND s.kind = 'numeric'
+       AND s.feature = nv.feature GROUP BY ALL),
+z AS (SELECT acc.request_id, acc.received_at, acc.origin, acc.model_name, acc.version,
+        1 / (1 + exp(-(ic.weight + coalesce(nz.w, 0)
+        + CASE WHEN coalesce(lz.k, 0) = coalesce(nlev.nf, 0) THEN coalesce(lz.w, 0) END))) AS p_positive
+      FROM acc JOIN scorecards ic ON ic.model_name = acc.model_name AND ic.version = acc.version AND ic.kind = 'intercept'
+      LEFT JOIN nz ON nz.request_id = acc.request_id LEFT JOIN lz ON lz.request_id = acc.request_id
+      LEFT JOIN nlev ON nlev.model_name = acc.model_name AND nlev.version = acc.version)
+SELECT request_id, received_at, origin, model_name, version, p_positive,
+  CASE WHEN p_positive > 0.5 THEN 'Yes' WHEN p_positive IS NOT NULL THEN 'No' END AS predicted,
+  CASE WHEN p_positive > 0.5 THEN p_positive ELSE 1 - p_positive END AS confidence
+FROM z"""
+
+
+SCORE_BATCH_REQUESTS_SQL = _score_requests_sql(False)
+SCORE_ASOF_VERSION_SQL = _score_requests_sql(True)
+
+PREDICTED_RATE_DAILY_SQL = f"""WITH sc AS ({SCORE_ASOF_VERSION_SQL})
+SELECT model_name, version, (received_at AT TIME ZONE 'UTC')::DATE AS day, count(*)::BIGINT AS n_scored,
+  count_if(predicted = 'Yes')::BIGINT AS n_predicted_positive, avg(p_positive) AS mean_p,
+  count_if(predicted = 'Yes') / count(*) AS positive_share
+FROM sc GROUP BY ALL"""
