@@ -286,3 +286,52 @@ def train_publish_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole training job, writing into a new output folder."""
     from outcomelab.session import work_dir
     return train_publish_model(spark, data_dir, work_dir(spark, "train-publish"))
+
+
+# ----- reference SQL (DuckDB) ----------------------------------------------------
+
+def _reference_sql():
+    from outcomelab.plans.store import CURRENT_VALID_SQL
+    cur = f"WITH cur AS ({CURRENT_VALID_SQL})"
+    counts = """cnt AS (SELECT count_if(heartdisease = 'Yes') AS p, count_if(heartdisease = 'No') AS q FROM cur),
+f AS (SELECT CASE WHEN p <= q THEN 'Yes' ELSE 'No' END AS minority, p + q AS n,
+             least(p, q) AS m, p + q - least(p, q) AS big FROM cnt),
+fac AS (SELECT minority, CASE WHEN minority = 'Yes' THEN 'No' ELSE 'Yes' END AS majority, n, m, big,
+        CASE WHEN m > 0 THEN floor(n / (2 * m)) END AS copies,
+        CASE WHEN m > 0 AND floor(2 * big / n) > 0 THEN 1.0 / floor(2 * big / n) END AS keep_fraction FROM f)"""
+    balance = f"""{cur}, {counts}
+SELECT minority, n::BIGINT AS n_rows, m::BIGINT AS n_minority, big::BIGINT AS n_majority,
+       CASE WHEN m > 0 THEN big / m END AS imbalance_ratio, copies::BIGINT AS copies, keep_fraction::DOUBLE AS keep_fraction
+FROM fac"""
+    over = f"""{cur}, {counts}
+SELECT cur.* FROM cur, fac, range(CAST(coalesce(fac.copies, 0) AS BIGINT)) r(i) WHERE cur.heartdisease = fac.minority"""
+    under = f"""{cur}, {counts}
+SELECT cur.* FROM cur, fac WHERE cur.heartdisease = fac.majority
+  AND (fac.keep_fraction >= 1 OR ('0x' || substr(md5('sample:{SEED}:' || cur.id), 1, 8))::BIGINT / 4294967296.0 < fac.keep_fraction)"""
+    rebal = f"SELECT * FROM ({over}) UNION ALL SELECT * FROM ({under})"
+    split = f"""{cur}
+SELECT id, CASE WHEN ('0x' || substr(md5('split:{SEED}:' || id), 1, 8))::BIGINT / 4294967296.0 < {TRAIN_WEIGHT}
+  THEN 'train' ELSE 'test' END AS split FROM cur"""
+    long = " UNION ALL ".join(f"SELECT id, '{f}' AS feature, {f} AS category FROM cur" for f in S.categorical)
+    index = f"""{cur}, lv AS ({long}),
+c AS (SELECT feature, category, count(*) AS n FROM lv GROUP BY ALL)
+SELECT feature, category, n::BIGINT AS n,
+  (row_number() OVER (PARTITION BY feature ORDER BY n DESC, category) - 1)::INT AS level_index FROM c"""
+    onehot = f"""{cur}, lv AS ({long}),
+c AS (SELECT feature, category, count(*) AS n FROM lv GROUP BY ALL),
+i AS (SELECT feature, category, row_number() OVER (PARTITION BY feature ORDER BY n DESC, category) - 1 AS idx,
+             count(*) OVER (PARTITION BY feature) AS levels FROM c)
+SELECT lv.id, lv.feature, CASE WHEN i.idx < i.levels - 1 THEN i.idx END::INT AS slot, (i.levels - 1)::INT AS width
+FROM lv JOIN i ON i.feature = lv.feature AND i.category = lv.category WHERE i.levels >= 2"""
+    numeric = f"""{cur}
+SELECT id, [{', '.join(f'{c}::DOUBLE' for c in S.numeric)}] AS numeric FROM cur"""
+    scaled = ", ".join(
+        f"CASE WHEN max({c}) OVER () = min({c}) OVER () THEN 0.5 ELSE ({c} - min({c}) OVER ()) / (max({c}) OVER () - min({c}) OVER ()) END AS {c}"
+        for c in S.numeric)
+    minmax = f"""{cur}
+SELECT id, {scaled} FROM cur"""
+    return balance, over, under, rebal, split, index, onehot, numeric, minmax
+
+
+(BALANCE_FACTORS_SQL, OVERSAMPLE_SQL, UNDERSAMPLE_SQL, REBALANCE_SQL, TRAIN_TEST_SPLIT_SQL, STRING_INDEX_SQL,
+ ONE_HOT_SQL, ASSEMBLE_NUMERIC_SQL, MINMAX_SCALE_SQL) = _reference_sql()
