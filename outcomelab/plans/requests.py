@@ -386,3 +386,18 @@ SELECT model_name, version, (received_at AT TIME ZONE 'UTC')::DATE AS day, count
   count_if(predicted = 'Yes')::BIGINT AS n_predicted_positive, avg(p_positive) AS mean_p,
   count_if(predicted = 'Yes') / count(*) AS positive_share
 FROM sc GROUP BY ALL"""
+
+
+def _feedback_ingest_sql() -> str:
+    from outcomelab.plans.store import _sql_canon, _sql_errors
+    canon = ", ".join((c if c in S.numeric else f"{_sql_canon(c, c)} AS {c}") for c in S.value_columns)
+    order = ", ".join(f"{c} DESC NULLS LAST" for c in S.value_columns)
+    return f"""WITH ev AS ({JSON_INGEST_SQL}),
+acc AS (SELECT record_id AS id, {canon}, received_at AS written_at FROM ev
+        WHERE parse_ok AND record_id IS NOT NULL AND record_id <> '' AND len({_sql_errors(S.value_columns)}) = 0),
+log AS (SELECT {', '.join(S.stored_columns)} FROM responses UNION ALL SELECT * FROM acc)
+SELECT {', '.join(S.stored_columns)} FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY written_at DESC, {order}) AS rn FROM log) WHERE rn = 1"""
+
+
+FEEDBACK_BATCH_INGEST_SQL = _feedback_ingest_sql()
