@@ -401,3 +401,35 @@ SELECT {', '.join(S.stored_columns)} FROM (
 
 
 FEEDBACK_BATCH_INGEST_SQL = _feedback_ingest_sql()
+
+
+def _request_profile_sql():
+    from outcomelab.plans.store import CURRENT_VALID_SQL, _sql_canon, _WS, _FOLD
+    decoded = f"""req AS (SELECT DISTINCT ON (request_id) request_id, CASE WHEN json_valid(body) THEN body END AS body,
+    {_sql_ok()} AS ok FROM score_requests),
+dec AS (SELECT request_id, {', '.join(f'{_sql_text(c)} AS {c}' for c in S.categorical)} FROM req WHERE ok)"""
+    vals = " UNION ALL ".join(f"SELECT '{c}' AS field, {c} AS value FROM dec WHERE {c} IS NOT NULL" for c in S.categorical)
+    unknown = f"""WITH {decoded}, v AS ({vals})
+SELECT field, value, count(*)::BIGINT AS n FROM v
+WHERE NOT EXISTS (SELECT 1 FROM field_domains d WHERE d.field = v.field AND d.level IS NOT NULL
+                  AND translate(d.level, {_FOLD}) = translate(trim(v.value, {_WS}), {_FOLD}))
+GROUP BY field, value"""
+    canon = ", ".join(f"{_sql_canon(c, c)} AS {c}" for c in S.categorical)
+    all_ok = " AND ".join(f"{c} IS NOT NULL" for c in S.categorical)
+    long_req = " UNION ALL ".join(f"SELECT '{c}' AS feature, {c} AS category FROM okr" for c in S.categorical)
+    long_cur = " UNION ALL ".join(f"SELECT '{c}' AS feature, {c} AS category FROM cur" for c in S.categorical)
+    drift = f"""WITH cur AS ({CURRENT_VALID_SQL}), {decoded},
+cr AS (SELECT {canon} FROM dec),
+okr AS (SELECT * FROM cr WHERE {all_ok}),
+rc AS (SELECT feature, category, count(*) AS n FROM ({long_req}) GROUP BY feature, category),
+sc AS (SELECT feature, category, count(*) AS n FROM ({long_cur}) GROUP BY feature, category),
+rs AS (SELECT feature, category, n / sum(n) OVER (PARTITION BY feature) AS request_share FROM rc),
+ss AS (SELECT feature, category, n / sum(n) OVER (PARTITION BY feature) AS store_share FROM sc)
+SELECT coalesce(ss.feature, rs.feature) AS feature, coalesce(ss.category, rs.category) AS category,
+       coalesce(store_share, 0.0) AS store_share, coalesce(request_share, 0.0) AS request_share,
+       coalesce(request_share, 0.0) - coalesce(store_share, 0.0) AS diff
+FROM ss FULL OUTER JOIN rs ON ss.feature = rs.feature AND ss.category = rs.category"""
+    return unknown, drift
+
+
+UNKNOWN_LEVELS_SQL, CATEGORY_DRIFT_SQL = _request_profile_sql()
