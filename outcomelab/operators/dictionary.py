@@ -31,12 +31,11 @@ class Dictionary:
 
     @staticmethod
     def from_table(domains: DataFrame, age_field: str | None = "agecategory") -> "Dictionary":
-        n = domains.count()
-        if n > MAX_DICTIONARY_ROWS:
-            raise ValueError(f"dictionary has {n} rows, more than {MAX_DICTIONARY_ROWS}")
         rows = domains.select(
             "field", "kind", "level", "level_rank", "min_allowed", "max_allowed",
-            "ordinal_code", "age_midpoint", "short_label").collect()
+            "ordinal_code", "age_midpoint", "short_label").limit(MAX_DICTIONARY_ROWS + 1).collect()
+        if len(rows) > MAX_DICTIONARY_ROWS:
+            raise ValueError(f"dictionary has more than {MAX_DICTIONARY_ROWS} rows")
         kinds: dict[str, str] = {}
         by_field: dict[str, list] = {}
         ranges: dict[str, tuple[float, float]] = {}

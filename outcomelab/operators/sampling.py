@@ -85,3 +85,26 @@ def rebalance(df: DataFrame, spec: SurveySpec, factors: BalanceFactors, seed: in
 def split_flag(key: Column, seed: int = 42, train_weight: float = 0.7) -> Column:
     """``'train'`` or ``'test'`` from a hash of the seed and the key."""
     return F.when(key_uniform(key, "split", seed) < F.lit(train_weight), F.lit("train")).otherwise(F.lit("test"))
+
+
+def rebalance_equalize(df: DataFrame, spec: SurveySpec, n_positive: int, n_negative: int, seed: int = 42) -> DataFrame:
+    """Resample both classes to about half of the rows each.
+
+    Each class gets the rate ``r = N / (2 * class count)``; a row is emitted
+    ``floor(r)`` times, plus once more when its key hash falls below
+    ``r - floor(r)``.  The table keeps about its size and the classes end up
+    about even, which replication alone does not achieve.
+    """
+    n = n_positive + n_negative
+    if n_positive == 0 or n_negative == 0:
+        raise ValueError("cannot rebalance: one class is absent")
+    rates = {spec.positive: n / (2 * n_positive), spec.negative: n / (2 * n_negative)}
+    lab = F.col(spec.label)
+    whole = F.when(lab == spec.positive, F.lit(math.floor(rates[spec.positive]))) \
+        .when(lab == spec.negative, F.lit(math.floor(rates[spec.negative])))
+    frac = F.when(lab == spec.positive, F.lit(rates[spec.positive] - math.floor(rates[spec.positive]))) \
+        .when(lab == spec.negative, F.lit(rates[spec.negative] - math.floor(rates[spec.negative])))
+    extra = (key_uniform(F.col(spec.key), "equalize", seed) < frac).cast("int")
+    times = (whole + extra).cast("int")
+    rows = df.where(lab.isin(spec.positive, spec.negative))
+    return rows.select("*", F.explode(F.array_repeat(F.lit(0), times)).alias("_copy")).drop("_copy")

@@ -51,12 +51,11 @@ def sigmoid(z: Column) -> Column:
 
 def load_scorecards(cards: DataFrame) -> dict[tuple[str, int], Scorecard]:
     """Compile every (model_name, version) of a scorecard table."""
-    n = cards.count()
-    if n > MAX_SCORECARD_ROWS:
-        raise ValueError(f"scorecard table has {n} rows, more than {MAX_SCORECARD_ROWS}")
-    out: dict[tuple[str, int], Scorecard] = {}
     rows = cards.select("model_name", "version", "published_at", "kind", "feature", "category",
-                        "weight", "min_value", "value_range").collect()
+                        "weight", "min_value", "value_range").limit(MAX_SCORECARD_ROWS + 1).collect()
+    if len(rows) > MAX_SCORECARD_ROWS:
+        raise ValueError(f"scorecard table has more than {MAX_SCORECARD_ROWS} rows")
+    out: dict[tuple[str, int], Scorecard] = {}
     for r in rows:
         key = (r.model_name, int(r.version))
         card = out.setdefault(key, Scorecard(r.model_name, int(r.version), r.published_at))

@@ -433,3 +433,29 @@ FROM ss FULL OUTER JOIN rs ON ss.feature = rs.feature AND ss.category = rs.categ
 
 
 UNKNOWN_LEVELS_SQL, CATEGORY_DRIFT_SQL = _request_profile_sql()
+
+
+def _rejected_summary_sql() -> str:
+    from outcomelab.plans.store import LATEST_SQL, _sql_errors
+    preds = S.predictors
+    req_fields = ", ".join((f"CASE WHEN ok THEN {_sql_num(c, True)} END AS {c}" if c in S.numeric
+                            else f"CASE WHEN ok THEN {_sql_text(c)} END AS {c}") for c in preds)
+    return f"""WITH st AS (SELECT {_sql_errors(S.value_columns)} AS reasons FROM ({LATEST_SQL})),
+fe AS (SELECT CASE WHEN NOT parse_ok THEN ['malformed_body']
+         ELSE list_sort(list_concat({_sql_errors(S.value_columns)},
+              CASE WHEN record_id IS NULL OR record_id = '' THEN ['missing_id'] ELSE [] END)) END AS reasons
+       FROM ({JSON_INGEST_SQL})),
+req AS (SELECT DISTINCT ON (request_id) request_id, model_name, CASE WHEN json_valid(body) THEN body END AS body,
+        {_sql_ok()} AS ok FROM score_requests),
+dec AS (SELECT model_name, ok, {req_fields} FROM req),
+rq AS (SELECT CASE WHEN NOT ok THEN ['malformed_body']
+         ELSE list_sort(list_concat({_sql_errors(preds)},
+              CASE WHEN model_name IN (SELECT model_name FROM scorecards) THEN [] ELSE ['unknown_model'] END)) END AS reasons
+       FROM dec),
+allr AS (SELECT 'store' AS source, unnest(reasons) AS reason FROM st
+         UNION ALL SELECT 'feedback', unnest(reasons) FROM fe
+         UNION ALL SELECT 'request', unnest(reasons) FROM rq)
+SELECT source, reason, count(*)::BIGINT AS n FROM allr GROUP BY source, reason"""
+
+
+REJECTED_RECORDS_SUMMARY_SQL = _rejected_summary_sql()

@@ -76,6 +76,15 @@ def rebalance_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return rebalance(rows, S, balance_factors(rows, S), SEED)
 
 
+def rebalance_equalized_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both classes resampled to about half of the current records each (size roughly kept)."""
+    from outcomelab.operators.sampling import rebalance_equalize
+    rows = current_valid_rows(spark, data_dir)
+    f = balance_factors(rows, S)
+    n_pos = f.n_minority if f.minority == S.positive else f.n_majority
+    return rebalance_equalize(rows, S, n_pos, f.n_rows - n_pos, SEED)
+
+
 def train_test_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """About 70/30 train/test assignment per id, reproducible from the seed."""
     rows = current_valid_rows(spark, data_dir)

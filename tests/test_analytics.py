@@ -101,3 +101,14 @@ def test_logistic_fit_is_the_maximum(spark):
     card = fitted.scorecard()
     scored = df.select(card.z().alias("z")).collect()
     assert abs(scored[0].z - (b0 + feats[0] @ coef)) < 1e-9
+
+
+def test_equalize_balances_classes(spark):
+    from outcomelab.operators.sampling import rebalance_equalize
+    df = _frame(spark, 2000)
+    pos = df.where("y = 'Yes'").count()
+    out = rebalance_equalize(df, SPEC, pos, 2000 - pos)
+    n_pos = out.where("y = 'Yes'").count()
+    total = out.count()
+    assert abs(total - 2000) < 150
+    assert abs(n_pos / total - 0.5) < 0.05
