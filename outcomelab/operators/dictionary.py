@@ -56,7 +56,9 @@ class Dictionary:
                 ages[r.level] = int(r.age_midpoint)
             if r.short_label is not None:
                 shorts.setdefault(r.field, {})[r.level] = r.short_label
-        levels = {f: [lv for _, lv in sorted(set(v))] for f, v in by_field.items()}
+        # dictionary order; a level without a rank goes after the ranked ones
+        levels = {f: [lv for _, _, lv in sorted({(r is None, r or 0, lv) for r, lv in v})]
+                  for f, v in by_field.items()}
         return Dictionary(kinds, levels, ranges, ordinal, ages, shorts)
 
     # ----- compiled expressions -------------------------------------------------

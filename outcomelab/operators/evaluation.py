@@ -64,7 +64,8 @@ def auc(df: DataFrame, groups: Sequence[str], score: str, is_positive: Column) -
     # the score table is read twice below (ranks and range totals); writing it
     # keeps the upstream plan from being planned and run twice.  Rows without
     # a score form one group, dropped when the written table is read.
-    per_score = materialize(per_score, "scores").where(F.col(score).isNotNull())
+    written = materialize(per_score, "scores")
+    per_score = written.where(F.col(score).isNotNull())
     ranged = per_score.repartitionByRange(*g, score).withColumn("_part", F.spark_partition_id())
     w_in = Window.partitionBy(*g, "_part").orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
     ranged = ranged.withColumn("_below", F.coalesce(F.sum("neg").over(w_in), F.lit(0)))
@@ -76,6 +77,10 @@ def auc(df: DataFrame, groups: Sequence[str], score: str, is_positive: Column) -
     contrib = F.col("pos") * (F.col("_off") + F.col("_below")) + F.lit(0.5) * F.col("pos") * F.col("neg")
     out = joined.groupBy(*g).agg(F.sum(contrib).alias("_u"), F.sum("pos").alias("n_positive"),
                                  F.sum("neg").alias("n_negative"))
-    return out.select(*g, (F.col("n_positive") + F.col("n_negative")).alias("n_scored"), "n_positive",
+    # groups whose rows all lack a score still get a row (nothing scored, no AUC)
+    groups = written.select(*g).distinct()
+    out = groups.join(out, g, "left").fillna(0, ["n_positive", "n_negative"])
+    return out.select(*g, (F.col("n_positive") + F.col("n_negative")).cast("bigint").alias("n_scored"),
+                      F.col("n_positive").cast("bigint").alias("n_positive"),
                       F.when((F.col("n_positive") > 0) & (F.col("n_negative") > 0),
                              F.col("_u") / (F.col("n_positive") * F.col("n_negative"))).alias("auc"))

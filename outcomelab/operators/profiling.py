@@ -11,7 +11,6 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -204,38 +203,29 @@ def density_binned(df: DataFrame, features: Sequence[str], spec: SurveySpec) ->
 
 
 def correlation(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pearson correlation of every ordered pair of columns.
+    """Pearson correlation of every ordered pair of columns, over pairwise-complete rows.
 
-    MLlib's ``Correlation`` computes the whole matrix with one tree
-    aggregate over the assembled vectors; a second small aggregate
-    (``Summarizer``) finds constant columns, whose correlations are null.
-    Rows with a missing value are left out (the inputs here are validated
-    records, which have none).  Only the k x k matrix reaches the driver.
+    Each row expands to one ``(a, b, x_a, x_b)`` entry per unordered pair;
+    a partially aggregated ``groupBy`` of the co-moments (``regr_sxx``,
+    ``regr_syy``, ``regr_sxy``, which skip rows where either value is null)
+    leaves one row per pair.  Each pair is computed once and emitted in both
+    orders, so ``r(a, b) == r(b, a)`` exactly; a constant column gives null.
     """
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.stat import Correlation, Summarizer
     cols = list(columns)
-    vec = VectorAssembler(inputCols=cols, outputCol="_v", handleInvalid="skip").transform(
-        df.select(*[F.col(c).cast("double") for c in cols])).select("_v")
-    vec = vec.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        stats = vec.select(Summarizer.metrics("variance", "count").summary(F.col("_v")).alias("s")).first().s
-        m = Correlation.corr(vec, "_v").first()[0].toArray() if stats["count"] > 0 else None
-    finally:
-        vec.unpersist()
-    spark = df.sparkSession
-    if m is None:
-        matrix = [[None] * len(cols) for _ in cols]
-    else:
-        var = stats["variance"].toArray()
-        matrix = [[(None if var[i] <= 0 or var[j] <= 0 or m[i][j] != m[i][j]
-                    else (1.0 if i == j else float(max(-1.0, min(1.0, m[i][j])))))
-                   for j in range(len(cols))] for i in range(len(cols))]
-        for i in range(len(cols)):
-            for j in range(i + 1, len(cols)):
-                matrix[j][i] = matrix[i][j]
-    rows = [(a, b, matrix[i][j]) for i, a in enumerate(cols) for j, b in enumerate(cols)]
-    return spark.createDataFrame(rows, "feature_a string, feature_b string, r double")
+    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
+    entries = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"),
+                                 F.col(a).cast("double").alias("xa"), F.col(b).cast("double").alias("xb"))
+                        for a, b in pairs])
+    long = df.select(F.inline(entries))
+    m = long.groupBy("a", "b").agg(F.regr_sxx("xb", "xa").alias("sxx"), F.regr_syy("xb", "xa").alias("syy"),
+                                   F.regr_sxy("xb", "xa").alias("sxy"))
+    ok = (F.col("sxx") > 0) & (F.col("syy") > 0)
+    r = F.when(ok & (F.col("a") == F.col("b")), F.lit(1.0)).when(
+        ok, F.least(F.greatest(F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")), F.lit(-1.0)), F.lit(1.0)))
+    both = F.array(F.struct(F.col("a").alias("feature_a"), F.col("b").alias("feature_b")),
+                   F.struct(F.col("b").alias("feature_a"), F.col("a").alias("feature_b")))
+    return m.select(r.alias("r"), F.explode(F.array_distinct(both)).alias("p")).select(
+        "p.feature_a", "p.feature_b", "r")
 
 
 def approx_quantiles(df: DataFrame, features: Sequence[str], spec: SurveySpec, probs: Sequence[float],

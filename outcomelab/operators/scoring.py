@@ -27,7 +27,7 @@ class Scorecard:
     version: int
     published_at: datetime | None
     intercept: float = 0.0
-    numeric: list[tuple[str, float, float, float]] = field(default_factory=list)  # feature, weight, min, range
+    numeric: list[tuple[str, float, float | None, float | None]] = field(default_factory=list)  # feature, weight, min, range
     levels: dict[str, dict[str, float]] = field(default_factory=dict)
 
     def z(self, cols: dict[str, Column] | None = None) -> Column:
@@ -36,7 +36,11 @@ class Scorecard:
         z = F.lit(float(self.intercept))
         for feat, w, lo, rng in self.numeric:
             x = cols.get(feat, F.col(feat))
-            z = z + F.lit(w) * (x - F.lit(lo)) / F.lit(rng)
+            if lo is None or rng is None:
+                # an incomplete numeric row cannot score anything
+                z = z + F.lit(None).cast("double")
+            else:
+                z = z + F.lit(w) * (x - F.lit(lo)) / F.lit(rng)
         for feat, m in self.levels.items():
             pairs = []
             for level, w in m.items():
@@ -56,7 +60,9 @@ def load_scorecards(cards: DataFrame) -> dict[tuple[str, int], Scorecard]:
     if len(rows) > MAX_SCORECARD_ROWS:
         raise ValueError(f"scorecard table has more than {MAX_SCORECARD_ROWS} rows")
     out: dict[tuple[str, int], Scorecard] = {}
-    for r in rows:
+    numeric: dict[tuple[str, int], dict[str, tuple]] = {}
+    # rows repeated exactly are copies; set() keeps one of each
+    for r in sorted(set(rows), key=repr):
         key = (r.model_name, int(r.version))
         card = out.setdefault(key, Scorecard(r.model_name, int(r.version), r.published_at))
         if r.published_at is not None and (card.published_at is None or r.published_at < card.published_at):
@@ -64,11 +70,13 @@ def load_scorecards(cards: DataFrame) -> dict[tuple[str, int], Scorecard]:
         if r.kind == "intercept":
             card.intercept = float(r.weight)
         elif r.kind == "numeric":
-            card.numeric.append((r.feature, float(r.weight), float(r.min_value), float(r.value_range)))
+            lo = None if r.min_value is None else float(r.min_value)
+            rng = None if r.value_range is None else float(r.value_range)
+            numeric.setdefault(key, {})[r.feature] = (r.feature, float(r.weight), lo, rng)
         elif r.kind == "level":
             card.levels.setdefault(r.feature, {})[r.category] = float(r.weight)
-    for card in out.values():
-        card.numeric.sort()
+    for key, card in out.items():
+        card.numeric = sorted(numeric.get(key, {}).values())
     return out
 
 

@@ -359,17 +359,20 @@ acc AS (SELECT request_id, received_at, origin, model_name, version, {canon} FRO
         WHERE ok AND len(errs) = 0 AND latest IS NOT NULL AND version IS NOT NULL),
 lv AS ({lv}),
 nv AS ({nv}),
-lz AS (SELECT lv.request_id, sum(s.weight) AS w, count(*) AS k FROM lv JOIN scorecards s
+lz AS (SELECT lv.request_id, sum(s.weight) AS w, count(*) AS k FROM lv JOIN (SELECT DISTINCT * FROM scorecards) s
        ON s.model_name = lv.model_name AND s.version = lv.version AND s.kind = 'level'
        AND s.feature = lv.feature AND s.category = lv.category GROUP BY ALL),
 nlev AS (SELECT model_name, version, count(DISTINCT feature) AS nf FROM scorecards WHERE kind = 'level' GROUP BY ALL),
-nz AS (SELECT nv.request_id, sum(s.weight * (nv.x - s.min_value) / s.value_range) AS w FROM nv
-       JOIN scorecards s ON s.model_name = nv.model_name AND s.version = nv.version AND s.kind = 'numeric'
+nz AS (SELECT nv.request_id, CASE WHEN count(*) = count(s.weight * (nv.x - s.min_value) / s.value_range)
+         THEN sum(s.weight * (nv.x - s.min_value) / s.value_range) END AS w FROM nv
+       JOIN (SELECT DISTINCT * FROM scorecards) s ON s.model_name = nv.model_name AND s.version = nv.version AND s.kind = 'numeric'
        AND s.feature = nv.feature GROUP BY ALL),
 z AS (SELECT acc.request_id, acc.received_at, acc.origin, acc.model_name, acc.version,
-        1 / (1 + exp(-(ic.weight + coalesce(nz.w, 0)
+        1 / (1 + exp(-(ic.weight + CASE WHEN coalesce(nn.n, 0) = 0 THEN 0 ELSE nz.w END
         + CASE WHEN coalesce(lz.k, 0) = coalesce(nlev.nf, 0) THEN coalesce(lz.w, 0) END))) AS p_positive
-      FROM acc JOIN scorecards ic ON ic.model_name = acc.model_name AND ic.version = acc.version AND ic.kind = 'intercept'
+      FROM acc JOIN (SELECT DISTINCT * FROM scorecards) ic ON ic.model_name = acc.model_name AND ic.version = acc.version AND ic.kind = 'intercept'
+      LEFT JOIN (SELECT model_name, version, count(DISTINCT feature) AS n FROM scorecards WHERE kind = 'numeric' GROUP BY ALL) nn
+        ON nn.model_name = acc.model_name AND nn.version = acc.version
       LEFT JOIN nz ON nz.request_id = acc.request_id LEFT JOIN lz ON lz.request_id = acc.request_id
       LEFT JOIN nlev ON nlev.model_name = acc.model_name AND nlev.version = acc.version)
 SELECT request_id, received_at, origin, model_name, version, p_positive,
@@ -383,8 +386,8 @@ SCORE_ASOF_VERSION_SQL = _score_requests_sql(True)
 
 PREDICTED_RATE_DAILY_SQL = f"""WITH sc AS ({SCORE_ASOF_VERSION_SQL})
 SELECT model_name, version, (received_at AT TIME ZONE 'UTC')::DATE AS day, count(*)::BIGINT AS n_scored,
-  count_if(predicted = 'Yes')::BIGINT AS n_predicted_positive, avg(p_positive) AS mean_p,
-  count_if(predicted = 'Yes') / count(*) AS positive_share
+  count(*) FILTER (WHERE predicted = 'Yes')::BIGINT AS n_predicted_positive, avg(p_positive) AS mean_p,
+  count(*) FILTER (WHERE predicted = 'Yes') / count(*) AS positive_share
 FROM sc GROUP BY ALL"""
 
 

@@ -133,12 +133,14 @@ _LEVEL_VALUE = "CASE c.feature " + " ".join(
 
 def _z_sql(card: str) -> str:
     return f"""(SELECT weight FROM {card} c WHERE c.kind = 'intercept')
-  + coalesce((SELECT sum(c.weight * ({_FEATURE_VALUE} - c.min_value) / c.value_range) FROM {card} c WHERE c.kind = 'numeric'), 0)
+  + coalesce((SELECT CASE WHEN count(*) = count(c.weight * ({_FEATURE_VALUE} - c.min_value) / c.value_range)
+                 THEN sum(c.weight * ({_FEATURE_VALUE} - c.min_value) / c.value_range) END
+              FROM {card} c WHERE c.kind = 'numeric'), CASE WHEN EXISTS (SELECT 1 FROM {card} c WHERE c.kind = 'numeric') THEN NULL ELSE 0 END)
   + (SELECT CASE WHEN count(*) = (SELECT count(DISTINCT feature) FROM {card} c2 WHERE c2.kind = 'level') THEN sum(c.weight) END
      FROM {card} c WHERE c.kind = 'level' AND c.category = {_LEVEL_VALUE})"""
 
 
-_LATEST_CARD = """card AS (SELECT * FROM scorecards WHERE model_name = 'cardiac_risk'
+_LATEST_CARD = """card AS (SELECT DISTINCT * FROM scorecards WHERE model_name = 'cardiac_risk'
   AND version = (SELECT max(version) FROM scorecards WHERE model_name = 'cardiac_risk'))"""
 
 SCORE_RECORDS_SQL = f"""WITH cur AS ({CURRENT_VALID_SQL}), {_LATEST_CARD},
@@ -179,27 +181,33 @@ SCORECARD_AUC_SQL = f"""WITH cur AS ({CURRENT_VALID_SQL}),
 versions AS (SELECT DISTINCT model_name, version FROM scorecards),
 lv AS (SELECT id, 'agecategory' AS feature, agecategory AS category FROM cur UNION ALL SELECT id, 'smoking' AS feature, smoking AS category FROM cur UNION ALL SELECT id, 'alcoholdrinking' AS feature, alcoholdrinking AS category FROM cur UNION ALL SELECT id, 'stroke' AS feature, stroke AS category FROM cur UNION ALL SELECT id, 'diffwalking' AS feature, diffwalking AS category FROM cur UNION ALL SELECT id, 'sex' AS feature, sex AS category FROM cur UNION ALL SELECT id, 'race' AS feature, race AS category FROM cur UNION ALL SELECT id, 'diabetic' AS feature, diabetic AS category FROM cur UNION ALL SELECT id, 'physicalactivity' AS feature, physicalactivity AS category FROM cur UNION ALL SELECT id, 'genhealth' AS feature, genhealth AS category FROM cur UNION ALL SELECT id, 'asthma' AS feature, asthma AS category FROM cur UNION ALL SELECT id, 'kidneydisease' AS feature, kidneydisease AS category FROM cur UNION ALL SELECT id, 'skincancer' AS feature, skincancer AS category FROM cur),
 nv AS (SELECT id, 'bmi' AS feature, bmi AS x FROM cur UNION ALL SELECT id, 'physicalhealth' AS feature, physicalhealth AS x FROM cur UNION ALL SELECT id, 'mentalhealth' AS feature, mentalhealth AS x FROM cur UNION ALL SELECT id, 'sleeptime' AS feature, sleeptime AS x FROM cur),
-lz AS (SELECT s.model_name, s.version, lv.id, sum(s.weight) AS w, count(*) AS k FROM lv JOIN scorecards s
+lz AS (SELECT s.model_name, s.version, lv.id, sum(s.weight) AS w, count(*) AS k FROM lv JOIN (SELECT DISTINCT * FROM scorecards) s
        ON s.kind = 'level' AND s.feature = lv.feature AND s.category = lv.category GROUP BY ALL),
 nlev AS (SELECT model_name, version, count(DISTINCT feature) AS nf FROM scorecards WHERE kind = 'level' GROUP BY ALL),
-nz AS (SELECT s.model_name, s.version, nv.id, sum(s.weight * (nv.x - s.min_value) / s.value_range) AS w FROM nv
-       JOIN scorecards s ON s.kind = 'numeric' AND s.feature = nv.feature GROUP BY ALL),
-ic AS (SELECT model_name, version, weight FROM scorecards WHERE kind = 'intercept'),
+nz AS (SELECT s.model_name, s.version, nv.id, CASE WHEN count(*) = count(s.weight * (nv.x - s.min_value) / s.value_range)
+         THEN sum(s.weight * (nv.x - s.min_value) / s.value_range) END AS w FROM nv
+       JOIN (SELECT DISTINCT * FROM scorecards) s ON s.kind = 'numeric' AND s.feature = nv.feature GROUP BY ALL),
+ic AS (SELECT DISTINCT model_name, version, weight FROM scorecards WHERE kind = 'intercept'),
+nn AS (SELECT model_name, version, count(DISTINCT feature) AS n FROM scorecards WHERE kind = 'numeric' GROUP BY ALL),
 scored AS (
   SELECT v.model_name, v.version, cur.heartdisease = 'Yes' AS y,
-         1 / (1 + exp(-(ic.weight + coalesce(nz.w, 0)
+         1 / (1 + exp(-(ic.weight + CASE WHEN coalesce(nn.n, 0) = 0 THEN 0 ELSE nz.w END
               + CASE WHEN coalesce(lz.k, 0) = coalesce(nlev.nf, 0) THEN coalesce(lz.w, 0) END))) AS p
   FROM cur CROSS JOIN versions v
   JOIN ic ON ic.model_name = v.model_name AND ic.version = v.version
+  LEFT JOIN nn ON nn.model_name = v.model_name AND nn.version = v.version
   LEFT JOIN nz ON nz.model_name = v.model_name AND nz.version = v.version AND nz.id = cur.id
   LEFT JOIN lz ON lz.model_name = v.model_name AND lz.version = v.version AND lz.id = cur.id
   LEFT JOIN nlev ON nlev.model_name = v.model_name AND nlev.version = v.version),
 ranked AS (SELECT *, avg(rn) OVER (PARTITION BY model_name, version, p) AS r FROM (
-  SELECT *, row_number() OVER (PARTITION BY model_name, version ORDER BY p) AS rn FROM scored WHERE p IS NOT NULL))
-SELECT model_name, version, count(*)::BIGINT AS n_scored, count_if(y)::BIGINT AS n_positive,
-  CASE WHEN count_if(y) > 0 AND count_if(NOT y) > 0 THEN
-    (sum(CASE WHEN y THEN r ELSE 0 END) - count_if(y) * (count_if(y) + 1) / 2.0) / (count_if(y) * count_if(NOT y)) END AS auc
-FROM ranked GROUP BY model_name, version"""
+  SELECT *, row_number() OVER (PARTITION BY model_name, version ORDER BY p) AS rn FROM scored WHERE p IS NOT NULL)),
+agg AS (SELECT model_name, version, count(*) AS n, count(*) FILTER (WHERE y) AS np,
+  CASE WHEN count(*) FILTER (WHERE y) > 0 AND count(*) FILTER (WHERE NOT y) > 0 THEN
+    (sum(CASE WHEN y THEN r ELSE 0 END) - count(*) FILTER (WHERE y) * (count(*) FILTER (WHERE y) + 1) / 2.0)
+    / (count(*) FILTER (WHERE y) * count(*) FILTER (WHERE NOT y)) END AS auc
+  FROM ranked GROUP BY model_name, version)
+SELECT v.model_name, v.version, coalesce(agg.n, 0)::BIGINT AS n_scored, coalesce(agg.np, 0)::BIGINT AS n_positive, agg.auc
+FROM versions v LEFT JOIN agg ON agg.model_name = v.model_name AND agg.version = v.version"""
 
 LATEST_SCORECARD_SQL = """SELECT * FROM scorecards s
 WHERE version = (SELECT max(version) FROM scorecards t WHERE t.model_name = s.model_name)"""
@@ -208,9 +216,9 @@ SCORECARD_VERSION_DIFF_SQL = """WITH v AS (SELECT DISTINCT model_name, version F
 pairs AS (SELECT model_name, lag(version) OVER (PARTITION BY model_name ORDER BY version) AS from_version,
                  version AS to_version FROM v),
 p AS (SELECT * FROM pairs WHERE from_version IS NOT NULL),
-a AS (SELECT p.*, s.kind, s.feature, s.category, s.weight AS weight_from FROM p JOIN scorecards s
+a AS (SELECT p.*, s.kind, s.feature, s.category, s.weight AS weight_from FROM p JOIN (SELECT DISTINCT * FROM scorecards) s
       ON s.model_name = p.model_name AND s.version = p.from_version),
-b AS (SELECT p.*, s.kind, s.feature, s.category, s.weight AS weight_to FROM p JOIN scorecards s
+b AS (SELECT p.*, s.kind, s.feature, s.category, s.weight AS weight_to FROM p JOIN (SELECT DISTINCT * FROM scorecards) s
       ON s.model_name = p.model_name AND s.version = p.to_version)
 SELECT coalesce(a.model_name, b.model_name) AS model_name, coalesce(a.from_version, b.from_version) AS from_version,
        coalesce(a.to_version, b.to_version) AS to_version, coalesce(a.kind, b.kind) AS kind,
