@@ -205,25 +205,33 @@ def density_binned(df: DataFrame, features: Sequence[str], spec: SurveySpec) ->
 def correlation(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson correlation of every ordered pair of columns, over pairwise-complete rows.
 
-    Each row expands to one ``(a, b, x_a, x_b)`` entry per unordered pair;
-    a partially aggregated ``groupBy`` of the co-moments (``regr_sxx``,
-    ``regr_syy``, ``regr_sxy``, which skip rows where either value is null)
-    leaves one row per pair.  Each pair is computed once and emitted in both
-    orders, so ``r(a, b) == r(b, a)`` exactly; a constant column gives null.
+    Each row expands to one ``(pair, x_a, x_b)`` entry per unordered pair
+    (the pair is a small integer, cheap to hash), entries with a null are
+    dropped, and a partially aggregated ``groupBy`` of plain sums leaves one
+    row per pair, from which the co-moments follow.  Each pair is computed
+    once and emitted in both orders, so ``r(a, b) == r(b, a)`` exactly; a
+    constant column gives null.
     """
     cols = list(columns)
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
-    entries = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"),
-                                 F.col(a).cast("double").alias("xa"), F.col(b).cast("double").alias("xb"))
-                        for a, b in pairs])
-    long = df.select(F.inline(entries))
-    m = long.groupBy("a", "b").agg(F.regr_sxx("xb", "xa").alias("sxx"), F.regr_syy("xb", "xa").alias("syy"),
-                                   F.regr_sxy("xb", "xa").alias("sxy"))
+    entries = F.array(*[F.struct(F.lit(k).alias("k"), F.col(a).cast("double").alias("xa"),
+                                 F.col(b).cast("double").alias("xb"))
+                        for k, (a, b) in enumerate(pairs)])
+    long = df.select(F.inline(entries)).where(F.col("xa").isNotNull() & F.col("xb").isNotNull())
+    sums = long.groupBy("k").agg(
+        F.count("*").alias("n"), F.sum("xa").alias("sa"), F.sum("xb").alias("sb"),
+        F.sum(F.col("xa") * F.col("xa")).alias("saa"), F.sum(F.col("xb") * F.col("xb")).alias("sbb"),
+        F.sum(F.col("xa") * F.col("xb")).alias("sab"))
+    m = sums.select("k", (F.col("saa") - F.col("sa") * F.col("sa") / F.col("n")).alias("sxx"),
+                    (F.col("sbb") - F.col("sb") * F.col("sb") / F.col("n")).alias("syy"),
+                    (F.col("sab") - F.col("sa") * F.col("sb") / F.col("n")).alias("sxy"))
+    names = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a, b in pairs])
+    m = m.withColumn("ab", F.element_at(names, F.col("k") + 1))
     ok = (F.col("sxx") > 0) & (F.col("syy") > 0)
-    r = F.when(ok & (F.col("a") == F.col("b")), F.lit(1.0)).when(
+    r = F.when(ok & (F.col("ab.a") == F.col("ab.b")), F.lit(1.0)).when(
         ok, F.least(F.greatest(F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")), F.lit(-1.0)), F.lit(1.0)))
-    both = F.array(F.struct(F.col("a").alias("feature_a"), F.col("b").alias("feature_b")),
-                   F.struct(F.col("b").alias("feature_a"), F.col("a").alias("feature_b")))
+    both = F.array(F.struct(F.col("ab.a").alias("feature_a"), F.col("ab.b").alias("feature_b")),
+                   F.struct(F.col("ab.b").alias("feature_a"), F.col("ab.a").alias("feature_b")))
     return m.select(r.alias("r"), F.explode(F.array_distinct(both)).alias("p")).select(
         "p.feature_a", "p.feature_b", "r")
 
