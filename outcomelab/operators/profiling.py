@@ -221,13 +221,15 @@ def correlation(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     sums = long.groupBy("k").agg(
         F.count("*").alias("n"), F.sum("xa").alias("sa"), F.sum("xb").alias("sb"),
         F.sum(F.col("xa") * F.col("xa")).alias("saa"), F.sum(F.col("xb") * F.col("xb")).alias("sbb"),
-        F.sum(F.col("xa") * F.col("xb")).alias("sab"))
-    m = sums.select("k", (F.col("saa") - F.col("sa") * F.col("sa") / F.col("n")).alias("sxx"),
+        F.sum(F.col("xa") * F.col("xb")).alias("sab"),
+        ((F.max("xa") > F.min("xa")) & (F.max("xb") > F.min("xb"))).alias("varies"))
+    m = sums.select("k", "varies", (F.col("saa") - F.col("sa") * F.col("sa") / F.col("n")).alias("sxx"),
                     (F.col("sbb") - F.col("sb") * F.col("sb") / F.col("n")).alias("syy"),
                     (F.col("sab") - F.col("sa") * F.col("sb") / F.col("n")).alias("sxy"))
     names = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a, b in pairs])
     m = m.withColumn("ab", F.element_at(names, F.col("k") + 1))
-    ok = (F.col("sxx") > 0) & (F.col("syy") > 0)
+    # exact constancy test (min == max) rather than a rounded variance
+    ok = F.col("varies") & (F.col("sxx") > 0) & (F.col("syy") > 0)
     r = F.when(ok & (F.col("ab.a") == F.col("ab.b")), F.lit(1.0)).when(
         ok, F.least(F.greatest(F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")), F.lit(-1.0)), F.lit(1.0)))
     both = F.array(F.struct(F.col("ab.a").alias("feature_a"), F.col("ab.b").alias("feature_b")),

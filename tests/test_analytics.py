@@ -112,3 +112,16 @@ def test_equalize_balances_classes(spark):
     total = out.count()
     assert abs(total - 2000) < 150
     assert abs(n_pos / total - 0.5) < 0.05
+
+
+def test_correlation_pairwise_and_constant(spark):
+    rows = [(1.0, 2.0, 27.13, None), (2.0, 1.0, 27.13, 4.0), (3.0, 7.0, 27.13, 1.0), (4.0, None, 27.13, 0.5)]
+    df = spark.createDataFrame(rows, "a double, b double, c double, d double")
+    got = {(r.feature_a, r.feature_b): r.r for r in P.correlation(df, ["a", "b", "c", "d"]).collect()}
+    assert len(got) == 16
+    assert got[("c", "c")] is None and got[("a", "c")] is None
+    assert got[("a", "a")] == 1.0 and got[("a", "b")] == got[("b", "a")]
+    ab = np.corrcoef([1.0, 2.0, 3.0], [2.0, 1.0, 7.0])[0, 1]
+    assert abs(got[("a", "b")] - ab) < 1e-12
+    ad = np.corrcoef([2.0, 3.0, 4.0], [4.0, 1.0, 0.5])[0, 1]
+    assert abs(got[("a", "d")] - ad) < 1e-12
