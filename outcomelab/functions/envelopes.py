@@ -46,17 +46,29 @@ def decode_envelope(df: DataFrame, body: str, keep: Sequence[str], text_fields:
     next, so each body is parsed once.
     """
     all_fields = [*text_fields, *numeric_fields]
+    # Read as text, a bare JSON number comes back in its decimal or exponent
+    # form, so when exponents are accepted the text alone decides.  Without
+    # exponents, a bare number such as 1.5E-7 must still count as a number
+    # while the quoted text "1.5E-7" must not: only then is the body parsed a
+    # second time with the numeric fields typed as doubles.
+    two_pass = bool(numeric_fields) and not allow_exponent
+    number_struct = (F.from_json(F.col(body), _number_schema(numeric_fields)) if two_pass
+                     else F.lit(None).cast(_number_schema(numeric_fields)))
     parsed = spread(df).select(
         *keep,
         F.from_json(F.col(body), _text_schema(all_fields), {"columnNameOfCorruptRecord": _CORRUPT}).alias("_t"),
-        F.from_json(F.col(body), _number_schema(numeric_fields)).alias("_n"))
+        number_struct.alias("_n"))
     t, n = F.col("_t"), F.col("_n")
     ok = F.coalesce(t.isNotNull() & t[_CORRUPT].isNull() & t["arguments"].isNotNull(), F.lit(False))
     flagged = parsed.select(*keep, ok.alias("parse_ok"), "_t", "_n")
     pattern = DECIMAL_WITH_EXPONENT if allow_exponent else PLAIN_DECIMAL
     cols = [F.when(F.col("parse_ok"), t["arguments"][f]).alias(f) for f in text_fields]
     for f in numeric_fields:
-        bare = n["arguments"][f]
         quoted = parse_decimal(t["arguments"][f], pattern)
-        cols.append(F.when(F.col("parse_ok"), F.coalesce(finite_or_null(bare), F.when(bare.isNull(), quoted))).alias(f))
+        if two_pass:
+            bare = n["arguments"][f]
+            value = F.coalesce(finite_or_null(bare), F.when(bare.isNull(), quoted))
+        else:
+            value = quoted
+        cols.append(F.when(F.col("parse_ok"), value).alias(f))
     return flagged.select(*keep, "parse_ok", *cols)
