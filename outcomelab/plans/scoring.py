@@ -10,15 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from outcomelab.functions.envelopes import decode_envelope
-from outcomelab.functions.text import match_key
 from outcomelab.operators import evaluation as E
-from outcomelab.operators.dictionary import Dictionary
 from outcomelab.operators.scoring import (
-    asof_version_expr, confidence, latest_version_expr, latest_versions, load_scorecards, predicted_class,
-    score_with, sigmoid, z_expr)
-
-from outcomelab.plans.store import CURRENT_VALID_SQL, current_valid_rows, load_dictionary
+    confidence, latest_versions, load_scorecards, predicted_class, score_with, sigmoid, z_expr)
+from outcomelab.plans.store import CURRENT_VALID_SQL, current_valid_rows
 from outcomelab.session import read_table
 from outcomelab.spec import SURVEY
 

@@ -20,7 +20,6 @@ from outcomelab.operators.encoding import Encoding, level_index, one_hot
 from outcomelab.operators.sampling import BalanceFactors, balance_factors, oversample, rebalance, split_flag, undersample
 from outcomelab.operators.scoring import predicted_class, sigmoid
 from outcomelab.operators.training import FittedModel, fit_logistic
-from outcomelab.operators.upsert import upsert_latest
 from outcomelab.plans.requests import accepted_feedback
 from outcomelab.plans.store import current_valid_rows, load_dictionary, store_log, valid_current
 from outcomelab.session import materialize, read_table
@@ -167,8 +166,8 @@ def train_run(spark: SparkSession, rows: DataFrame, seed: int = SEED) -> Trainin
     fitting = rebalance(train, S, tf, seed)
     enc = Encoding.fit(fitting, S.categorical, S.numeric)
     fitted = fit_logistic(fitting, enc, S)
-    n_reb = tf.copies * tf.n_minority + (tf.n_majority if tf.keep_fraction >= 1.0 else fitting.count() - tf.copies * tf.n_minority)
-    return TrainingRun(rows, train, test, factors, tf, fitted, int(n_reb))
+    kept = tf.n_majority if tf.keep_fraction >= 1.0 else undersample(train, S, tf.majority, tf.keep_fraction, seed).count()
+    return TrainingRun(rows, train, test, factors, tf, fitted, int(tf.copies * tf.n_minority + kept))
 
 
 def held_out_predictions(run: TrainingRun) -> DataFrame:

@@ -1,7 +1,5 @@
 """Approximate and fitted outputs checked against their stated bounds on the sf0.01 tables."""
 
-from pyspark.sql import functions as F
-
 from outcomelab.operators.encoding import Encoding
 from outcomelab.operators.sampling import balance_factors, rebalance
 from outcomelab.operators.training import fit_logistic

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import functions as F
 
 from outcomelab.functions.envelopes import decode_envelope
-from outcomelab.operators.dictionary import Dictionary, accepted_canonical, validate
+from outcomelab.operators.dictionary import accepted_canonical, validate
 from outcomelab.operators.upsert import upsert_latest
 from outcomelab.plans.store import load_dictionary
 from outcomelab.spec import SURVEY as S

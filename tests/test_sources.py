@@ -50,3 +50,42 @@ def test_versioned_table_reads_latest_complete(spark, tmp_path):
     write_version(spark.range(3), path)
     write_version(spark.range(5), path)
     assert read_current(spark, path).count() == 5
+
+
+def test_csv_scan_matches_python_csv_on_the_bulk_files(spark, sf_dir):
+    """Brute force: every line of every file through Python's csv module."""
+    import re
+
+    import pyarrow.parquet as pq
+    from outcomelab.plans.loading import csv_scan_job
+    lines = pq.read_table(f"{sf_dir}/survey_csv.parquet").to_pylist()
+    by_file = {}
+    for r in lines:
+        by_file.setdefault(r["file_name"], []).append((r["line_no"], r["line"]))
+    plain = re.compile(r"^[+-]?[0-9]+(\.[0-9]+)?$")
+    want = {}
+    for name, rows in by_file.items():
+        rows.sort()
+        text = {n: (t[:-1] if t.endswith("\r") else t) for n, t in rows}
+        header = [h.strip(" \t\r\n").lower() for h in next(csv.reader([text[1]]))]
+        for n, t in text.items():
+            if n == 1 or t == "":
+                continue
+            fields = next(csv.reader([t]))
+            if len(fields) != len(header):
+                continue
+            rec = dict(zip(header, fields))
+            row = []
+            for c in S.value_columns:
+                v = rec.get(c)
+                if c in S.numeric:
+                    v = float(v.strip()) if v is not None and plain.match(v.strip()) else None
+                else:
+                    v = v if v not in (None, "") else None
+                row.append(v)
+            want[(name, n)] = tuple(row)
+    got = {(r.file_name, r.line_no): tuple(r[c] for c in S.value_columns)
+           for r in csv_scan_job(spark, sf_dir).collect()}
+    assert set(got) == set(want)
+    bad = [k for k in want if got[k] != want[k]]
+    assert not bad, [(k, got[k], want[k]) for k in bad[:3]]
