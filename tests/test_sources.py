@@ -89,3 +89,39 @@ def test_csv_scan_matches_python_csv_on_the_bulk_files(spark, sf_dir):
     assert set(got) == set(want)
     bad = [k for k in want if got[k] != want[k]]
     assert not bad, [(k, got[k], want[k]) for k in bad[:3]]
+
+
+def test_header_audit_matches_python_csv(spark, sf_dir):
+    import pyarrow.parquet as pq
+    from outcomelab.plans.loading import csv_header_audit_job
+    lines = pq.read_table(f"{sf_dir}/survey_csv.parquet").to_pylist()
+    by_file = {}
+    for r in lines:
+        by_file.setdefault(r["file_name"], []).append((r["line_no"], r["line"]))
+    want = {}
+    for name, rows in by_file.items():
+        text = {n: (t[:-1] if t.endswith("\r") else t) for n, t in rows}
+        header = [h.strip(" \t\r\n").lower() for h in next(csv.reader([text[1]]))]
+        data = [t for n, t in text.items() if n > 1 and t != ""]
+        blank = sum(1 for n, t in text.items() if n > 1 and t == "")
+        bad = sum(1 for t in data if len(next(csv.reader([t]))) != len(header))
+        known = set(S.value_columns)
+        want[name] = (",".join(h for h in header if h in known), sorted(known - set(header)),
+                      sorted(set(h for h in header if h not in known)), len(data), blank, bad)
+    got = {r.file_name: (r.header_order, r.missing, r.unknown, r.data_lines, r.blank_lines, r.bad_field_count)
+           for r in csv_header_audit_job(spark, sf_dir).collect()}
+    assert got == want
+
+
+def test_bulk_load_ids_unique_and_stable(spark, sf_dir, tmp_path):
+    from outcomelab.plans.loading import bulk_load_csv, csv_scan_job
+    store = str(tmp_path / "store")
+    first = bulk_load_csv(spark, sf_dir, store, "9")
+    rows = first.collect()
+    ids = [r.id for r in rows]
+    assert len(ids) == len(set(ids)) and all(i.isdigit() for i in ids)
+    again = {(r.file_name, r.line_no): r.id for r in bulk_load_csv(spark, sf_dir, store, "9").collect()}
+    assert again == {(r.file_name, r.line_no): r.id for r in rows}
+    scanned = csv_scan_job(spark, sf_dir).count()
+    rejected = spark.read.parquet(f"{store}/bulk_rejected").where("NOT array_contains(reasons, 'bad_field_count')").count()
+    assert len(rows) + rejected == scanned
