@@ -53,12 +53,25 @@ def sigmoid(z: Column) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
 
 
+class ScorecardTooLarge(ValueError):
+    """The scorecard table is above the bound for compiling it into expressions."""
+
+
+def load_versions(cards: DataFrame, max_versions: int = 10_000) -> dict[tuple[str, int], Scorecard]:
+    """Name, version and publication time of every scorecard, without weights (one aggregate)."""
+    rows = cards.groupBy("model_name", "version").agg(F.min("published_at").alias("published_at")) \
+        .limit(max_versions + 1).collect()
+    if len(rows) > max_versions:
+        raise ValueError(f"more than {max_versions} scorecard versions")
+    return {(r.model_name, int(r.version)): Scorecard(r.model_name, int(r.version), r.published_at) for r in rows}
+
+
 def load_scorecards(cards: DataFrame) -> dict[tuple[str, int], Scorecard]:
     """Compile every (model_name, version) of a scorecard table."""
     rows = cards.select("model_name", "version", "published_at", "kind", "feature", "category",
                         "weight", "min_value", "value_range").limit(MAX_SCORECARD_ROWS + 1).collect()
     if len(rows) > MAX_SCORECARD_ROWS:
-        raise ValueError(f"scorecard table has more than {MAX_SCORECARD_ROWS} rows")
+        raise ScorecardTooLarge(f"scorecard table has more than {MAX_SCORECARD_ROWS} rows")
     out: dict[tuple[str, int], Scorecard] = {}
     numeric: dict[tuple[str, int], dict[str, tuple]] = {}
     # rows repeated exactly are copies; set() keeps one of each
@@ -130,3 +143,36 @@ def score_with(df: DataFrame, card: Scorecard, key: str, carry: list[str] | None
     z = card.z()
     return df.select(key, *carry, z.alias("z")).select(
         key, *carry, "z", (F.lit(1.0) - sigmoid(F.col("z"))).alias("p_negative"), sigmoid(F.col("z")).alias("p_positive"))
+
+
+def score_by_join(df: DataFrame, cards: DataFrame, key: str, model: str, version: str,
+                  categorical: list[str], numeric: list[str]) -> DataFrame:
+    """``(key, z)`` by joining records with scorecard rows, for scorecards too large to compile.
+
+    Records are unpivoted to one row per (record, feature) and joined with
+    the scorecard's level and numeric rows on (model, version, feature[,
+    level]); Spark picks the join strategy from the sizes at run time.  A
+    record's score is null when any of its card's features finds no weight.
+    """
+    rows = cards.dropDuplicates()
+    levels = rows.where(F.col("kind") == "level").select(
+        F.col("model_name").alias("_m"), F.col("version").alias("_v"), "feature", "category", "weight")
+    nums = rows.where(F.col("kind") == "numeric").select(
+        F.col("model_name").alias("_m"), F.col("version").alias("_v"), "feature", "weight", "min_value", "value_range")
+    icpt = rows.where(F.col("kind") == "intercept").groupBy(
+        F.col("model_name").alias("_m"), F.col("version").alias("_v")).agg(F.first("weight").alias("_b"))
+    need = rows.where(F.col("kind").isin("level", "numeric")).groupBy(
+        F.col("model_name").alias("_m"), F.col("version").alias("_v")).agg(F.count_distinct("feature").alias("_k"))
+    base = df.select(key, F.col(model).alias("_m"), F.col(version).alias("_v"), *categorical,
+                     *[F.col(c).cast("double").alias(c) for c in numeric])
+    lv = base.unpivot([key, "_m", "_v"], categorical, "feature", "category").join(
+        levels, ["_m", "_v", "feature", "category"]).select(key, "feature", "weight")
+    nv = base.unpivot([key, "_m", "_v"], numeric, "feature", "x").join(nums, ["_m", "_v", "feature"]).select(
+        key, "feature", (F.col("weight") * (F.col("x") - F.col("min_value")) / F.col("value_range")).alias("weight"))
+    terms = lv.unionByName(nv).groupBy(key).agg(F.sum("weight").alias("_s"), F.count("weight").alias("_n"))
+    out = base.select(key, "_m", "_v").join(icpt, ["_m", "_v"], "left").join(need, ["_m", "_v"], "left") \
+        .join(terms, key, "left")
+    # each feature of the card yields at most one term; all must be present
+    complete = F.coalesce(F.col("_n"), F.lit(0)) == F.coalesce(F.col("_k"), F.lit(0))
+    z = F.when(complete & F.col("_b").isNotNull(), F.col("_b") + F.coalesce(F.col("_s"), F.lit(0.0)))
+    return out.select(key, z.alias("z"))

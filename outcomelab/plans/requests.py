@@ -14,7 +14,8 @@ from outcomelab.functions.envelopes import decode_envelope
 from outcomelab.functions.ids import record_key, utc_day
 from outcomelab.operators.dictionary import CANON_PREFIX, Dictionary, compact_sorted, with_canonical
 from outcomelab.operators.scoring import (
-    Scorecard, asof_version_expr, confidence, latest_version_expr, load_scorecards, predicted_class, sigmoid, z_expr)
+    Scorecard, ScorecardTooLarge, asof_version_expr, confidence, latest_version_expr, load_scorecards, load_versions,
+    predicted_class, score_by_join, sigmoid, z_expr)
 from outcomelab.operators.upsert import upsert_latest
 from outcomelab.plans.store import load_dictionary, store_log
 from outcomelab.session import read_table
@@ -39,11 +40,14 @@ def decode_requests(requests: DataFrame, d: Dictionary) -> DataFrame:
 
 
 def score_requests(requests: DataFrame, d: Dictionary, cards: dict[tuple[str, int], Scorecard],
-                   as_of: bool = False) -> tuple[DataFrame, DataFrame]:
+                   as_of: bool = False, table: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """``(scored, rejected)``: accepted requests scored with their model's version, and rejects with reasons.
 
     The version is the model's latest, or with ``as_of`` the latest published
     at or before the request's arrival.  Replays (same request_id) appear once.
+    ``cards`` are compiled scorecards; when ``table`` is given instead (a
+    scorecard table too large to compile, with ``cards`` holding versions
+    only), scores come from joining the requests with its rows.
     """
     dec = decode_requests(requests, d)
     model = F.col("model_name")
@@ -60,8 +64,15 @@ def score_requests(requests: DataFrame, d: Dictionary, cards: dict[tuple[str, in
     dec = dec.withColumn("reasons", reasons).dropDuplicates(["request_id"])
     ok = dec.where(F.size("reasons") == 0)
     canon = {f: F.col(CANON_PREFIX + f) for f in _TEXT_PREDICTORS}
-    z = z_expr(cards, model, F.col("version"), canon)
-    scored = ok.select("request_id", "received_at", "origin", "model_name", "version", sigmoid(z).alias("p_positive"))
+    if table is None:
+        z = z_expr(cards, model, F.col("version"), canon)
+        scored = ok.select("request_id", "received_at", "origin", "model_name", "version", sigmoid(z).alias("p_positive"))
+    else:
+        fields = ok.select("request_id", "model_name", "version", *[canon[f].alias(f) for f in S.categorical],
+                           *S.numeric)
+        zs = score_by_join(fields, table, "request_id", "model_name", "version", list(S.categorical), list(S.numeric))
+        scored = ok.select("request_id", "received_at", "origin", "model_name", "version").join(zs, "request_id") \
+            .select("request_id", "received_at", "origin", "model_name", "version", sigmoid(F.col("z")).alias("p_positive"))
     scored = scored.withColumn("predicted", predicted_class(F.col("p_positive"), S.positive, S.negative))
     scored = scored.withColumn("confidence", confidence(F.col("p_positive"), F.col("predicted"), S.positive))
     rejected = dec.where(F.size("reasons") > 0).select("request_id", "received_at", "origin", "model_name", "reasons")
@@ -74,22 +85,30 @@ def _requests(spark: SparkSession, data_dir: str):
     return read_table(spark, data_dir, "score_requests"), d, cards
 
 
+def _score_stored(spark: SparkSession, data_dir: str, as_of: bool):
+    """Score the stored requests, compiling the scorecards when they fit and joining otherwise."""
+    req = read_table(spark, data_dir, "score_requests")
+    d = load_dictionary(spark, data_dir)
+    table = read_table(spark, data_dir, "scorecards")
+    try:
+        return score_requests(req, d, load_scorecards(table), as_of)
+    except ScorecardTooLarge:
+        return score_requests(req, d, load_versions(table), as_of, table=table)
+
+
 def score_batch_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every stored request with the current version of the model it names."""
-    req, d, cards = _requests(spark, data_dir)
-    return score_requests(req, d, cards)[0]
+    return _score_stored(spark, data_dir, as_of=False)[0]
 
 
 def score_asof_version_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every stored request with the model version in force when it arrived."""
-    req, d, cards = _requests(spark, data_dir)
-    return score_requests(req, d, cards, as_of=True)[0]
+    return _score_stored(spark, data_dir, as_of=True)[0]
 
 
 def predicted_rate_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily volume and predicted-positive share per model version."""
-    req, d, cards = _requests(spark, data_dir)
-    scored = score_requests(req, d, cards, as_of=True)[0]
+    scored = _score_stored(spark, data_dir, as_of=True)[0]
     pos = F.col("predicted") == S.positive
     return scored.groupBy("model_name", "version", utc_day(F.col("received_at")).alias("day")).agg(
         F.count("*").alias("n_scored"), F.count_if(pos).alias("n_predicted_positive"),

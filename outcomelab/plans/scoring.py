@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from outcomelab.operators import evaluation as E
 from outcomelab.operators.scoring import (
-    confidence, latest_versions, load_scorecards, predicted_class, score_with, sigmoid, z_expr)
+    ScorecardTooLarge, confidence, latest_versions, load_scorecards, load_versions, predicted_class, score_by_join,
+    score_with, sigmoid, z_expr)
 from outcomelab.plans.store import CURRENT_VALID_SQL, current_valid_rows
 from outcomelab.session import read_table
 from outcomelab.spec import SURVEY
@@ -27,10 +28,23 @@ def scorecards(spark: SparkSession, data_dir: str):
 
 
 def _scored_current(spark: SparkSession, data_dir: str, model: str = MODEL) -> DataFrame:
-    """Current records with ``z``, ``p_negative`` and ``p_positive`` from the model's latest scorecard."""
-    cards = scorecards(spark, data_dir)
-    card = cards[(model, latest_versions(cards)[model])]
+    """Current records with ``z``, ``p_negative`` and ``p_positive`` from the model's latest scorecard.
+
+    Scorecards are compiled into the projection; a table above the compile
+    bound is scored by joining the records with its rows instead.
+    """
     rows = current_valid_rows(spark, data_dir)
+    try:
+        cards = scorecards(spark, data_dir)
+    except ScorecardTooLarge:
+        table = read_table(spark, data_dir, "scorecards")
+        version = latest_versions(load_versions(table))[model]
+        tagged = rows.withColumns({"_m": F.lit(model), "_v": F.lit(version)})
+        z = score_by_join(tagged, table, S.key, "_m", "_v", list(S.categorical), list(S.numeric))
+        scored = rows.select(S.key, S.label).join(z, S.key)
+        return scored.select(S.key, S.label, "z", (F.lit(1.0) - sigmoid(F.col("z"))).alias("p_negative"),
+                             sigmoid(F.col("z")).alias("p_positive"))
+    card = cards[(model, latest_versions(cards)[model])]
     return score_with(rows, card, S.key, carry=[S.label])
 
 
