@@ -10,6 +10,7 @@ from outcomelab.operators.upsert import upsert_latest
 from outcomelab.plans.store import load_dictionary
 from outcomelab.spec import SURVEY as S
 
+# a made-up survey answer set; tests change single fields of it
 BASE = dict(heartdisease="No", bmi=25.0, smoking="No", alcoholdrinking="No", stroke="No", physicalhealth=0.0,
             mentalhealth=0.0, diffwalking="No", sex="Male", agecategory="18-24", race="White", diabetic="No",
             physicalactivity="Yes", genhealth="Good", sleeptime=7.0, asthma="No", kidneydisease="No",

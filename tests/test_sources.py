@@ -15,6 +15,7 @@ HEADER = ",".join(S.value_columns)
 
 
 def test_csv_fields_match_python_csv(spark):
+    # survey lines made up for the test, with quoting, a CR, NA, blanks and a short line
     lines = [
         'No,21.5,Yes,No,No,0,3,No,Female,60-64,White,"No, borderline diabetes",Yes,Good,7,No,No,No',
         '"Yes","30","No","No","Yes","1","2","No","Male","80 or older","Black","Yes","No","Poor","6","No","No","No"\r',
