@@ -30,7 +30,7 @@ class Dictionary:
     short_labels: dict[str, dict[str, str]]  # field -> level -> display name
 
     @staticmethod
-    def from_table(domains: DataFrame, age_field: str | None = "agecategory") -> "Dictionary":
+    def from_table(domains: DataFrame, age_field: str | None = None) -> "Dictionary":
         rows = domains.select(
             "field", "kind", "level", "level_rank", "min_allowed", "max_allowed",
             "ordinal_code", "age_midpoint", "short_label").limit(MAX_DICTIONARY_ROWS + 1).collect()
