@@ -205,8 +205,9 @@ def density_binned(df: DataFrame, features: Sequence[str], spec: SurveySpec) ->
 def correlation(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson correlation of every ordered pair of columns, over pairwise-complete rows.
 
-    Each row expands to one ``(pair, x_a, x_b)`` entry per unordered pair
-    (the pair is a small integer, cheap to hash), entries with a null are
+    Each row's values become one array, and the row expands to one
+    ``(pair, x_a, x_b)`` entry per unordered pair by indexing into it (the
+    pair is a small integer, cheap to hash); entries with a null are
     dropped, and a partially aggregated ``groupBy`` of plain sums leaves one
     row per pair, from which the co-moments follow.  Each pair is computed
     once and emitted in both orders, so ``r(a, b) == r(b, a)`` exactly; a
@@ -214,10 +215,16 @@ def correlation(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     cols = list(columns)
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
-    entries = F.array(*[F.struct(F.lit(k).alias("k"), F.col(a).cast("double").alias("xa"),
-                                 F.col(b).cast("double").alias("xb"))
-                        for k, (a, b) in enumerate(pairs)])
-    long = df.select(F.inline(entries)).where(F.col("xa").isNotNull() & F.col("xb").isNotNull())
+    index = {c: i + 1 for i, c in enumerate(cols)}
+    # each row becomes one array of its values; pair k reads positions first[k] and second[k]
+    first = F.array(*[F.lit(index[a]) for a, _ in pairs])
+    second = F.array(*[F.lit(index[b]) for _, b in pairs])
+    values = df.select(F.array(*[F.col(c).cast("double") for c in cols]).alias("_v"))
+    k = F.explode(F.sequence(F.lit(0), F.lit(len(pairs) - 1))).alias("k")
+    long = values.select("_v", k).select(
+        "k", F.element_at("_v", F.element_at(first, F.col("k") + 1)).alias("xa"),
+        F.element_at("_v", F.element_at(second, F.col("k") + 1)).alias("xb")) \
+        .where(F.col("xa").isNotNull() & F.col("xb").isNotNull())
     sums = long.groupBy("k").agg(
         F.count("*").alias("n"), F.sum("xa").alias("sa"), F.sum("xb").alias("sb"),
         F.sum(F.col("xa") * F.col("xa")).alias("saa"), F.sum(F.col("xb") * F.col("xb")).alias("sbb"),
