@@ -24,9 +24,10 @@ def latest_by_key(df: DataFrame, key: str, order_columns: Sequence[str], carry:
     the comparison unless also listed in ``order_columns``.
     """
     cols = list(dict.fromkeys([*order_columns, *carry]))
-    packed = F.struct(*[F.col(c).alias(f"c{i}") for i, c in enumerate(cols)])
-    out = df.groupBy(key).agg(F.max(packed).alias("_latest"))
-    return out.select(key, *[F.col(f"_latest.c{i}").alias(c) for i, c in enumerate(cols)])
+    # written as SQL text: one expression per call instead of one call per column
+    packed = ", ".join(f"`{c}` AS c{i}" for i, c in enumerate(cols))
+    out = df.groupBy(key).agg(F.expr(f"max(struct({packed}))").alias("_latest"))
+    return out.selectExpr(f"`{key}`", *[f"_latest.c{i} AS `{c}`" for i, c in enumerate(cols)])
 
 
 def upsert_latest(log: DataFrame, key: str, write_time: str, value_columns: Sequence[str]) -> DataFrame:
