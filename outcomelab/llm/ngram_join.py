@@ -223,10 +223,17 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
 
 
 def keep_first(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
-    """The documents without those that have a similar one with a smaller id in their group."""
-    groups = similar_documents(docs, n, percent)
+    """One document of each group of similar ones: that with the smallest id.
+
+    Rows without an id stay; of rows that repeat an id, one stays.
+    """
+    groups = materialize(similar_documents(docs, n, percent), "document-groups")
     dropped = groups.where("component_id != doc_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    repeated = materialize(groups.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.count("*").alias("n"))
+                           .where("n > 1").select("doc_id"), "repeated-ids")
+    single = docs.join(dropped.union(repeated), "doc_id", "left_anti")
+    several = docs.join(repeated.join(dropped, "doc_id", "left_anti"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return single.select(docs.columns).unionByName(several.select(docs.columns))
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
