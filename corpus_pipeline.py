@@ -33,7 +33,7 @@ def quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Removes passages that stand earlier in the corpus, and documents of which no word is left."""
-    cut = remove_repeated_lines(docs)
+    cut = materialize(remove_repeated_lines(docs), "cut-documents")  # else the filter would cut the texts again
     return _with_text(cut.where(r"n_removed = 0 OR text RLIKE '[^\\x20\\x09-\\x0D]'"), docs.columns)
 
 
