@@ -57,9 +57,11 @@ def decode_envelope(df: DataFrame, body: str, keep: Sequence[str], text_fields:
     parsed = spread(df).select(
         *keep,
         F.from_json(F.col(body), _text_schema(all_fields), {"columnNameOfCorruptRecord": _CORRUPT}).alias("_t"),
-        number_struct.alias("_n"))
+        number_struct.alias("_n"),
+        # text after the object's end makes the body no longer one JSON value
+        (F.json_array_length(F.concat(F.lit("["), F.col(body), F.lit("]"))) == 1).alias("_one"))
     t, n = F.col("_t"), F.col("_n")
-    ok = F.coalesce(t.isNotNull() & t[_CORRUPT].isNull() & t["arguments"].isNotNull(), F.lit(False))
+    ok = F.coalesce(t.isNotNull() & t[_CORRUPT].isNull() & t["arguments"].isNotNull() & F.col("_one"), F.lit(False))
     flagged = parsed.select(*keep, ok.alias("parse_ok"), "_t", "_n")
     pattern = DECIMAL_WITH_EXPONENT if allow_exponent else PLAIN_DECIMAL
     cols = [F.when(F.col("parse_ok"), t["arguments"][f]).alias(f) for f in text_fields]

@@ -67,6 +67,8 @@ def auc(df: DataFrame, groups: Sequence[str], score: str, is_positive: Column) -
     written = materialize(per_score, "scores")
     per_score = written.where(F.col(score).isNotNull())
     ranged = per_score.repartitionByRange(*g, score).withColumn("_part", F.spark_partition_id())
+    # written, because a second run of the range shuffle may draw other limits
+    ranged = materialize(ranged, "score-ranges")
     w_in = Window.partitionBy(*g, "_part").orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
     ranged = ranged.withColumn("_below", F.coalesce(F.sum("neg").over(w_in), F.lit(0)))
     part_tot = ranged.groupBy(*g, "_part").agg(F.sum("neg").alias("_tot"))

@@ -39,6 +39,9 @@ class Scorecard:
             if lo is None or rng is None:
                 # an incomplete numeric row cannot score anything
                 z = z + F.lit(None).cast("double")
+            elif rng == 0:
+                # a column that was constant in training has 0.5 for its scaled value
+                z = z + F.when(x.isNotNull(), F.lit(w * 0.5))
             else:
                 z = z + F.lit(w) * (x - F.lit(lo)) / F.lit(rng)
         for feat, m in self.levels.items():
@@ -168,7 +171,9 @@ def score_by_join(df: DataFrame, cards: DataFrame, key: str, model: str, version
     lv = base.unpivot([key, "_m", "_v"], categorical, "feature", "category").join(
         levels, ["_m", "_v", "feature", "category"]).select(key, "feature", "weight")
     nv = base.unpivot([key, "_m", "_v"], numeric, "feature", "x").join(nums, ["_m", "_v", "feature"]).select(
-        key, "feature", (F.col("weight") * (F.col("x") - F.col("min_value")) / F.col("value_range")).alias("weight"))
+        key, "feature", (F.col("weight") * F.when(
+            F.col("value_range") == 0, F.when(F.col("x").isNotNull(), 0.5)).otherwise(
+            (F.col("x") - F.col("min_value")) / F.nullif("value_range", F.lit(0.0)))).alias("weight"))
     terms = lv.unionByName(nv).groupBy(key).agg(F.sum("weight").alias("_s"), F.count("weight").alias("_n"))
     out = base.select(key, "_m", "_v").join(icpt, ["_m", "_v"], "left").join(need, ["_m", "_v"], "left") \
         .join(terms, key, "left")

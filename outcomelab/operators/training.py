@@ -12,8 +12,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,7 +32,7 @@ SCORECARD_SCHEMA = T.StructType([
 @dataclass
 class FittedModel:
     encoding: Encoding
-    model: LogisticRegressionModel
+    model: GeneralizedLinearRegressionModel
     rows: list[tuple]  # scorecard rows (kind, feature, category, weight, min_value, value_range)
 
     def scorecard(self, name: str = "trained", version: int = 0) -> Scorecard:
@@ -51,7 +51,7 @@ class FittedModel:
 
 
 def fit_logistic(df: DataFrame, enc: Encoding, spec: SurveySpec, weight: Column | None = None,
-                 max_iter: int = 1000, tol: float = 1e-10) -> FittedModel:
+                 max_iter: int = 100, tol: float = 1e-10) -> FittedModel:
     """Fit on ``df`` (kept in memory while fitting, released afterwards) and return the scorecard."""
     cols = [array_to_vector(enc.features()).alias("features"),
             (F.col(spec.label) == F.lit(spec.positive)).cast("double").alias("label")]
@@ -59,9 +59,9 @@ def fit_logistic(df: DataFrame, enc: Encoding, spec: SurveySpec, weight: Column
         cols.append(weight.cast("double").alias("weight"))
     data = df.select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.0, elasticNetParam=0.0,
-                                maxIter=max_iter, tol=tol, standardization=True, fitIntercept=True,
-                                family="binomial")
+        # reweighted least squares: about ten passes over the rows
+        lr = GeneralizedLinearRegression(family="binomial", link="logit", featuresCol="features", labelCol="label",
+                                         regParam=0.0, maxIter=max_iter, tol=tol, fitIntercept=True)
         if weight is not None:
             lr = lr.setWeightCol("weight")
         model = lr.fit(data)

@@ -19,6 +19,7 @@ from outcomelab.operators.scoring import (
 from outcomelab.operators.upsert import upsert_latest
 from outcomelab.plans.store import load_dictionary, store_log
 from outcomelab.session import read_table
+from outcomelab.sources.tables import exists
 from outcomelab.spec import SURVEY
 
 S = SURVEY
@@ -249,11 +250,9 @@ def feedback_batch_ingest(spark: SparkSession, data_dir: str, store_dir: str) ->
 
 
 def _only_new(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    try:
-        seen = spark.read.parquet(path).select("event_id")
-    except Exception:
+    if not exists(spark, path):
         return df
-    return df.join(seen, "event_id", "left_anti")
+    return df.join(spark.read.parquet(path).select("event_id"), "event_id", "left_anti")
 
 
 def merged_store(spark: SparkSession, data_dir: str, feedback_path: str) -> DataFrame:
@@ -271,7 +270,8 @@ def record_id_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     ev = read_table(spark, data_dir, "feedback_events")
     sec = F.date_trunc("second", F.col("received_at"))
-    base = ev.select("event_id", "received_at", "origin", sec.alias("_sec")).repartition("_sec", "origin")
+    origin = F.coalesce(F.nullif("origin", F.lit("")), F.lit("unknown"))  # before ranking: both forms share one sequence
+    base = ev.select("event_id", "received_at", origin.alias("origin"), sec.alias("_sec")).repartition("_sec", "origin")
     uniq = base.groupBy("_sec", "origin", "event_id").agg(F.first("received_at").alias("received_at"))
     seq = F.row_number().over(Window.partitionBy("_sec", "origin").orderBy("event_id"))
     return uniq.select("event_id", record_key(F.col("received_at"), F.col("origin"), seq).alias("record_key"))
@@ -352,8 +352,9 @@ FROM (SELECT DISTINCT ON (event_id) event_id, received_at, origin,
       CASE WHEN json_valid(body) THEN body END AS body, {_sql_ok()} AS ok FROM feedback_events)"""
 
 RECORD_ID_SQL = """SELECT event_id,
-  strftime(received_at AT TIME ZONE 'UTC', '%Y%m%d%H%M%S') || '-' || CASE WHEN origin = '' THEN 'unknown' ELSE origin END
-  || '-' || row_number() OVER (PARTITION BY date_trunc('second', received_at), origin ORDER BY event_id) AS record_key
+  strftime(received_at AT TIME ZONE 'UTC', '%Y%m%d%H%M%S') || '-' || CASE WHEN coalesce(origin, '') = '' THEN 'unknown' ELSE origin END
+  || '-' || row_number() OVER (PARTITION BY date_trunc('second', received_at),
+      CASE WHEN coalesce(origin, '') = '' THEN 'unknown' ELSE origin END ORDER BY event_id) AS record_key
 FROM (SELECT DISTINCT ON (event_id) event_id, received_at, origin FROM feedback_events)"""
 
 

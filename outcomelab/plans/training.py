@@ -23,6 +23,7 @@ from outcomelab.operators.training import FittedModel, fit_logistic
 from outcomelab.plans.requests import accepted_feedback
 from outcomelab.plans.store import current_valid_rows, load_dictionary, store_log, valid_current
 from outcomelab.session import materialize, read_table
+from outcomelab.sources.tables import exists
 from outcomelab.spec import SURVEY
 
 S = SURVEY
@@ -241,10 +242,8 @@ def publish(spark: SparkSession, fitted: FittedModel, published_dir: str, existi
     one above the highest of that name, and earlier rows are never rewritten.
     """
     cards_path = f"{published_dir}/scorecards"
-    try:
+    if exists(spark, cards_path):
         existing = existing.unionByName(spark.read.parquet(cards_path))
-    except Exception:
-        pass
     top = existing.where(F.col("model_name") == model_name).agg(F.max("version")).first()[0]
     version = int(top or 0) + 1
     now = datetime.now(timezone.utc).replace(microsecond=0)

@@ -35,6 +35,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        # the JVM doesn't compile methods above this size; Spark then splits the work into smaller ones
+        .config("spark.sql.codegen.hugeMethodLimit", "8000")
         .config("spark.sql.streaming.stateStore.providerClass",
                 "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
         .getOrCreate()
@@ -51,6 +53,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if current:
         return current
     configured = spark.conf.get(_CHECKPOINT_KEY, None)
+    if not configured and not sc.master.startswith("local"):
+        raise ValueError(f"set {_CHECKPOINT_KEY} to a folder that all executors share")
     if not configured:
         configured = tempfile.mkdtemp(prefix="outcomelab-ckpt-")
         spark.conf.set(_CHECKPOINT_KEY, configured)

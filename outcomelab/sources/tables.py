@@ -33,7 +33,7 @@ def table_append(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
-def _versions(spark: SparkSession, path: str) -> list[int]:
+def _versions(spark: SparkSession, path: str, complete: bool = True) -> list[int]:
     fs, p, jvm = _fs(spark, path)
     if not fs.exists(p):
         return []
@@ -41,15 +41,22 @@ def _versions(spark: SparkSession, path: str) -> list[int]:
     for st in fs.listStatus(p):
         name = st.getPath().getName()
         if name.startswith("v=") and name[2:].isdigit():
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            if not complete or fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
                 out.append(int(name[2:]))
     return sorted(out)
 
 
+def has_version(spark: SparkSession, path: str) -> bool:
+    """Whether the table at ``path`` has a complete version."""
+    return bool(_versions(spark, path))
+
+
 def write_version(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
-    """Write ``df`` as the next version of the table at ``path`` and return its number."""
-    spark = df.sparkSession
-    version = (max(_versions(spark, path)) + 1) if _versions(spark, path) else 1
+    """Write ``df`` as the next version of the table at ``path`` and return its number.
+
+    The number of a write that failed isn't used again, so its leftovers don't block the next one.
+    """
+    version = max(_versions(df.sparkSession, path, complete=False), default=0) + 1
     w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)

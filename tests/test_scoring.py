@@ -34,3 +34,21 @@ def test_request_scoring_falls_back_to_join(spark, sf_dir):
     compiled = score_requests(req, d, load_scorecards(table), as_of=True)[0]
     joined = score_requests(req, d, load_versions(table), as_of=True, table=table)[0]
     assert rows_of_spark(compiled, 9) == rows_of_spark(joined, 9)
+
+
+def test_constant_numeric_column_scores(spark):
+    from outcomelab.operators.scoring import Scorecard
+    card = Scorecard("m", 1, None, 1.0, [("x", 4.0, 7.0, 0.0)])
+    assert [r[0] for r in spark.sql("SELECT 7D AS x UNION ALL SELECT NULL").select(card.z()).collect()] == [3.0, None]
+
+
+def test_auc_over_many_distinct_scores(spark):
+    from pyspark.sql import functions as F
+    from outcomelab.operators.evaluation import auc
+    rows = spark.range(1_000_000, numPartitions=8).select(
+        F.lit(1).alias("g"), ((F.col("id") * 7919) % 1_000_003).cast("double").alias("p"),
+        (F.col("id") % 7 == 0).alias("yes"))
+    got = auc(rows, ["g"], "p", F.col("yes")).first().auc
+    table = rows.toPandas()
+    ranks, n = table["p"].rank()[table["yes"]].sum(), int(table["yes"].sum())
+    assert abs(got - (ranks - n * (n + 1) / 2) / (n * (len(table) - n))) < 1e-9

@@ -126,3 +126,25 @@ def test_bulk_load_ids_unique_and_stable(spark, sf_dir, tmp_path):
     scanned = csv_scan_job(spark, sf_dir).count()
     rejected = spark.read.parquet(f"{store}/bulk_rejected").where("NOT array_contains(reasons, 'bad_field_count')").count()
     assert len(rows) + rejected == scanned
+
+
+def test_long_quoted_field(spark):
+    from outcomelab.sources.csv_lines import split_fields
+    field = '"' + 'a,""b' * 25_000 + '"'
+    row = spark.createDataFrame([(f"x,{field},y",)], "line string").select(split_fields(F.col("line")).alias("f")).first()
+    assert row.f == ["x", field, "y"]
+
+
+def test_write_after_a_failed_attempt(spark, tmp_path):
+    from outcomelab.sources.tables import read_current, write_version
+    (tmp_path / "t" / "v=1" / "_temporary").mkdir(parents=True)  # what a write that failed leaves
+    assert write_version(spark.range(3), str(tmp_path / "t")) == 2
+    assert read_current(spark, str(tmp_path / "t")).count() == 3
+
+
+def test_text_after_a_json_body(spark):
+    from outcomelab.functions.envelopes import decode_envelope
+    body = '{"id": "input", "arguments": {"sex": "Male"}}'
+    rows = spark.createDataFrame([(1, body), (2, body + " trailing"), (3, body + ", " + body), (4, body + "\n")], "k int, body string")
+    got = {r.k: r.parse_ok for r in decode_envelope(rows, "body", ["k"], ["sex"], []).collect()}
+    assert got == {1: True, 2: False, 3: False, 4: True}
