@@ -19,6 +19,7 @@ never clash.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -34,23 +35,45 @@ from outcomelab.session import materialize, read_table
 
 LENGTH = 4096
 QUEUES = 255
-REMEMBERED = 500_000
+REMEMBERED = 1_500_000
+#: Letters that stay one letter when normalised, and marks that may follow a word.
+_PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
+_WORD_END = "</w>"
 
 
 class WordIds(dict):
-    """Ids per word, as bytes, for a tokenizer that never joins words across white space."""
+    """Ids per word, as bytes, for a tokenizer that cuts texts at white space and between letters and marks."""
 
     def __init__(self, model: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(model)
         self.kind = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+        self.last = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.last[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(_WORD_END)]] = True
 
     def learn(self, words: set[str]) -> None:
-        new = list(words - self.keys())
-        if len(self) + len(new) > REMEMBERED:
+        new = words - self.keys()
+        if len(self) + 2 * len(new) > REMEMBERED:
             self.clear()
-            new = list(words)
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            new = words
+        plain = {w: m.groups() for w in new if (m := _PLAIN.fullmatch(w))}
+        self._learn_letters(list({letters for letters, _ in plain.values()} - self.keys()))
+        self._learn_others(list(({marks for _, marks in plain.values()} | (new - plain.keys())) - self.keys()))
+        for word, (letters, marks) in plain.items():
+            if marks:
+                self[word] = self[letters] + self[marks]
+
+    def _learn_letters(self, words: list[str]) -> None:
+        """Encodes words of letters as one text, in which each ends with the only token that can end a word."""
+        ids = np.array(self.tokenizer.encode(" ".join(words), add_special_tokens=False).ids, self.kind)
+        ends = ((np.flatnonzero(self.last[ids]) + 1) * ids.itemsize).tolist()
+        if len(ends) != len(words):
+            return self._learn_others(words)
+        ids = ids.tobytes()
+        self.update(zip(words, map(ids.__getitem__, map(slice, [0, *ends], ends))))
+
+    def _learn_others(self, words: list[str]) -> None:
+        for word, found in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
             self[word] = np.array(found.ids, self.kind).tobytes()
 
 
