@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from outcomelab.session import read_table
 
 SPACE = "▁"
-REMEMBERED = 500_000
+REMEMBERED = 1_500_000
 
 
 class PieceModel(dict):
@@ -59,6 +59,7 @@ class PieceModel(dict):
             raise ValueError("a piece has a space mark after another character; texts can't be cut into words")
         alone = "".join(c for c in "\n\r\t" if not any(c in p for p in self.pieces))
         self.segments = re.compile(f"{SPACE}+[^{SPACE}{alone}]*|[^{SPACE}{alone}]+" + (f"|[{alone}]" if alone else ""))
+        self.neighbours = {p[i:i + 2] for p in self.pieces for i in range(len(p) - 1)}
         self.compatible = lru_cache(1 << 20)(lambda left, right: self.merge(left + right) == [left, right])
         self.whole = lru_cache(1 << 16)(lambda piece: self.merge(piece) == [piece])
 
@@ -75,17 +76,30 @@ class PieceModel(dict):
         return parts
 
     def __missing__(self, segment: str) -> bytes:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        # Where no piece joins the last two characters, as with many final marks, each side has its own encoding.
+        cut = len(segment) - (len(segment) > 1 and segment[-2:] not in self.neighbours)
+        found = b""
+        for part in filter(None, (segment[:cut], segment[cut:])):
+            if part not in self:
+                self[part] = self._by_prefix(part)
+            found += self[part]
+        self[segment] = found
+        return found
+
+    def _by_prefix(self, segment: str) -> bytes:
         last: list[str] = [""] * (len(segment) + 1)
         for end, piece in self.ends.iter(segment):
+            if last[end + 1]:
+                continue
             start = end + 1 - len(piece)
             for gap in range(start, 0, -1):  # characters without a piece stand for themselves
                 if last[gap]:
                     break
                 last[gap] = segment[gap - 1]
             before = last[start]
-            if not last[end + 1] and (
-                    self.whole(piece) if not start or before not in self.pieces and self.whole(piece)
-                    else self.compatible(before, piece)):
+            if self.whole(piece) if not start or before not in self.pieces else self.compatible(before, piece):
                 last[end + 1] = piece
         ids: list[int] = []
         at = len(segment)
@@ -94,10 +108,7 @@ class PieceModel(dict):
             known = self.pieces.get(piece)
             ids += [known] if known is not None else [self.bytes[b] for b in reversed(piece.encode())]
             at -= len(piece)
-        if len(self) >= REMEMBERED:
-            self.clear()
-        self[segment] = found = np.array(ids[::-1], "<u4").tobytes()
-        return found
+        return np.array(ids[::-1], "<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
         marked = SPACE + text.replace(" ", SPACE) if text else ""
