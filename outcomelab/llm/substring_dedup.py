@@ -8,8 +8,8 @@ stretches of text get equal symbols except near their ends.
 * High levels: symbols stop growing at ``size`` words or more.  Two neighbouring ones
   that also stand earlier in the corpus show a long repeat, and all of it is covered.
 * First level: stretches of three symbols, thinned out so that any ``size`` words hold
-  one that is chosen in the same way wherever they stand.  Only windows around those
-  that occur twice can repeat.  Such windows, where no long repeat covers them, are
+  one that is chosen in the same way wherever they stand.  Only windows whose own
+  choice occurs twice can repeat.  Such windows, where no long repeat covers them, are
   named and compared across the corpus.
 
 Together they find exactly the windows of ``size`` words that also start earlier (in a
@@ -76,38 +76,45 @@ def _slide(values: np.ndarray, width: int, best) -> np.ndarray:
 
 
 def _stretches(names, begins, text, runs, words: int, size: int):
-    """Chosen stretches of first-level symbols, and runs by their symbol: name, first word, and the word after.
+    """Chosen stretches of first-level symbols: name, first word, and the first and last window that choose it.
 
     Of ``size`` words without a run, all but two at each end are parsed alike everywhere, and symbols
     have two words at most.  So a stretch that begins in the first ``reach`` words of these lies inside.
     """
     reach = size - 4 - 2 * _GRAM + 1
-    after = np.append(begins[1:], words)
     count = len(names) - _GRAM + 1
     if count < 1:
-        return names[:0], begins[:0], after[:0]
+        return names[:0], begins[:0], begins[:0], begins[:0]
     grams = join_names(join_names(names[:count], names[1:count + 1]), names[2:])
     inside = text[:count] == text[_GRAM - 1:]
-    grams, first, last = grams[inside], begins[:count][inside], after[_GRAM - 1:][inside]
+    grams, first = grams[inside], begins[:count][inside]
     spread = np.full(words + 2 * reach, np.iinfo(np.uint64).max, np.uint64)
     spread[first + reach] = grams
-    least = _slide(_slide(spread, reach, np.minimum), reach, np.maximum)
-    chosen = least[first + 1] == grams
-    return grams[chosen], first[chosen], last[chosen]
-
-
-def _run_marks(words: np.ndarray, begins: np.ndarray, runs: np.ndarray, step: int):
-    """Runs of one word, whatever their length, marked every ``step`` words: name, first word, and the word after."""
+    least = _slide(spread, reach, np.minimum)
+    chosen = _slide(least, reach, np.maximum)[first + 1] == grams
+    grams, first = grams[chosen], first[chosen]
+    # The window that begins 2 + k words before a stretch chooses among those that begin up to k words before it.
+    begin, end = first.copy(), first - 2 - reach
+    for k in range(reach):
+        chooses = least[first + reach - k] == grams
+        begin = np.where(chooses, first - 2 - k, begin)
+        end = np.where(chooses, np.maximum(end, first - 2 - k), end)
+    return grams, first, begin, end
+
+
+def _run_marks(words: np.ndarray, begins: np.ndarray, runs: np.ndarray, size: int):
+    """Runs of one word, whatever their length, marked every half window: name, word, first and last window near it."""
+    step = size // 2
     at = np.flatnonzero(runs)
     first, after = begins[at], np.append(begins, len(words))[at + 1]
     marks = -(-(after - first) // step)
     run = np.repeat(np.arange(len(at)), marks)
     place = first[run] + step * (np.arange(len(run)) - np.repeat(np.cumsum(marks) - marks, marks))
-    return scatter(words[place]), place, after[run]
+    return scatter(words[place]), place, place - size + 1, place + size - 1
 
 
 def _parse(words: Words, size: int):
-    """First-level stretches (with runs) and pairs of high-level symbols of a batch: name, begin, end, each in words."""
+    """First-level stretches (with runs) and their windows, and pairs of high-level symbols: name, begin, end, in words."""
     names, count = words.names, len(words.names)
     text = np.repeat(np.arange(len(words.bounds) - 1), np.diff(words.bounds))
     begins, closed = np.arange(count), np.zeros(count, bool)
@@ -118,7 +125,7 @@ def _parse(words: Words, size: int):
         names, begins, text, runs = _round(names, begins, text, closed, level)
         if level == 0:
             low = _stretches(names, begins, text, runs, count, size)
-            low = tuple(np.concatenate(x) for x in zip(low, _run_marks(words.names, begins, runs, size // 2)))
+            low = tuple(np.concatenate(x) for x in zip(low, _run_marks(words.names, begins, runs, size)))
         ends = np.append(begins[1:], count)
         closed = ends - begins >= size
         level += 1
@@ -126,7 +133,7 @@ def _parse(words: Words, size: int):
             break
     if not count:
         none = np.zeros(0, np.int64)
-        return (none.astype(np.uint64), none, none), (none.astype(np.uint64), none, none)
+        return (none.astype(np.uint64), none, none, none), (none.astype(np.uint64), none, none)
     pair = np.flatnonzero(text[:-1] == text[1:])
     pair = pair[ends[pair + 1] - begins[pair] >= size]
     return low, (join_names(names[pair], names[pair + 1]), begins[pair], ends[pair + 1])
@@ -139,24 +146,24 @@ def _lists(values: np.ndarray, firsts: np.ndarray, words: Words, kind: pa.DataTy
 
 
 def _symbols(texts: DataFrame, size: int) -> DataFrame:
-    """Per document: ``low`` and ``high`` names with the words at which they begin, and the words in each high one."""
+    """Per document: ``low`` names with the windows that choose them, ``high`` ones with their first word and size."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _parts(batches):
             words = words_of(part.column(2))
             columns = []
-            for names, begins, ends in _parse(words, size):
+            for names, begins, *ranges in _parse(words, size):
                 order = np.argsort(begins, kind="stable")
-                names, begins, ends = names[order], begins[order], ends[order]
-                text = np.searchsorted(words.bounds, begins, "right") - 1
+                names, begins, *ranges = (x[order] for x in (names, begins, *ranges))
+                start = words.bounds[np.searchsorted(words.bounds, begins, "right") - 1]
+                first, last = ranges if len(ranges) == 2 else (begins, ranges[0] - 1)
                 columns += [_lists(names.view(np.int64), begins, words, pa.int64()),
-                            _lists(begins - words.bounds[text], begins, words, pa.int32()),
-                            _lists(ends - begins, begins, words, pa.int32())]
-            del columns[2]
+                            _lists(first - start, begins, words, pa.int32()),
+                            _lists(last - first + 1, begins, words, pa.int32())]
             yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), *columns],
-                                             ["id", "print", "low", "low_at", "high", "high_at", "high_size"])
+                                             ["id", "print", "low", "low_at", "low_size", "high", "high_at", "high_size"])
 
-    return texts.mapInArrow(run, "id long, print long, low array<long>, low_at array<int>, "
+    return texts.mapInArrow(run, "id long, print long, low array<long>, low_at array<int>, low_size array<int>, "
                                  "high array<long>, high_at array<int>, high_size array<int>")
 
 
@@ -169,19 +176,19 @@ def _covered(count: int, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 
 def _windows(found: DataFrame, size: int) -> DataFrame:
-    """Windows near shared stretches (``near``) and outside long repeats (``at``, ``sizes``): document, place, name."""
+    """Windows that choose shared stretches (``near``, ``counts``) outside long repeats (``at``, ``sizes``): document, place, name."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _parts(batches):
             words = words_of(part.column(2))
             names, row, place = words.windows(size), [], []
-            near, at, sizes = (part.column(i).to_pylist() for i in (3, 4, 5))
+            near, counts, at, sizes = (part.column(i).to_pylist() for i in (3, 4, 5, 6))
             for i, (begin, end) in enumerate(zip(words.bounds, words.bounds[1:])):
                 count = end - begin - size + 1
                 if count < 1 or not near[i]:
                     continue
                 shared = np.array(near[i])
-                starts = _covered(count, shared - size + 1, shared + size)
+                starts = _covered(count, shared, shared + np.array(counts[i]))
                 if at[i]:
                     long = np.array(at[i])
                     starts &= ~_covered_starts(count, long, long + np.array(sizes[i]), size)
@@ -193,7 +200,7 @@ def _windows(found: DataFrame, size: int) -> DataFrame:
                     [part.column(0).take(pa.array(row)), part.column(1).take(pa.array(row)), pa.array(place, pa.int32()),
                      pa.array(names[words.bounds[row] + place].view(np.int64))], ["id", "print", "at", "name"])
 
-    return found.select("id", "print", "text", "near", "at", "sizes").mapInArrow(
+    return found.select("id", "print", "text", "near", "counts", "at", "sizes").mapInArrow(
         run, "id long, print long, at int, name long")
 
 
@@ -243,11 +250,12 @@ def remove_repeats(docs: DataFrame, size: int = SIZE) -> DataFrame:
     long = materialize(_later(high.toDF("id", "print", "at", "size", "name")).groupBy("id", "print").agg(
         F.collect_set(F.struct("at", "size")).alias("long")), "long-repeats")
 
-    low = symbols.select("id", "print", F.inline(F.arrays_zip("low_at", "low"))).toDF("id", "print", "at", "name")
+    low = symbols.select("id", "print", F.inline(F.arrays_zip("low_at", "low_size", "low"))).toDF(
+        "id", "print", "at", "count", "name")
     twice = materialize(low.groupBy("name").agg(F.count("*").alias("n")).where("n > 1").select("name"), "shared-symbols")
-    near = low.join(twice, "name").groupBy("id", "print").agg(F.collect_set("at").alias("near"))
+    near = low.join(twice, "name").groupBy("id", "print").agg(F.collect_set(F.struct("at", "count")).alias("near"))
     found = texts.join(near, ["id", "print"]).join(long, ["id", "print"], "left").select(
-        "id", "print", "text", "near", F.col("long.at").alias("at"), F.col("long.size").alias("sizes"))
+        "id", "print", "text", F.col("near.at").alias("near"), F.col("near.count").alias("counts"), F.col("long.at").alias("at"), F.col("long.size").alias("sizes"))
     windows = _later(materialize(_windows(found, size), "windows"))
 
     cover = windows.withColumn("size", F.lit(size)).groupBy("id", "print").agg(
