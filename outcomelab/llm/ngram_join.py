@@ -106,14 +106,21 @@ def _profile(docs: DataFrame, n: int) -> DataFrame:
     return docs.mapInArrow(run, "id long, size long, x long, y long, gram long, count long")
 
 
+def _among(names: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Which names are among the chosen ones, which are sorted."""
+    if not len(chosen):
+        return np.zeros(len(names), bool)
+    return chosen[np.minimum(np.searchsorted(chosen, names), len(chosen) - 1)] == names
+
+
 def _firsts(docs: DataFrame, n: int, percent: int, frequent: np.ndarray) -> DataFrame:
     """``id, size, grams``: the n-grams of each document that enter the product, frequent ones last."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _parts(batches):
             sets, grams = _sets(part.column(1), n), []
-            for s in sets:
-                often = np.isin(s, frequent, assume_unique=True) if len(frequent) else np.zeros(len(s), bool)
+            known = _among(np.concatenate(sets), frequent) if sets else np.zeros(0, bool)
+            for s, often in zip(sets, np.split(known, np.cumsum([len(s) for s in sets])[:-1])):
                 count = len(s) - _needed(len(s), percent) + 1 if len(s) else 0
                 grams.append(np.concatenate((s[~often], s[often]))[:count].view(np.int64))
             yield pa.RecordBatch.from_arrays(
@@ -123,25 +130,54 @@ def _firsts(docs: DataFrame, n: int, percent: int, frequent: np.ndarray) -> Data
     return docs.mapInArrow(run, "id long, size long, grams array<long>")
 
 
-def _full_sets(docs: DataFrame, n: int) -> DataFrame:
+def _compressed(docs: DataFrame) -> DataFrame:
+    """``id, length, packed``: texts as they travel.  They take about a third of the room of their n-gram names."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _parts(batches):
+            raw = [t or b"" for t in part.column(1).cast(pa.large_binary()).to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [part.column(0), pa.array([s.view(np.int64) for s in _sets(part.column(1), n)], pa.list_(pa.int64()))],
-                ["id", "grams"])
+                [part.column(0), pa.array(map(len, raw), pa.int64()),
+                 pa.array([pa.compress(t, "zstd", asbytes=True) for t in raw], pa.binary())],
+                ["id", "length", "packed"])
+
+    return docs.mapInArrow(run, "id long, length long, packed binary")
+
+
+def _unpacked_sets(packed: list[bytes], lengths: list[int], n: int) -> list[np.ndarray]:
+    texts = [pa.decompress(t, size, "zstd", asbytes=True) for t, size in zip(packed, lengths)]
+    return _sets(pa.array(texts, pa.large_binary()), n)
+
+
+def _similar(pairs: DataFrame, n: int, percent: int) -> DataFrame:
+    """The pairs ``a, b`` whose texts (``length_a, packed_a, length_b, packed_b``) are similar, by their whole sets."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _parts(batches):
+            columns = part.to_pydict()
+            texts = {(i, t): size for side in "ab" for i, t, size in zip(
+                columns[side], columns["packed_" + side], columns["length_" + side])}
+            sets = dict(zip(texts, _unpacked_sets([t for _, t in texts], list(texts.values()), n)))
+            keep = []
+            for a, x, b, y in zip(columns["a"], columns["packed_a"], columns["b"], columns["packed_b"]):
+                one, two = sets[a, x], sets[b, y]
+                both = len(np.intersect1d(one, two, assume_unique=True))
+                keep.append(100 * both >= percent * (len(one) + len(two) - both))
+            yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    return docs.mapInArrow(run, "id long, grams array<long>")
+    return pairs.mapInArrow(run, "a long, b long")
 
 
-def _product(percent: int):
+def _product(n: int, percent: int):
     """Links between two blocks of documents, from dense products over slices of their shared n-grams."""
 
     def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         _, one, two = key
         ids, block = rows["id"].to_numpy(), rows["block"].to_numpy()
-        sizes = rows["grams"].map(len).to_numpy()
+        sets = _unpacked_sets(rows["packed"].to_list(), rows["length"].to_list(), n)
+        sizes = np.array([len(s) for s in sets])
         row = np.repeat(np.arange(len(rows)), sizes)
-        _, gram, counts = np.unique(np.concatenate(rows["grams"].to_list()), return_inverse=True, return_counts=True)
+        _, gram, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
         shared = counts[gram] > 1
         row, gram = row[shared], (np.cumsum(counts > 1) - 1)[gram[shared]]
         order = np.argsort(gram, kind="stable")
@@ -161,10 +197,10 @@ def _product(percent: int):
     return run
 
 
-def find_links(docs: DataFrame, classes: DataFrame, frequent: np.ndarray, n: int, percent: int) -> DataFrame:
-    """Links ``a, b`` that connect all similar documents among those that stand for their class."""
+def find_links(docs: DataFrame, others: DataFrame, frequent: np.ndarray, n: int, percent: int) -> DataFrame:
+    """Links ``a, b`` that connect all similar documents but ``others``, whose sets another document has."""
     first = _firsts(docs, n, percent, frequent).where("size > 0")
-    entries = materialize(first.join(classes.select("id").distinct(), "id", "left_semi")
+    entries = materialize(first.join(others, "id", "left_anti")
                           .select("id", "size", F.explode("grams").alias("gram")), "incidence")
     met = materialize(entries.groupBy("gram").agg(F.count("*").alias("met")).where("met > 1"), "met")
     shared = materialize(entries.join(met, "gram"), "shared-incidence")
@@ -183,21 +219,21 @@ def find_links(docs: DataFrame, classes: DataFrame, frequent: np.ndarray, n: int
     crowds = components(crowd.select("gram", F.col("id").alias("a")).join(hubs, "gram").select("a", "b"))
     crowds = materialize(crowds.unionByName(crowds.select(F.col("component").alias("node"), "component").distinct()), "crowds")
 
-    wanted = counted.select(F.col("a").alias("id")).union(counted.select("b")).union(crowds.select("node")).distinct()
-    sets = materialize(_full_sets(docs.join(wanted, "id", "left_semi"), n), "full-sets")
-    similar = counted.join(sets.select(F.col("id").alias("a"), F.col("grams").alias("x")), "a").join(
-        sets.select(F.col("id").alias("b"), F.col("grams").alias("y")), "b").select(
-        "a", "b", F.size("x").alias("x"), F.size("y").alias("y"), F.size(F.array_intersect("x", "y")).alias("both")
-    ).where(f"100 * both >= {percent} * (x + y - both)").select("a", "b")
+    wanted = materialize(counted.select(F.col("a").alias("id")).union(counted.select("b")).union(crowds.select("node"))
+                         .distinct(), "compared")  # written, so that Spark knows its size before it moves any text
+    texts = materialize(_compressed(docs).join(wanted, "id", "left_semi"), "compared-texts")
+    sides = [texts.select(F.col("id").alias(s), F.col("length").alias(f"length_{s}"), F.col("packed").alias(f"packed_{s}"))
+             for s in "ab"]
+    similar = _similar(counted.join(sides[0], "a").join(sides[1], "b"), n, percent)
 
     blocks = materialize(crowds.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")), "blocks")
     placed = crowds.join(blocks, "component").select(
         F.col("node").alias("id"), "component", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("block"),
         F.explode(F.expr("sequence(0, blocks - 1)")).alias("other"))
-    blocked = placed.join(sets, "id").select(
-        "component", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"), "block", "id", "grams")
+    blocked = placed.join(texts, "id").select(
+        "component", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"), "block", "id", "length", "packed")
     return similar.unionByName(
-        blocked.groupBy("component", "one", "two").applyInPandas(_product(percent), "a long, b long"))
+        blocked.groupBy("component", "one", "two").applyInPandas(_product(n, percent), "a long, b long"))
 
 
 def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
@@ -209,11 +245,12 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     profile = materialize(_profile(texts, n), "ngram-profile")
     rows = profile.where("size IS NOT NULL").select("id", "size", "x", "y")
     often = profile.where("gram IS NOT NULL").groupBy("gram").agg(F.sum("count").alias("count")).where("count >= 16")
-    frequent = np.array([r[0] for r in often.orderBy(F.desc("count"), "gram").limit(FREQUENT).select("gram").collect()],
-                        np.int64).view(np.uint64)
+    frequent = np.sort(np.array([r[0] for r in often.orderBy(F.desc("count"), "gram").limit(FREQUENT).select("gram").collect()],
+                                np.int64).view(np.uint64))
     classes = materialize(rows.where("id IS NOT NULL AND size > 0").groupBy("size", "x", "y").agg(F.min("id").alias("id")),
                           "ngram-classes")
-    links = find_links(texts.where("id IS NOT NULL"), classes, frequent, n, percent)
+    others = materialize(rows.where("id IS NOT NULL").select("id").distinct().join(classes, "id", "left_anti"), "other-members")
+    links = find_links(texts.where("id IS NOT NULL"), others, frequent, n, percent)
     # Versions of one document belong together, and so do their classes.
     versions = rows.where("id IS NOT NULL AND size > 0").join(classes.withColumnRenamed("id", "b"), ["size", "x", "y"]).select(
         F.col("id").alias("a"), "b")
