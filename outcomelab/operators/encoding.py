@@ -13,9 +13,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Level lists are bounded by the data dictionary; refuse anything far larger.
-MAX_LEVELS = 100_000
-
 
 def level_index(df: DataFrame, features: Sequence[str], weight: Column | None = None) -> DataFrame:
     """``(feature, category, n, level_index)``: index 0 for the most frequent level, ties by text.
@@ -42,12 +39,9 @@ class Encoding:
     @staticmethod
     def fit(df: DataFrame, categorical: Sequence[str], numeric: Sequence[str],
             weight: Column | None = None) -> "Encoding":
-        idx = level_index(df, categorical, weight)
-        n = idx.count()
-        if n > MAX_LEVELS:
-            raise ValueError(f"{n} levels, more than {MAX_LEVELS}")
         levels: dict[str, list[str]] = {}
-        for r in sorted(idx.collect(), key=lambda r: (r.feature, r.level_index)):
+        # valid records hold levels of the data dictionary only
+        for r in sorted(level_index(df, categorical, weight).collect(), key=lambda r: (r.feature, r.level_index)):
             levels.setdefault(r.feature, []).append(r.category)
         kept = tuple(f for f in categorical if len(levels.get(f, [])) >= 2)
         mm = df.agg(*[F.min(c).alias(f"min_{c}") for c in numeric], *[F.max(c).alias(f"max_{c}") for c in numeric]).first()

@@ -5,7 +5,8 @@
 * :func:`start_request_scoring` scores incoming requests with the scorecard
   version in force at arrival and stamps each prediction with it.
 * :func:`start_request_volume` and :func:`start_feedback_class_counts` keep
-  running aggregates in the state store.
+  running aggregates in the state store.  Each batch writes the whole result as
+  the next version of a table; ``read_current`` reads the last complete one.
 
 Micro-batches are written with ``foreachBatch`` into a folder named by the
 batch id, replacing that folder: a batch replayed after a failure rewrites
@@ -15,6 +16,8 @@ different batches are exact copies and collapse when the output is read.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,6 +27,7 @@ from outcomelab.operators.dictionary import Dictionary
 from outcomelab.operators.scoring import Scorecard
 from outcomelab.operators.upsert import latest_by_key
 from outcomelab.plans.requests import accepted_feedback, score_requests
+from outcomelab.sources.tables import write_version
 from outcomelab.spec import SURVEY
 
 S = SURVEY
@@ -56,11 +60,14 @@ def streamed_store(spark: SparkSession, out_dir: str) -> DataFrame:
     return latest.select(*S.stored_columns)
 
 
-def start_request_scoring(requests: DataFrame, d: Dictionary, cards: dict[tuple[str, int], Scorecard],
+def start_request_scoring(requests: DataFrame, d: Dictionary, cards: Callable[[], dict[tuple[str, int], Scorecard]],
                           out_dir: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
-    """Predictions (append-only, stamped with the model version) and rejects, per micro-batch."""
+    """Predictions (append-only, stamped with the model version) and rejects, per micro-batch.
+
+    ``cards`` is called for every batch, so versions published while the stream runs come into force.
+    """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        scored, rejected = score_requests(batch, d, cards, as_of=True)
+        scored, rejected = score_requests(batch, d, cards(), as_of=True)
         scored.write.mode("overwrite").parquet(f"{out_dir}/predictions/batch={batch_id}")
         rejected.write.mode("overwrite").parquet(f"{out_dir}/rejected/batch={batch_id}")
     return _start(requests, write_batch, checkpoint, available_now, "request_scoring")
@@ -74,7 +81,7 @@ def streamed_predictions(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def _complete_to(path: str):
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        write_version(batch, path)
     return write_batch
 
 
