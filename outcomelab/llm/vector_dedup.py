@@ -1,6 +1,8 @@
 """Near-duplicate vectors by a pivot-permutation index.
 
-A bounded sample of the vectors serves as reference points (pivots).  Each vector is
+A bounded sample of the vectors serves as reference points (pivots), without those that
+resemble another one: a large group of near copies would else hold many pivots, and noise
+would decide which of them are nearest to each of its members.  Each vector is
 described by its nearest pivots and enters the inverted list of each of them.  Two
 vectors meet in a list they share, their shared pivots are counted, and a pair with
 enough of them is verified by its cosine in double precision.  A pair that meets in
@@ -33,6 +35,9 @@ COSINE = 0.93
 NEAREST, SHARED = 12, 2
 #: Pivots are a sample of 4 * sqrt(number of vectors), within these bounds.
 FEWEST_PIVOTS, MOST_PIVOTS = 64, 8192
+#: Pivots have cosines below this, or below that of a link where it is less.  It leaves room for groups
+#: in which only some pairs are close enough for a link.
+APART = 0.85
 BLOCK = 1024
 
 USABLE = """vec_id IS NOT NULL AND label IS NOT NULL AND embedding IS NOT NULL
@@ -44,12 +49,25 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _pivots(classes: DataFrame) -> np.ndarray:
-    """The vectors that come first by hash, one row each; shorter ones are filled with zeros."""
+def _apart(vectors: np.ndarray, below: float) -> np.ndarray:
+    """The vectors whose cosine with every earlier one that stays is below the bound."""
+    units, kept = _unit(vectors), np.zeros(0, int)
+    for at in range(0, len(units), 256):
+        own = np.arange(at, min(at + 256, len(units)))
+        own = own[(units[own] @ units[kept].T < below).all(axis=1)]
+        near, stays = units[own] @ units[own].T >= below, np.zeros(len(own), bool)
+        for i in range(len(own)):
+            stays[i] = not (near[i] & stays).any()
+        kept = np.concatenate((kept, own[stays]))
+    return vectors[kept]
+
+
+def _pivots(classes: DataFrame, least: float) -> np.ndarray:
+    """Of the vectors that come first by hash, those that are apart, one row each; shorter ones are filled with zeros."""
     count = min(MOST_PIVOTS, max(FEWEST_PIVOTS, math.ceil(4 * math.sqrt(classes.count()))))
     rows = classes.select("embedding").orderBy(F.xxhash64("embedding"), "embedding").limit(count).collect()
     size = max((len(r[0]) for r in rows), default=1)
-    return np.array([list(r[0]) + [0.0] * (size - len(r[0])) for r in rows]).reshape(len(rows), size)
+    return _apart(np.array([list(r[0]) + [0.0] * (size - len(r[0])) for r in rows]).reshape(len(rows), size), min(least, APART))
 
 
 def _describe(classes: DataFrame, pivots: np.ndarray) -> DataFrame:
@@ -88,7 +106,7 @@ def _compare(least: float):
         earlier = member[:, every < pivot]
         block = rows["block"].to_numpy()
         left, right = np.flatnonzero(block == one), np.flatnonzero(block == two)
-        due = (member[left] @ member[right].T >= SHARED) & (earlier[left] @ earlier[right].T == 0)
+        due = (member[left] @ member[right].T >= min(SHARED, near.shape[1])) & (earlier[left] @ earlier[right].T == 0)
         due &= units[left] @ units[right].T >= least
         if one == two:
             due &= ~np.eye(len(left), dtype=bool)
@@ -106,7 +124,7 @@ def _compare(least: float):
 
 def find_links(classes: DataFrame, least: float = COSINE) -> DataFrame:
     """For classes (``id, label, embedding, copies``): rows ``a, n`` to be summed per class, and links ``a, b``."""
-    described = _describe(classes, _pivots(classes)).withColumn("size", F.size("embedding"))
+    described = _describe(classes, _pivots(classes, least)).withColumn("size", F.size("embedding"))
     listed = materialize(described.withColumn("pivot", F.explode("pivots")), "pivot-lists")
     lengths = materialize(listed.groupBy("label", "size", "pivot").agg(
         F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")), "list-lengths")

@@ -88,6 +88,18 @@ def test_similar_vectors(spark):
     assert all(got[i].n_links == 0 and got[i].component_id == i and got[i].kept for i, _, _ in odd)
 
 
+def test_similar_vectors_in_a_large_noisy_group(spark):
+    rnd = np.random.default_rng(6)
+    group = rnd.normal(size=64) + rnd.normal(size=(2000, 64)) * 0.24
+    alike = rnd.normal(size=16) + rnd.normal(size=(50, 16)) * 0.01
+    for points in (np.concatenate((group, rnd.normal(size=(4000, 64)))), alike):
+        rows = [(i, 0, p.tolist()) for i, p in enumerate(points)]
+        got = vector_dedup.near_duplicates(spark.createDataFrame(rows, "vec_id long, label int, embedding array<double>"))
+        unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+        links = int((unit @ unit.T >= 0.93).sum()) - len(points)
+        assert 0.99 * links <= got.agg({"n_links": "sum"}).first()[0] <= links
+
+
 def test_packing_round_trip(docs, texts, no_docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer, known = Tokenizer.from_file(path), dict(texts)
