@@ -8,6 +8,8 @@ Shannon entropy in a sliding window of 20 characters.  The window's sum of
 only the two counts of the characters that enter and leave.  Strings of one
 character class (hexadecimal or general) meet that class's threshold.  An allow
 list drops what is known to be harmless, such as UUIDs and documented examples.
+A candidate that known forms cover as a whole is not reported again; one that they cover
+in part is, since the secret may be in the rest.
 
 A span is ``kind:start:end`` in code points, end exclusive.
 
@@ -97,11 +99,11 @@ def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
                  lambda s: F.length(F.regexp_extract(s["value"], f"^(?:{ASSIGN})", 2)) >= 12).alias("assigned"),
         _spans("body", ACCESS, 1).alias("access"), _spans("body", HEX, 2).alias("hex"),
         _spans("body", CANDIDATE, 3).alias("candidates"))
-    based = known.select("document", "body", F.concat("assigned", "access", "hex").alias("base"), "candidates")
+    based = known.select("document", "body", F.array_sort(F.concat("assigned", "access", "hex")).alias("base"), "candidates")
     high = F.expr(f"""
         filter(candidates, m ->
             NOT m.value RLIKE '{ALLOWED}'
-            AND NOT exists(base, b -> b.start < m.end AND m.start < b.end)
+            AND aggregate(base, m.start, (at, b) -> CASE WHEN b.start <= at THEN greatest(at, b.end) ELSE at END) < m.end
             AND {_entropy('m.value')} >= CASE WHEN m.value RLIKE '^[0-9A-Fa-f]+$' THEN {HEX_BITS} ELSE {GENERAL_BITS} END)
         """)
     return based.select("document", "body", F.array_sort(F.concat("base", high)).alias("found"))

@@ -49,6 +49,16 @@ def test_secrets_and_redaction(spark):
         'a\u00e9 [secret]" and [secret] [secret]', "see [secret] here", rows[2][1], None, ""]
 
 
+def test_secret_beside_a_known_form(spark):
+    # Made-up credentials for this test.
+    high = "q7Zx9LmP2vKc8RtY4wBn6HsDq1Jf5GdTe3Ua0XoW"
+    rows = [(1, f"key 1234567890123456789-{high} end"), (2, f"AKIA{'Q7' * 8}/{high}"), (3, f"token={high}")]
+    docs = spark.createDataFrame(rows, "doc_id int, text string")
+    found = secret_scan.find_secrets(docs).select("document.doc_id", secret_scan.span_text(F.col("found")).alias("s"))
+    assert dict(found.collect()) == {1: "hex:4:23,entropy:4:64", 2: "access:0:20,entropy:0:61", 3: "assign:0:46"}
+    assert dict(secret_scan.redact(docs).collect()) == {1: "key [secret] end", 2: "[secret]", 3: "[secret]"}
+
+
 def test_entropy_is_that_of_the_best_window(spark):
     text = "abababababababababab" + "q7Zx9LmP2vKc8RtY4wBn6HsD"
     got = spark.range(1).select(F.expr(secret_scan._entropy(f"'{text}'"))).first()[0]
