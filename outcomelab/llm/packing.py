@@ -11,9 +11,12 @@ Served tokens form one stream, cut into sequences of fixed length without gaps;
 the last one can be short.
 
 Defined cases: a null or empty text is its end token; a null source is a source;
-repeated rows are packed one by one; an empty table gives no pieces.  Sources beyond
-the ``QUEUES`` largest share one queue.  Only the named columns are read, so others
-never clash.
+repeated rows are packed one by one; an empty table gives no pieces.  Only the named
+columns are read, so others never clash.
+
+Sources with a target weight have a queue each, and so have the largest others, up to
+``QUEUES`` in all.  The rest share one queue, in which documents stand by their relative
+place in their own source, so that each source spreads evenly over it.
 """
 
 from __future__ import annotations
@@ -35,6 +38,8 @@ from outcomelab.session import materialize, read_table
 
 LENGTH = 4096
 QUEUES = 255
+#: Stretches of the shared queue that are put in order one by one.
+STRETCHES = 4096
 REMEMBERED = 1_500_000
 #: Letters that stay one letter when normalised, and marks that may follow a word.
 _PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
@@ -102,14 +107,44 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int, queues: dict[str
                 for q, i in zip(queue, ids):
                     before.append(served[q])
                     served[q] += len(i) // width
-                yield pd.DataFrame({"doc_id": rows["doc_id"].to_numpy(), "part": part, "queue": queue, "before": before,
+                yield pd.DataFrame({"doc_id": rows["doc_id"].to_numpy(), "source": rows["source"].to_numpy(),
+                                    "part": part, "queue": queue, "before": before,
                                     "n_tokens": [len(i) // width for i in ids], "width": width, "ids": ids})
 
     columns = docs.select("doc_id", "text", "source")
-    return columns.mapInPandas(run, f"doc_id {columns.schema['doc_id'].dataType.simpleString()}, part int, queue int, "
+    kind = {c: columns.schema[c].dataType.simpleString() for c in ("doc_id", "source")}
+    return columns.mapInPandas(run, f"doc_id {kind['doc_id']}, source {kind['source']}, part int, queue int, "
                                     "before long, n_tokens long, width int, ids binary")
 
 
+def _spread_evenly(shared: DataFrame) -> DataFrame:
+    """``part, before, start``: where documents of several sources lie in the queue that they share.
+
+    A source's documents are as far apart as their sizes ask for; a hash of its name shifts them,
+    so that sources with a single document don't all meet in one place.
+    """
+    own, earlier = Window.partitionBy("source"), (Window.unboundedPreceding, -1)
+    shift = F.pmod(F.xxhash64("source"), F.lit(1 << 20)) / (1 << 20)
+    passed = F.coalesce(F.sum("n_tokens").over(own.orderBy("part", "before").rowsBetween(*earlier)), F.lit(0))
+    ranked = shared.select("part", "before", "n_tokens", (
+        (passed + shift * F.col("n_tokens")) / F.sum("n_tokens").over(own)).alias("place"))
+    ranked = materialize(ranked.withColumn("stretch", F.floor(F.col("place") * STRETCHES)), "shared-queue")
+    begins = ranked.groupBy("stretch").agg(F.sum("n_tokens").alias("n")).select("stretch", F.coalesce(
+        F.sum("n").over(Window.orderBy("stretch").rowsBetween(*earlier)), F.lit(0)).alias("begin"))  # STRETCHES rows at most
+    within = F.sum("n_tokens").over(Window.partitionBy("stretch").orderBy("place", "part", "before").rowsBetween(*earlier))
+    return ranked.withColumn("within", F.coalesce(within, F.lit(0))).join(begins, "stretch").select(
+        "part", "before", (F.col("begin") + F.col("within")).alias("start"))
+
+
+def _own_queues(docs: DataFrame, mixture: dict[str, float] | None) -> list[str | None]:
+    """The sources that have a queue each: those with a target weight, then the others with the most text."""
+    size = F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)
+    largest = docs.groupBy("source").agg(size.alias("size")).orderBy(F.desc("size"), "source").limit(QUEUES).collect()
+    named = list(mixture or {})
+    others = [row["source"] for row in largest if row["source"] not in named]
+    return named + others[:max(0, QUEUES - len(named))]
+
+
 @dataclass
 class Schedule:
     """Deficit round-robin over queues with these token totals and target weights.
@@ -197,17 +232,16 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int, mixture: dict[str, f
     every sequence has the proportions of the whole corpus.  ``ids`` are little-endian
     unsigned 32-bit integers.
     """
-    largest = docs.groupBy("source").count().orderBy(F.desc("count"), "source").limit(QUEUES).collect()
-    sources = [row["source"] for row in largest]
+    sources = _own_queues(docs, mixture)
     tokens = materialize(tokenize(docs, tokenizer_path, end_id, {s: i for i, s in enumerate(sources)}), "tokens")
 
     counts = tokens.groupBy("part", "queue").agg(F.sum("n_tokens").alias("n"))
     carried = materialize(counts.withColumn("carried", F.coalesce(F.sum("n").over(
         Window.partitionBy("queue").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))), "carried")
     totals = np.zeros(len(sources) + 1, np.int64)
-    for row in carried.groupBy("queue").agg(F.sum("n").alias("n")).collect():  # QUEUES + 1 rows at most
+    for row in carried.groupBy("queue").agg(F.sum("n").alias("n")).collect():  # one row for each queue
         totals[row["queue"]] = row["n"]
-    weights = totals if mixture is None else np.array([mixture.get(s, 0.0) for s in [*sources, None]])
+    weights = totals if mixture is None else np.array([*(mixture.get(s, 0.0) for s in sources), 0.0])
     schedule = Schedule(totals, weights, length)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -224,8 +258,13 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int, mixture: dict[str, f
                     "ids": [ids[r][s:s + n].tobytes() for r, s, n in zip(own, found["start"], found["length"])]})
 
     placed = tokens.join(carried.drop("n"), ["part", "queue"]).withColumn("start", F.col("before") + F.col("carried"))
+    columns = ["doc_id", "queue", "start", "n_tokens", "width", "ids"]
+    if totals[-1]:
+        shared = tokens.where(F.col("queue") == len(sources))
+        placed = placed.where(F.col("queue") < len(sources)).select(columns).unionByName(
+            shared.join(_spread_evenly(shared), ["part", "before"]).select(columns))
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return placed.select("doc_id", "queue", "start", "n_tokens", "width", "ids").mapInPandas(
+    return placed.select(columns).mapInPandas(
         run, f"doc_id {kind}, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary")
 
 

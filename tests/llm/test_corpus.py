@@ -120,3 +120,24 @@ def test_packing_round_trip(docs, texts, no_docs):
     assert np.diff(mixed.spent(0, np.arange(12))).tolist() == [75] * 11  # three quarters, until the queue runs dry
     assert mixed.spent(0, np.array([60]))[0] == 1000 and mixed.spent(1, np.array([60]))[0] == 5000
     assert packing.pack(no_docs, path, end_id=2).count() == 0
+
+
+def test_packing_spreads_every_source(spark, monkeypatch):
+    monkeypatch.setattr(packing, "QUEUES", 4)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    rows = [(100 * s + i, "some words of a text " * 3, f"s{s:02}") for s in range(12) for i in range(40 - s)]
+    rows.append((5000, "one long text " * 400, "long"))
+    docs, source = spark.createDataFrame(rows, "doc_id long, text string, source string"), {i: s for i, _, s in rows}
+    pieces = packing.pack(docs, path, end_id=2, length=64).collect()
+    assert sum(r.length for r in pieces) == sum({r.doc_id: r.doc_tokens for r in pieces}.values())
+    assert len({(r.sequence_id, r.offset) for r in pieces}) == len(pieces)
+    half, first, total = max(r.sequence_id for r in pieces) / 2, Counter(), Counter()
+    for r in pieces:
+        total[source[r.doc_id]] += r.length
+        first[source[r.doc_id]] += r.length * (r.sequence_id < half)
+    assert len(total) == 13 and all(0.4 < first[s] / total[s] < 0.6 for s in total)
+    mixed = packing.pack(docs, path, end_id=2, mixture={"s11": 3.0, "s10": 1.0}, length=64).where("sequence_id < 5").collect()
+    served = Counter()
+    for r in mixed:
+        served[source[r.doc_id]] += r.length
+    assert sum(served.values()) == 320 and abs(served["s11"] - 240) <= 1 and abs(served["s10"] - 80) <= 1  # whole tokens
