@@ -262,15 +262,25 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
 def keep_first(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """One document of each group of similar ones: that with the smallest id.
 
-    Rows without an id stay; of rows that repeat an id, one stays.
+    Rows without an id stay; of rows that repeat an id and its text, one stays.  Different
+    texts under one id are documents of their own.
     """
-    groups = materialize(similar_documents(docs, n, percent), "document-groups")
-    dropped = groups.where("component_id != doc_id").select("doc_id").distinct()
-    repeated = materialize(groups.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.count("*").alias("n"))
-                           .where("n > 1").select("doc_id"), "repeated-ids")
-    single = docs.join(dropped.union(repeated), "doc_id", "left_anti")
-    several = docs.join(repeated.join(dropped, "doc_id", "left_anti"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return single.select(docs.columns).unionByName(several.select(docs.columns))
+    marked = docs.select(F.struct("*").alias("document"), F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("print"))
+    repeated = materialize(marked.where("id IS NOT NULL").groupBy("id").agg(
+        F.count("*").alias("n"), (F.min("print") != F.max("print")).alias("differ")).where("n > 1").drop("n"), "repeated-ids")
+    keyed = marked.join(repeated, "id", "left").select(
+        "document", "id", F.when(F.col("differ"), F.xxhash64("id", "print")).otherwise(F.col("id")).alias("key"),
+        F.col("differ").isNotNull().alias("again"))
+    groups = materialize(similar_documents(
+        keyed.select(F.col("key").alias("doc_id"), "document.text"), n, percent), "document-groups")
+    ids = keyed.where("key != id").select("key", "id").distinct()
+    members = materialize(groups.where("doc_id IS NOT NULL").select(F.col("doc_id").alias("key"), "component_id").join(
+        ids, "key", "left").select("key", "component_id", F.coalesce("id", "key").alias("id")), "group-members")
+    first = members.groupBy("component_id").agg(F.min(F.struct("id", "key")).alias("first")).select("first.key")
+    dropped = materialize(members.select("key").join(first, "key", "left_anti").distinct(), "dropped")
+    left = keyed.join(dropped, "key", "left_anti")
+    return left.where("NOT again").select("document.*").unionByName(
+        left.where("again").dropDuplicates(["key"]).select("document.*"))
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

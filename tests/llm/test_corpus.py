@@ -38,6 +38,13 @@ def test_similar_documents(docs, texts, no_docs):
     assert ngram_join.keep_first(no_docs).count() == 0
 
 
+def test_different_texts_under_one_id_stay(spark):
+    one, two, three = (" ".join(f"{c}{i}" for i in range(30)) for c in "abc")
+    rows = [(1, one), (1, two), (1, one), (2, two), (3, three), (4, one)]
+    kept = ngram_join.keep_first(spark.createDataFrame(rows, "doc_id int, text string"))
+    assert sorted(map(tuple, kept.collect())) == [(1, one), (1, two), (3, three)]
+
+
 def test_repeated_word_sequences(docs, texts, no_docs):
     seen, want = set(), {}
     for i, t in texts:
