@@ -21,6 +21,7 @@ place in their own source, so that each source spreads evenly over it.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Iterator
@@ -40,12 +41,58 @@ LENGTH = 4096
 QUEUES = 255
 #: Stretches of the shared queue that are put in order one by one.
 STRETCHES = 4096
-REMEMBERED = 1_500_000
+#: Characters of words whose ids a task remembers, about.
+REMEMBERED = 4_000_000
 #: Letters that stay one letter when normalised, and marks that may follow a word.
-_PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
+_PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]{1,64})([.,;:!?]*)")
 _WORD_END = "</w>"
 
 
+class Merges:
+    """Byte-pair encoding of many words at once: in each round, every word joins its best pair."""
+
+    def __init__(self, vocabulary: dict[str, int], merges: list[list[str]]):
+        # In the vocabulary, bytes that are no visible Latin-1 character are written as characters from 256 on.
+        shown = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
+        hidden = [b for b in range(256) if b not in shown]
+        char = {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(hidden)}
+        self.inner = np.array([vocabulary[char[b]] for b in range(256)])
+        self.final = np.array([vocabulary[char[b] + _WORD_END] for b in range(256)])
+        self.size = len(vocabulary)
+        pairs = np.array([vocabulary[a] * self.size + vocabulary[b] for a, b in merges])
+        self.order = np.argsort(pairs)
+        self.pairs = pairs[self.order]
+        self.joined = np.array([vocabulary[a + b] for a, b in merges])
+
+    def encode(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, and where those of each word end."""
+        ids = self.inner[np.frombuffer(b"".join(words), np.uint8)]
+        sizes = np.array([len(w) for w in words])
+        ends = np.cumsum(sizes)
+        ids[ends - 1] = self.final[np.frombuffer(b"".join(w[-1:] for w in words), np.uint8)]
+        place, stays, live = np.arange(len(ids)), np.ones(len(ids), bool), ids
+        word, never = np.repeat(np.arange(len(words)), sizes), len(self.pairs)
+        while len(live) > 1:
+            pairs = live[:-1] * self.size + live[1:]
+            found = np.minimum(np.searchsorted(self.pairs, pairs), never - 1)
+            rank = np.where((self.pairs[found] == pairs) & (word[:-1] == word[1:]), self.order[found], never)
+            # The first of the best pairs of each word: its rank, and then its place, are the lowest.
+            heads = np.flatnonzero(np.concatenate(([True], word[1:] != word[:-1])))
+            code = np.append(rank, never) * len(live) + np.arange(len(live))
+            best = np.minimum.reduceat(code, heads)
+            open_ = best < never * len(live)
+            if not open_.any():
+                break
+            at = best[open_] % len(live)
+            live[at] = self.joined[best[open_] // len(live)]
+            ids[place[at]] = live[at]
+            stays[place[at + 1]] = False
+            kept = np.repeat(open_, np.diff(np.append(heads, len(live))))  # words without a pair are done
+            kept[at + 1] = False
+            live, place, word = live[kept], place[kept], word[kept]
+        return ids[stays], np.cumsum(stays)[ends - 1]
+
+
 class WordIds(dict):
     """Ids per word, as bytes, for a tokenizer that cuts texts at white space and between letters and marks."""
 
@@ -53,29 +100,28 @@ class WordIds(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(model)
         self.kind = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
-        self.last = np.zeros(self.tokenizer.get_vocab_size(), bool)
-        self.last[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(_WORD_END)]] = True
+        parts = json.loads(model)["model"]
+        self.merges, self.held = Merges(parts["vocab"], parts["merges"]), 0
 
     def learn(self, words: set[str]) -> None:
-        new = words - self.keys()
-        if len(self) + 2 * len(new) > REMEMBERED:
+        if self.held > REMEMBERED:
             self.clear()
-            new = words
+            self.held = 0
+        new = [w for w in words if w not in self]
+        self.held += sum(map(len, new))
         plain = {w: m.groups() for w in new if (m := _PLAIN.fullmatch(w))}
-        self._learn_letters(list({letters for letters, _ in plain.values()} - self.keys()))
-        self._learn_others(list(({marks for _, marks in plain.values()} | (new - plain.keys())) - self.keys()))
+        self._learn_letters([w for w in {letters for letters, _ in plain.values()} if w not in self])
+        others = {marks for _, marks in plain.values()}.union(w for w in new if w not in plain)
+        self._learn_others([w for w in others if w not in self])
         for word, (letters, marks) in plain.items():
             if marks:
                 self[word] = self[letters] + self[marks]
 
     def _learn_letters(self, words: list[str]) -> None:
-        """Encodes words of letters as one text, in which each ends with the only token that can end a word."""
-        ids = np.array(self.tokenizer.encode(" ".join(words), add_special_tokens=False).ids, self.kind)
-        ends = ((np.flatnonzero(self.last[ids]) + 1) * ids.itemsize).tolist()
-        if len(ends) != len(words):
-            return self._learn_others(words)
-        ids = ids.tobytes()
-        self.update(zip(words, map(ids.__getitem__, map(slice, [0, *ends], ends))))
+        if words:
+            ids, ends = self.merges.encode([w.lower().encode() for w in words])
+            data, ends = ids.astype(self.kind).tobytes(), (ends * np.dtype(self.kind).itemsize).tolist()
+            self.update(zip(words, map(data.__getitem__, map(slice, [0, *ends], ends))))
 
     def _learn_others(self, words: list[str]) -> None:
         for word, found in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):

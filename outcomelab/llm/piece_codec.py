@@ -6,9 +6,13 @@ piece: of the pieces that end there, found by an automaton, the one compatible w
 the last piece of the prefix before it.  The table of last pieces is filled from
 left to right in one pass, and the ids are read off backwards.
 
+Two pieces are compatible unless their parts merge across the border.  That is found by
+taking both apart in the reverse order of their merges: at each step, the two parts that
+touch must not form a piece that would have been merged before these parts grew.
+
 No piece has a space mark after another character, so a text falls into segments
-(space marks with the word after them) that are encoded once per distinct segment.
-The memory of encoded segments is emptied when it reaches a fixed size.
+(space marks with the word after them).  Encoded segments are remembered, but for long
+ones, and the memory is emptied when it reaches a fixed size.
 
 Defined cases: a null text is encoded as an empty one (begin and end ids only);
 characters without a piece become byte pieces; a null id is kept; repeated rows are
@@ -19,6 +23,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -32,7 +37,9 @@ from pyspark.sql import functions as F
 from outcomelab.session import read_table
 
 SPACE = "▁"
-REMEMBERED = 1_500_000
+#: Segments that a task remembers, and characters that these have at most.
+REMEMBERED, LONG = 1 << 18, 64
+_START, _UNKNOWN = -1, -2
 
 
 class PieceModel(dict):
@@ -52,63 +59,107 @@ class PieceModel(dict):
         for b, i in enumerate(self.bytes):
             self.written[i] = bytes([b])
         self.ends = ahocorasick.Automaton()
-        for piece in self.pieces:
-            self.ends.add_word(piece, piece)
+        for piece, i in self.pieces.items():
+            self.ends.add_word(piece, (i, len(piece)))
         self.ends.make_automaton()
+        self.names = {i: piece for piece, i in self.pieces.items()}
+        self.parts: dict[int, tuple[int, int] | None] = {}
+        self.compatible: dict[tuple[int, int], bool] = {}
         if any(re.search(f"[^{SPACE}]{SPACE}", p) for p in self.pieces):
             raise ValueError("a piece has a space mark after another character; texts can't be cut into words")
         alone = "".join(c for c in "\n\r\t" if not any(c in p for p in self.pieces))
         self.segments = re.compile(f"{SPACE}+[^{SPACE}{alone}]*|[^{SPACE}{alone}]+" + (f"|[{alone}]" if alone else ""))
         self.neighbours = {p[i:i + 2] for p in self.pieces for i in range(len(p) - 1)}
-        self.compatible = lru_cache(1 << 20)(lambda left, right: self.merge(left + right) == [left, right])
-        self.whole = lru_cache(1 << 16)(lambda piece: self.merge(piece) == [piece])
-
-    def merge(self, text: str) -> list[str]:
-        """BPE by its definition, for the short texts of one or two pieces: join the best pair, leftmost first."""
-        parts = list(text)
-        while len(parts) > 1:
-            joined = [self.scores.get(a + b, -np.inf) for a, b in zip(parts, parts[1:])]
-            best = max(joined)
-            if best == -np.inf:
-                break
-            at = joined.index(best)
-            parts[at:at + 2] = [parts[at] + parts[at + 1]]
-        return parts
+
+    def split(self, piece: int) -> tuple[int, int] | None:
+        """The two pieces that were merged last into this one; none for a character, or where BPE doesn't arrive at it.
+
+        This is BPE by its definition, for one short text: join the best pair, leftmost first.
+        """
+        if piece not in self.parts:
+            parts, last = list(self.names[piece]), None
+            while len(parts) > 1:
+                joined = [self.scores.get(a + b, -np.inf) for a, b in zip(parts, parts[1:])]
+                best = max(joined)
+                if best == -np.inf:
+                    break
+                at = joined.index(best)
+                last = parts[at], parts[at + 1]
+                parts[at:at + 2] = [parts[at] + parts[at + 1]]
+            self.parts[piece] = tuple(map(self.pieces.get, last)) if last and len(parts) == 1 else None
+        return self.parts[piece]
+
+    def whole(self, piece: int) -> bool:
+        """Whether BPE encodes the text of a piece as this piece."""
+        return len(self.names[piece]) == 1 or self.split(piece) is not None
+
+    def fits(self, left: int, right: int) -> bool:
+        """Whether two neighbouring pieces, or the first piece after no other, are the encoding of their text."""
+        pair = left, right
+        if pair not in self.compatible:
+            if len(self.compatible) >= REMEMBERED:
+                self.compatible.clear()
+            self.compatible[pair] = self.whole(right) and (left < 0 or self.whole(left) and self._stay_apart(left, right))
+        return self.compatible[pair]
+
+    def _stay_apart(self, left: int, right: int) -> bool:
+        names, scores = self.names, self.scores
+        grown_left = grown_right = -np.inf  # the scores of the merges that ended the parts at the border
+        while True:
+            joined = scores.get(names[left] + names[right])
+            if joined is not None and joined > grown_left and joined >= grown_right:
+                return False
+            one, two = self.split(left), self.split(right)
+            if one is None and two is None:
+                return True
+            # The later merge has the lower score; of equal ones, the right.
+            if two is None or one is not None and scores[names[left]] < scores[names[right]]:
+                grown_left, left = scores[names[left]], one[1]
+            else:
+                grown_right, right = scores[names[right]], two[0]
 
     def __missing__(self, segment: str) -> bytes:
-        if len(self) >= REMEMBERED:
-            self.clear()
         # Where no piece joins the last two characters, as with many final marks, each side has its own encoding.
         cut = len(segment) - (len(segment) > 1 and segment[-2:] not in self.neighbours)
-        found = b""
-        for part in filter(None, (segment[:cut], segment[cut:])):
-            if part not in self:
-                self[part] = self._by_prefix(part)
-            found += self[part]
-        self[segment] = found
+        found = self._by_prefix(segment) if cut == len(segment) else self[segment[:cut]] + self[segment[cut:]]
+        if len(segment) <= LONG:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[segment] = found
         return found
 
     def _by_prefix(self, segment: str) -> bytes:
-        last: list[str] = [""] * (len(segment) + 1)
-        for end, piece in self.ends.iter(segment):
-            if last[end + 1]:
+        last: list[int | None] = [None] * (len(segment) + 1)
+        last[0] = _START
+        compatible = self.compatible
+        for end, (piece, size) in self.ends.iter(segment):
+            end += 1
+            if last[end] is not None:
                 continue
-            start = end + 1 - len(piece)
-            for gap in range(start, 0, -1):  # characters without a piece stand for themselves
-                if last[gap]:
-                    break
-                last[gap] = segment[gap - 1]
+            start = end - size
             before = last[start]
-            if self.whole(piece) if not start or before not in self.pieces else self.compatible(before, piece):
-                last[end + 1] = piece
+            if before is None:  # characters without a piece stand for themselves
+                gap = start
+                while last[gap] is None:
+                    last[gap] = _UNKNOWN
+                    gap -= 1
+                before = _UNKNOWN
+            good = compatible.get((before, piece))
+            if good is None:
+                good = self.fits(before, piece)
+            if good:
+                last[end] = piece
         ids: list[int] = []
         at = len(segment)
         while at:
-            piece = last[at] or segment[at - 1]
-            known = self.pieces.get(piece)
-            ids += [known] if known is not None else [self.bytes[b] for b in reversed(piece.encode())]
-            at -= len(piece)
-        return np.array(ids[::-1], "<u4").tobytes()
+            piece = last[at]
+            if piece is None or piece < 0:
+                ids += [self.bytes[b] for b in reversed(segment[at - 1].encode())]
+                at -= 1
+            else:
+                ids.append(piece)
+                at -= len(self.names[piece])
+        return struct.pack(f"<{len(ids)}I", *reversed(ids))
 
     def encode(self, text: str) -> bytes:
         marked = SPACE + text.replace(" ", SPACE) if text else ""

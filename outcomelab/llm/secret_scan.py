@@ -13,6 +13,10 @@ in part is, since the secret may be in the rest.
 
 A span is ``kind:start:end`` in code points, end exclusive.
 
+Work grows in proportion to the text, also where one string is very long or a text holds
+very many matches: matches and candidates are swept in order, in blocks, so that no step
+copies or compares all that was found before it.
+
 Defined cases: a null or empty text has no spans; repeated rows are searched one
 by one; an empty table gives an empty result.  The input row travels in the struct
 ``document``, so its columns never clash.
@@ -39,25 +43,57 @@ WINDOW = 20
 #: Bits per character that a window must reach: for strings of hexadecimal digits, and for all others.
 HEX_BITS, GENERAL_BITS = 3.0, 3.7
 KINDS = ("assign", "access", "hex", "entropy")
-_SPANS = "array<struct<start:int,kind:int,end:int,value:string>>"
+_SPAN = "struct<start:int,kind:int,end:int,value:string>"
+_BLOCK = 128
+
+
+def _sweep(items: str, first: str, step: str, emit: str) -> str:
+    """SQL for the spans that come up while a state passes over an array.
+
+    ``step`` is the next state and ``emit`` an array of spans, both from the state ``s.now`` and the item ``e``.
+    """
+    return f"""
+        transform(array({items}), all -> aggregate(
+            transform(sequence(0, greatest(size(all) - 1, 0) DIV {_BLOCK}), b -> slice(all, b * {_BLOCK} + 1, {_BLOCK})),
+            struct({first} AS now, CAST(array() AS array<array<{_SPAN}>>) AS out),
+            (o, block) -> transform(
+                array(aggregate(block, struct(o.now AS now, CAST(array() AS array<{_SPAN}>) AS out),
+                                (s, e) -> struct({step} AS now, concat(s.out, {emit}) AS out))),
+                i -> struct(i.now AS now, concat(o.out, array(i.out)) AS out))[0],
+            o -> flatten(o.out)))[0]"""
+
+
+def _span(start: str, kind: str | int, end: str, value: str = "CAST(NULL AS string)") -> str:
+    return f"CAST(struct({start} AS start, {kind} AS kind, {end} AS end, {value} AS value) AS {_SPAN})"
+
+
+#: Comes after all spans of a text.
+_LAST = f"array({_span(str(2 ** 31 - 1), 3, str(2 ** 31 - 1))})"
+_NONE = f"CAST(array() AS array<{_SPAN}>)"
 
 
 def _spans(text: str, pattern: str, kind: int) -> Column:
     """Leftmost non-overlapping matches; places follow from the lengths of the matches and of the text between them."""
     regex = "'" + pattern.replace("\\", "\\\\").replace("'", "\\'") + "'"
-    return F.expr(f"""
-        aggregate(
-            array(regexp_extract_all({text}, {regex}, 0)),
-            CAST(array() AS {_SPANS}),
-            (none, found) -> CASE WHEN size(found) = 0 THEN none ELSE aggregate(
-                zip_with(slice(split({text}, {regex}, -1), 1, size(found)), found,
-                         (g, v) -> struct(length(g) AS gap, length(v) AS size, v AS value)),
-                struct(0 AS at, none AS spans),
-                (s, m) -> struct(
-                    s.at + m.gap + m.size AS at,
-                    concat(s.spans, array(struct(
-                        s.at + m.gap AS start, {kind} AS kind, s.at + m.gap + m.size AS end, m.value AS value))) AS spans),
-                s -> s.spans) END)""")
+    matches = f"""zip_with(slice(split({text}, {regex}, -1), 1, size(found)), found,
+                             (g, v) -> struct(length(g) AS gap, length(v) AS size, v AS value))"""
+    placed = _sweep(matches, "0", "s.now + e.gap + e.size",
+                    f"array({_span('s.now + e.gap', kind, 's.now + e.gap + e.size', 'e.value')})")
+    return F.expr(f"""transform(array(regexp_extract_all({text}, {regex}, 0)),
+                                found -> CASE WHEN size(found) = 0 THEN {_NONE} ELSE {placed} END)[0]""")
+
+
+def _uncovered() -> str:
+    """SQL for the ``candidates`` that the spans of ``base`` don't cover as a whole.
+
+    The state holds how far spans have reached (``far``), the last candidate, and how far it is covered without a gap.
+    """
+    reached = "CASE WHEN e.start <= s.now.reach THEN greatest(s.now.reach, e.end) ELSE s.now.reach END"
+    return _sweep(
+        f"array_sort(concat(base, candidates, {_LAST}))", f"struct(0 AS far, CAST(NULL AS {_SPAN}) AS last, 0 AS reach)",
+        f"""CASE WHEN e.kind < 3 THEN struct(greatest(s.now.far, e.end) AS far, s.now.last AS last, {reached} AS reach)
+                 ELSE struct(s.now.far AS far, e AS last, greatest(s.now.far, e.start) AS reach) END""",
+        f"CASE WHEN e.kind = 3 AND s.now.reach < s.now.last.end THEN array(s.now.last) ELSE {_NONE} END")
 
 
 def _count(char: str, window: str) -> str:
@@ -77,7 +113,7 @@ def _entropy(value: str) -> str:
     total = f"(s.total - {_weight(stays)} + {_weight(f'({stays} + 1)')})"
     return f"""
         aggregate(
-            transform(sequence(1, length({value})), i -> substring({value}, i, 1)),
+            split({value}, ''),
             struct(0D AS total, '' AS window, 0D AS best),
             (s, c) -> transform(
                 transform(array(s), s -> CASE WHEN length(s.window) < {WINDOW} THEN s ELSE struct(
@@ -101,9 +137,8 @@ def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
         _spans("body", CANDIDATE, 3).alias("candidates"))
     based = known.select("document", "body", F.array_sort(F.concat("assigned", "access", "hex")).alias("base"), "candidates")
     high = F.expr(f"""
-        filter(candidates, m ->
+        filter(CASE WHEN size(candidates) = 0 THEN candidates ELSE {_uncovered()} END, m ->
             NOT m.value RLIKE '{ALLOWED}'
-            AND aggregate(base, m.start, (at, b) -> CASE WHEN b.start <= at THEN greatest(at, b.end) ELSE at END) < m.end
             AND {_entropy('m.value')} >= CASE WHEN m.value RLIKE '^[0-9A-Fa-f]+$' THEN {HEX_BITS} ELSE {GENERAL_BITS} END)
         """)
     return based.select("document", "body", F.array_sort(F.concat("base", high)).alias("found"))
@@ -118,14 +153,22 @@ def span_text(found: Column) -> Column:
 
 def redact(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
     """The documents with each span, or run of overlapping spans, replaced by the mark; other columns as they were."""
-    found = find_secrets(docs)
+    # Overlapping spans are one; each block of them is cut from its own part of the text.
+    apart = _sweep(
+        f"concat(found, {_LAST})", f"CAST(NULL AS {_SPAN})",
+        f"CASE WHEN e.start < s.now.end THEN {_span('s.now.start', 0, 'greatest(s.now.end, e.end)')} ELSE e END",
+        f"CASE WHEN e.start >= s.now.end THEN array(s.now) ELSE {_NONE} END")
+    found = find_secrets(docs).withColumn("gone", F.expr(f"CASE WHEN size(found) = 0 THEN {_NONE} ELSE {apart} END"))
     cut = F.expr(f"""
-        aggregate(found, struct(0 AS at, '' AS text),
-            (s, m) -> struct(
-                greatest(s.at, m.end) AS at,
-                CASE WHEN m.start < s.at THEN s.text
-                     ELSE concat(s.text, substring(body, s.at + 1, m.start - s.at), '{mark}') END AS text),
-            s -> concat(s.text, substring(body, s.at + 1)))""")
+        concat(array_join(transform(
+            transform(sequence(0, (size(gone) - 1) DIV {_BLOCK}), b -> struct(
+                coalesce(get(gone, b * {_BLOCK} - 1).end, 0) AS begin, slice(gone, b * {_BLOCK} + 1, {_BLOCK}) AS spans)),
+            p -> transform(
+                array(substring(body, p.begin + 1, element_at(p.spans, -1).end - p.begin)),
+                part -> array_join(transform(p.spans, (m, i) -> concat(substring(
+                    part, coalesce(get(p.spans, i - 1).end, p.begin) - p.begin + 1,
+                    m.start - coalesce(get(p.spans, i - 1).end, p.begin)), '{mark}')), ''))[0]), ''),
+            substring(body, element_at(gone, -1).end + 1))""")
     text = F.when(F.size("found") == 0, F.col("document.text")).otherwise(cut)
     return found.select("document", text.alias("clean")).select(
         *[F.col("clean").alias(c) if c == "text" else F.col("document")[c].alias(c) for c in docs.columns])

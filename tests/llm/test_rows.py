@@ -3,6 +3,7 @@
 import hashlib
 import math
 import os
+import random
 import re
 from collections import Counter
 
@@ -59,6 +60,41 @@ def test_secret_beside_a_known_form(spark):
     assert dict(secret_scan.redact(docs).collect()) == {1: "key [secret] end", 2: "[secret]", 3: "[secret]"}
 
 
+def test_secrets_in_long_strings_and_lists(spark):
+    # Made-up strings: one of a million characters, checksums alone and each followed by a secret, and repeated rows.
+    rnd = random.Random(4)
+    chars = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
+    long = "".join(rnd.choices(chars, k=1_000_000))
+    sums = ["".join(rnd.choices("0123456789abcdef", k=32)) for _ in range(100_000)]
+    marks = [f"{x}-Q7zX{i:05}mLpVkTcRyW" for i, x in enumerate(sums[:3000])]
+    rows = [(1, f"see {long} end"), (2, "\n".join(sums)), (3, " é ".join(marks)), (3, " é ".join(marks))]
+    docs = spark.createDataFrame(rows, "doc_id int, text string")
+    found = {r.doc_id: r.s for r in secret_scan.find_secrets(docs).select(
+        "document.doc_id", secret_scan.span_text(F.col("found")).alias("s")).collect()}
+    assert found[1].split(",")[-1] == "entropy:4:1000004"
+    assert found[2] == ",".join(f"hex:{33 * i}:{33 * i + 32}" for i in range(len(sums)))
+    size = len(marks[0])
+    assert found[3] == ",".join(f"hex:{at}:{at + 32},entropy:{at}:{at + size}" for at in range(0, 3000 * (size + 3), size + 3))
+    clean = dict(secret_scan.redact(docs).collect())
+    assert clean == {1: "see [secret] end", 2: "\n".join(["[secret]"] * len(sums)), 3: " é ".join(["[secret]"] * 3000)}
+    assert secret_scan.redact(docs.where("false")).count() == 0
+
+
+def test_known_forms_against_plain_patterns(spark):
+    # Made-up texts of pieces that known forms consist of.
+    rnd = random.Random(5)
+    parts = ["password", "Token", "api_key", "API key", "=", ": ", '"', "'", " ", "é", "AKIA", "QWERTY012345", "0a1b2c3d", "zz-", "\n"]
+    texts = ["".join(rnd.choices(parts, k=rnd.randrange(60))) for _ in range(400)]
+    assign = re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
+    got = dict(secret_scan.find_secrets(spark.createDataFrame(enumerate(texts), "doc_id int, text string")).select(
+        "document.doc_id", secret_scan.span_text(F.filter("found", lambda s: s["kind"] < 3)).alias("s")).collect())
+    for i, text in enumerate(texts):
+        spans = [(m.start(), 0, m.end()) for m in assign.finditer(text) if len(m[1]) >= 12]
+        spans += [(m.start(), 1, m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text) if m.end() - m.start() >= 18]
+        spans += [(m.start(), 2, m.end()) for m in re.finditer("[0-9a-f]+", text) if m.end() - m.start() >= 16]
+        assert got[i] == ",".join(f"{secret_scan.KINDS[k]}:{a}:{b}" for a, k, b in sorted(spans))
+
+
 def test_entropy_is_that_of_the_best_window(spark):
     text = "abababababababababab" + "q7Zx9LmP2vKc8RtY4wBn6HsD"
     got = spark.range(1).select(F.expr(secret_scan._entropy(f"'{text}'"))).first()[0]
