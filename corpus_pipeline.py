@@ -20,12 +20,6 @@ from outcomelab.llm.secret_scan import redact
 from outcomelab.session import materialize, read_table
 
 
-def _with_text(changed: DataFrame, columns: list[str]) -> DataFrame:
-    """The columns of ``document`` with the new ``text`` and, where there is one, the new ``n_chars``."""
-    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
-    return changed.select(*[new.get(c, F.col("document")[c]).alias(c) for c in columns])
-
-
 def quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that fail a quality rule."""
     return keep_good(docs)
@@ -33,8 +27,10 @@ def quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Removes passages that stand earlier in the corpus, and documents of which no word is left."""
-    cut = materialize(remove_repeated_lines(docs), "cut-documents")  # else the filter would cut the texts again
-    return _with_text(cut.where(r"n_removed = 0 OR text RLIKE '[^\\x20\\x09-\\x0D]'"), docs.columns)
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    row = F.struct(*[new.get(c, F.col("document")[c]).alias(c) for c in docs.columns])
+    left = (F.col("n_removed") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]")
+    return remove_repeated_lines(docs).select(F.inline(F.when(left, F.array(row))))  # a filter would cut the texts again
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
