@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outcomelab.session import materialize, read_table
+from outcomelab.session import read_table
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
@@ -128,9 +128,9 @@ def ablation(ledger: DataFrame, policy: Policy = FULL_POLICY) -> DataFrame:
 def keep_good(docs: DataFrame, policy: Policy = FULL_POLICY) -> DataFrame:
     """The documents that the policy accepts, with their columns as they were.
 
-    The ledger is written first: a filter right on top of it would evaluate the rules again.
+    Rejected rows vanish in a generator: a filter would move below the ledger and evaluate the rules again.
     """
-    return materialize(build_ledger(docs), "quality-ledger").where(accepted(policy)).select("document.*")
+    return build_ledger(docs).select(F.inline(F.when(accepted(policy), F.array("document"))))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
