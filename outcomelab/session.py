@@ -10,10 +10,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
+#: Tables written inside the innermost open :func:`scratch`.
+_written: ContextVar[list[tuple[SparkSession, str]] | None] = ContextVar("written", default=None)
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "outcomelab",
@@ -85,10 +90,39 @@ def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
     """
     spark = df.sparkSession
     path = work_dir(spark, purpose)
+    tables = _written.get()
+    if tables is not None:
+        tables.append((spark, path))
     df.write.parquet(path)
     return spark.read.parquet(path)
 
 
+@contextmanager
+def scratch() -> Iterator[Callable[..., DataFrame]]:
+    """Deletes the tables that :func:`materialize` writes inside when the block ends.
+
+    It gives a function like ``materialize`` for results that stay.  Whatever leaves the
+    block must have been written by that function, since it may read deleted tables otherwise.
+    """
+    outer, own = _written.get(), []
+    inside = _written.set(own)
+
+    def keep(df: DataFrame, purpose: str = "result") -> DataFrame:
+        token = _written.set(outer)
+        try:
+            return materialize(df, purpose)
+        finally:
+            _written.reset(token)
+
+    try:
+        yield keep
+    finally:
+        _written.reset(inside)
+        for spark, path in own:
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Round-robin the rows when the scan yields fewer partitions than the cluster has cores.
 
