@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from outcomelab.llm.graph import components, spanning_links
 from outcomelab.llm.word_hash import join_names, words_of
-from outcomelab.session import materialize, read_table
+from outcomelab.session import materialize, read_table, scratch
 
 #: N-grams noted as frequent.  They only set the order, so this bound affects speed, not results.
 FREQUENT = 1 << 16
@@ -241,22 +241,24 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
 
     Two documents link when their n-gram sets share ``percent`` of their union or more.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
-    profile = materialize(_profile(texts, n), "ngram-profile")
-    rows = profile.where("size IS NOT NULL").select("id", "size", "x", "y")
-    often = profile.where("gram IS NOT NULL").groupBy("gram").agg(F.sum("count").alias("count")).where("count >= 16")
-    frequent = np.sort(np.array([r[0] for r in often.orderBy(F.desc("count"), "gram").limit(FREQUENT).select("gram").collect()],
-                                np.int64).view(np.uint64))
-    classes = materialize(rows.where("id IS NOT NULL AND size > 0").groupBy("size", "x", "y").agg(F.min("id").alias("id")),
-                          "ngram-classes")
-    others = materialize(rows.where("id IS NOT NULL").select("id").distinct().join(classes, "id", "left_anti"), "other-members")
-    links = find_links(texts.where("id IS NOT NULL"), others, frequent, n, percent)
-    # Versions of one document belong together, and so do their classes.
-    versions = rows.where("id IS NOT NULL AND size > 0").join(classes.withColumnRenamed("id", "b"), ["size", "x", "y"]).select(
-        F.col("id").alias("a"), "b")
-    groups = components(links.unionByName(versions))
-    return rows.join(groups, rows["id"] == groups["node"], "left").select(
-        F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
+    with scratch() as keep:
+        texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
+        profile = materialize(_profile(texts, n), "ngram-profile")
+        rows = profile.where("size IS NOT NULL").select("id", "size", "x", "y")
+        often = profile.where("gram IS NOT NULL").groupBy("gram").agg(F.sum("count").alias("count")).where("count >= 16")
+        frequent = np.sort(np.array([r[0] for r in often.orderBy(F.desc("count"), "gram").limit(FREQUENT).select("gram").collect()],
+                                    np.int64).view(np.uint64))
+        classes = materialize(rows.where("id IS NOT NULL AND size > 0").groupBy("size", "x", "y").agg(F.min("id").alias("id")),
+                              "ngram-classes")
+        others = materialize(rows.where("id IS NOT NULL").select("id").distinct().join(classes, "id", "left_anti"), "other-members")
+        links = find_links(texts.where("id IS NOT NULL"), others, frequent, n, percent)
+        # Versions of one document belong together, and so do their classes.
+        versions = rows.where("id IS NOT NULL AND size > 0").join(classes.withColumnRenamed("id", "b"), ["size", "x", "y"]).select(
+            F.col("id").alias("a"), "b")
+        groups = components(links.unionByName(versions))
+        return keep(rows.join(groups, rows["id"] == groups["node"], "left").select(
+            F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"), F.coalesce("component", "id").alias("component_id")),
+            "document-groups")
 
 
 def keep_first(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
@@ -271,8 +273,7 @@ def keep_first(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     keyed = marked.join(repeated, "id", "left").select(
         "document", "id", F.when(F.col("differ"), F.xxhash64("id", "print")).otherwise(F.col("id")).alias("key"),
         F.col("differ").isNotNull().alias("again"))
-    groups = materialize(similar_documents(
-        keyed.select(F.col("key").alias("doc_id"), "document.text"), n, percent), "document-groups")
+    groups = similar_documents(keyed.select(F.col("key").alias("doc_id"), "document.text"), n, percent)
     ids = keyed.where("key != id").select("key", "id").distinct()
     members = materialize(groups.where("doc_id IS NOT NULL").select(F.col("doc_id").alias("key"), "component_id").join(
         ids, "key", "left").select("key", "component_id", F.coalesce("id", "key").alias("id")), "group-members")
