@@ -17,7 +17,7 @@ from outcomelab.llm.ngram_join import keep_first
 from outcomelab.llm.packing import pack
 from outcomelab.llm.quality_rules import keep_good
 from outcomelab.llm.secret_scan import redact
-from outcomelab.session import materialize, read_table
+from outcomelab.session import read_table, scratch
 
 
 def quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -64,5 +64,6 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The packed sequences of the table ``documents``."""
     docs = read_table(spark, data_dir, "documents")
     for name, stage in STAGES[:-1]:
-        docs = materialize(stage(spark, docs, data_dir), name.replace(" ", "-"))
+        with scratch() as keep:
+            docs = keep(stage(spark, docs, data_dir), name.replace(" ", "-"))
     return STAGES[-1][1](spark, docs, data_dir)
