@@ -2,53 +2,115 @@
 
 A scorecard is the set of rows of one model name and version: an intercept,
 one row per numeric predictor (weight on the min-max scaled value) and one row
-per known level of each categorical predictor.  Scorecards are model
-definitions, bounded by predictors times levels times versions and not by the
-data, so they are read once, checked against a size bound and compiled into a
-literal column expression: scoring is then a projection inside whole-stage
-code generation, with no join and no shuffle, however many records are scored.
+per known level of each categorical predictor.  :func:`pack_scorecards` turns
+each scorecard into a single row of weights, and records are joined with the
+row of the version that applies to them.  The packed table is written first, so
+Spark knows its size: it broadcasts a small one, and shuffles both sides of the
+join (splitting a model that most records name) when there are very many.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
-from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# More scorecard rows than this cannot be compiled into one expression.
-MAX_SCORECARD_ROWS = 50_000
+from outcomelab.session import materialize
+
+_KEYS = ("model_name", "version")
+
+
+def pack_scorecards(cards: DataFrame, categorical: Sequence[str], numeric: Sequence[str]) -> DataFrame:
+    """One row per model and version: ``published_at`` and ``weights``.
+
+    ``weights`` holds the intercept, a struct for each numeric predictor, a map from level to
+    weight for each categorical one, and ``foreign``: rows of predictors that records don't have.
+    Repeated scorecard rows count once.
+    """
+    rows = cards.groupBy(*_KEYS, "kind", "feature", "category").agg(
+        F.max(F.struct("weight", "min_value", "value_range")).alias("term"), F.min("published_at").alias("published_at"))
+    kind, feature = F.col("kind"), F.col("feature")
+    level = F.when(F.col("category").isNotNull(), F.struct("category", "term.weight"))
+    known = ((kind == "numeric") & feature.isin(*numeric)) | ((kind == "level") & feature.isin(*categorical)) | (kind == "intercept")
+    packed = rows.groupBy(*_KEYS).agg(
+        F.min("published_at").alias("published_at"),
+        F.max(F.when(kind == "intercept", F.col("term.weight"))).alias("intercept"),
+        F.count_if(~known).alias("foreign"),
+        *[F.max(F.when((kind == "numeric") & (feature == c), F.col("term"))).alias(c) for c in numeric],
+        *[F.map_from_entries(F.collect_list(F.when((kind == "level") & (feature == c), level))).alias(c) for c in categorical])
+    return materialize(packed.select(*_KEYS, "published_at", F.struct(
+        "intercept", "foreign", *numeric, *categorical).alias("weights")), "scorecards")
+
+
+def terms_of(packed: DataFrame, as_of: bool = False) -> DataFrame:
+    """``model_name, since, until, version, weights``: which version applies to a record, by its time.
+
+    Without ``as_of`` a model's highest version applies at all times.  With it, the highest one
+    published by then does, and none (a null version) before the first.
+    """
+    if not as_of:
+        last = packed.groupBy("model_name").agg(F.max("version").alias("version"))
+        terms = last.select("model_name", F.lit(None).cast("timestamp").alias("since"),
+                            F.lit(None).cast("timestamp").alias("until"), "version")
+    else:
+        order = Window.partitionBy("model_name").orderBy("published_at", "version")
+        begun = packed.select("model_name", F.col("published_at").alias("since"),
+                              F.lead("published_at").over(order).alias("until"), F.max("version").over(order).alias("version"))
+        before = packed.groupBy("model_name").agg(F.min("published_at").alias("until")).select(
+            "model_name", F.lit(None).cast("timestamp").alias("since"), "until", F.lit(None).cast("int").alias("version"))
+        terms = begun.unionByName(before)
+    return terms.join(packed.drop("published_at"), list(_KEYS), "left").select("model_name", "since", "until", "version", "weights")
+
+
+def with_terms(df: DataFrame, terms: DataFrame, model: Column, at: Column | None = None) -> DataFrame:
+    """Adds ``version``, ``weights`` and ``_known`` (whether the model exists) to every record."""
+    found = terms.withColumnRenamed("model_name", "_model").withColumn("_known", F.lit(True))
+    applies = model == F.col("_model")
+    if at is not None:
+        applies &= (F.col("since").isNull() | (at >= F.col("since"))) & (F.col("until").isNull() | (at < F.col("until")))
+    joined = df.join(found, applies, "left").drop("_model", "since", "until")
+    return joined.withColumn("_known", F.coalesce("_known", F.lit(False)))
+
+
+def score(weights: Column, categorical: Sequence[str], numeric: Sequence[str],
+          values: dict[str, Column] | None = None) -> Column:
+    """Linear score of a record by its joined ``weights``; null for unknown levels, nulls and incomplete scorecards."""
+    values = values or {}
+    z = F.when(weights["foreign"] == 0, weights["intercept"])
+    for c in numeric:
+        x, term = values.get(c, F.col(c)), weights[c]
+        # a column that was constant in training has 0.5 for its scaled value
+        scaled = F.when(term["value_range"] == 0, F.when(x.isNotNull(), 0.5)).otherwise(
+            (x - term["min_value"]) / F.nullif(term["value_range"], F.lit(0.0)))
+        z = z + F.when(term.isNull(), 0.0).otherwise(term["weight"] * scaled)
+    for c in categorical:
+        z = z + F.when(F.size(weights[c]) == 0, 0.0).otherwise(F.try_element_at(weights[c], values.get(c, F.col(c))))
+    return z
 
 
 @dataclass
 class Scorecard:
-    model_name: str
-    version: int
-    published_at: datetime | None
+    """The scorecard of one model that was just fitted, as an expression over raw columns."""
+
     intercept: float = 0.0
-    numeric: list[tuple[str, float, float | None, float | None]] = field(default_factory=list)  # feature, weight, min, range
+    numeric: list[tuple[str, float, float, float]] = field(default_factory=list)  # feature, weight, min, range
     levels: dict[str, dict[str, float]] = field(default_factory=dict)
 
-    def z(self, cols: dict[str, Column] | None = None) -> Column:
+    def z(self) -> Column:
         """Linear score: intercept + numeric terms + level weights; null for unknown levels or nulls."""
-        cols = cols or {}
         z = F.lit(float(self.intercept))
         for feat, w, lo, rng in self.numeric:
-            x = cols.get(feat, F.col(feat))
-            if lo is None or rng is None:
-                # an incomplete numeric row cannot score anything
-                z = z + F.lit(None).cast("double")
-            elif rng == 0:
+            x = F.col(feat)
+            if rng == 0:
                 # a column that was constant in training has 0.5 for its scaled value
                 z = z + F.when(x.isNotNull(), F.lit(w * 0.5))
             else:
                 z = z + F.lit(w) * (x - F.lit(lo)) / F.lit(rng)
         for feat, m in self.levels.items():
-            pairs = []
-            for level, w in m.items():
-                pairs += [F.lit(level), F.lit(float(w))]
-            z = z + F.try_element_at(F.create_map(*pairs), cols.get(feat, F.col(feat)))
+            pairs = [F.lit(x) for level, w in m.items() for x in (level, float(w))]
+            z = z + F.try_element_at(F.create_map(*pairs), F.col(feat))
         return z
 
 
@@ -56,81 +118,6 @@ def sigmoid(z: Column) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
 
 
-class ScorecardTooLarge(ValueError):
-    """The scorecard table is above the bound for compiling it into expressions."""
-
-
-def load_versions(cards: DataFrame, max_versions: int = 10_000) -> dict[tuple[str, int], Scorecard]:
-    """Name, version and publication time of every scorecard, without weights (one aggregate)."""
-    rows = cards.groupBy("model_name", "version").agg(F.min("published_at").alias("published_at")) \
-        .limit(max_versions + 1).collect()
-    if len(rows) > max_versions:
-        raise ValueError(f"more than {max_versions} scorecard versions")
-    return {(r.model_name, int(r.version)): Scorecard(r.model_name, int(r.version), r.published_at) for r in rows}
-
-
-def load_scorecards(cards: DataFrame) -> dict[tuple[str, int], Scorecard]:
-    """Compile every (model_name, version) of a scorecard table."""
-    rows = cards.select("model_name", "version", "published_at", "kind", "feature", "category",
-                        "weight", "min_value", "value_range").limit(MAX_SCORECARD_ROWS + 1).collect()
-    if len(rows) > MAX_SCORECARD_ROWS:
-        raise ScorecardTooLarge(f"scorecard table has more than {MAX_SCORECARD_ROWS} rows")
-    out: dict[tuple[str, int], Scorecard] = {}
-    numeric: dict[tuple[str, int], dict[str, tuple]] = {}
-    # rows repeated exactly are copies; set() keeps one of each
-    for r in sorted(set(rows), key=repr):
-        key = (r.model_name, int(r.version))
-        card = out.setdefault(key, Scorecard(r.model_name, int(r.version), r.published_at))
-        if r.published_at is not None and (card.published_at is None or r.published_at < card.published_at):
-            card.published_at = r.published_at
-        if r.kind == "intercept":
-            card.intercept = float(r.weight)
-        elif r.kind == "numeric":
-            lo = None if r.min_value is None else float(r.min_value)
-            rng = None if r.value_range is None else float(r.value_range)
-            numeric.setdefault(key, {})[r.feature] = (r.feature, float(r.weight), lo, rng)
-        elif r.kind == "level":
-            card.levels.setdefault(r.feature, {})[r.category] = float(r.weight)
-    for key, card in out.items():
-        card.numeric = sorted(numeric.get(key, {}).values())
-    return out
-
-
-def latest_versions(cards: dict[tuple[str, int], Scorecard]) -> dict[str, int]:
-    latest: dict[str, int] = {}
-    for name, version in cards:
-        latest[name] = max(version, latest.get(name, version))
-    return latest
-
-
-def latest_version_expr(cards: dict[tuple[str, int], Scorecard], model: Column) -> Column:
-    """The highest published version of the named model; null for unknown names (exact match)."""
-    expr = None
-    for name, version in sorted(latest_versions(cards).items()):
-        cond = model == F.lit(name)
-        expr = F.when(cond, F.lit(version)) if expr is None else expr.when(cond, F.lit(version))
-    return (expr if expr is not None else F.lit(None)).cast("int")
-
-
-def asof_version_expr(cards: dict[tuple[str, int], Scorecard], model: Column, at: Column) -> Column:
-    """The highest version of the named model published at or before ``at``; null if none."""
-    expr = None
-    for (name, version), card in sorted(cards.items(), key=lambda kv: (kv[0][0], -kv[0][1])):
-        cond = (model == F.lit(name)) & (F.lit(card.published_at).cast("timestamp") <= at)
-        expr = F.when(cond, F.lit(version)) if expr is None else expr.when(cond, F.lit(version))
-    return (expr if expr is not None else F.lit(None)).cast("int")
-
-
-def z_expr(cards: dict[tuple[str, int], Scorecard], model: Column, version: Column,
-           cols: dict[str, Column] | None = None) -> Column:
-    """Score with whichever compiled scorecard the (model, version) columns select."""
-    expr = None
-    for (name, v), card in sorted(cards.items()):
-        cond = (model == F.lit(name)) & (version == F.lit(v))
-        expr = F.when(cond, card.z(cols)) if expr is None else expr.when(cond, card.z(cols))
-    return expr if expr is not None else F.lit(None).cast("double")
-
-
 def predicted_class(p: Column, positive: str = "Yes", negative: str = "No", threshold: float = 0.5) -> Column:
     """Positive when p is above the threshold; exactly at the threshold is negative."""
     return F.when(p > F.lit(threshold), F.lit(positive)).when(p.isNotNull(), F.lit(negative))
@@ -138,46 +125,3 @@ def predicted_class(p: Column, positive: str = "Yes", negative: str = "No", thre
 
 def confidence(p: Column, predicted: Column, positive: str = "Yes") -> Column:
     return F.when(predicted == F.lit(positive), p).otherwise(F.lit(1.0) - p)
-
-
-def score_with(df: DataFrame, card: Scorecard, key: str, carry: list[str] | None = None) -> DataFrame:
-    """``(key, carry..., z, p_negative, p_positive)`` for every row, with one scorecard."""
-    carry = carry or []
-    z = card.z()
-    return df.select(key, *carry, z.alias("z")).select(
-        key, *carry, "z", (F.lit(1.0) - sigmoid(F.col("z"))).alias("p_negative"), sigmoid(F.col("z")).alias("p_positive"))
-
-
-def score_by_join(df: DataFrame, cards: DataFrame, key: str, model: str, version: str,
-                  categorical: list[str], numeric: list[str]) -> DataFrame:
-    """``(key, z)`` by joining records with scorecard rows, for scorecards too large to compile.
-
-    Records are unpivoted to one row per (record, feature) and joined with
-    the scorecard's level and numeric rows on (model, version, feature[,
-    level]); Spark picks the join strategy from the sizes at run time.  A
-    record's score is null when any of its card's features finds no weight.
-    """
-    rows = cards.dropDuplicates()
-    levels = rows.where(F.col("kind") == "level").select(
-        F.col("model_name").alias("_m"), F.col("version").alias("_v"), "feature", "category", "weight")
-    nums = rows.where(F.col("kind") == "numeric").select(
-        F.col("model_name").alias("_m"), F.col("version").alias("_v"), "feature", "weight", "min_value", "value_range")
-    icpt = rows.where(F.col("kind") == "intercept").groupBy(
-        F.col("model_name").alias("_m"), F.col("version").alias("_v")).agg(F.first("weight").alias("_b"))
-    need = rows.where(F.col("kind").isin("level", "numeric")).groupBy(
-        F.col("model_name").alias("_m"), F.col("version").alias("_v")).agg(F.count_distinct("feature").alias("_k"))
-    base = df.select(key, F.col(model).alias("_m"), F.col(version).alias("_v"), *categorical,
-                     *[F.col(c).cast("double").alias(c) for c in numeric])
-    lv = base.unpivot([key, "_m", "_v"], categorical, "feature", "category").join(
-        levels, ["_m", "_v", "feature", "category"]).select(key, "feature", "weight")
-    nv = base.unpivot([key, "_m", "_v"], numeric, "feature", "x").join(nums, ["_m", "_v", "feature"]).select(
-        key, "feature", (F.col("weight") * F.when(
-            F.col("value_range") == 0, F.when(F.col("x").isNotNull(), 0.5)).otherwise(
-            (F.col("x") - F.col("min_value")) / F.nullif("value_range", F.lit(0.0)))).alias("weight"))
-    terms = lv.unionByName(nv).groupBy(key).agg(F.sum("weight").alias("_s"), F.count("weight").alias("_n"))
-    out = base.select(key, "_m", "_v").join(icpt, ["_m", "_v"], "left").join(need, ["_m", "_v"], "left") \
-        .join(terms, key, "left")
-    # each feature of the card yields at most one term; all must be present
-    complete = F.coalesce(F.col("_n"), F.lit(0)) == F.coalesce(F.col("_k"), F.lit(0))
-    z = F.when(complete & F.col("_b").isNotNull(), F.col("_b") + F.coalesce(F.col("_s"), F.lit(0.0)))
-    return out.select(key, z.alias("z"))

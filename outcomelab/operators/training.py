@@ -35,8 +35,8 @@ class FittedModel:
     model: GeneralizedLinearRegressionModel
     rows: list[tuple]  # scorecard rows (kind, feature, category, weight, min_value, value_range)
 
-    def scorecard(self, name: str = "trained", version: int = 0) -> Scorecard:
-        card = Scorecard(name, version, None)
+    def scorecard(self) -> Scorecard:
+        card = Scorecard()
         for kind, feature, category, weight, lo, rng in self.rows:
             if kind == "intercept":
                 card.intercept = weight

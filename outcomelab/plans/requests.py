@@ -14,12 +14,11 @@ from outcomelab.functions.envelopes import decode_envelope
 from outcomelab.functions.ids import record_key, utc_day
 from outcomelab.operators.dictionary import CANON_PREFIX, Dictionary, compact_sorted, with_canonical
 from outcomelab.operators.scoring import (
-    Scorecard, ScorecardTooLarge, asof_version_expr, confidence, latest_version_expr, load_scorecards, load_versions,
-    predicted_class, score_by_join, sigmoid, z_expr)
+    confidence, pack_scorecards, predicted_class, score, sigmoid, terms_of, with_terms)
 from outcomelab.operators.upsert import upsert_latest
 from outcomelab.plans.store import load_dictionary, store_log
-from outcomelab.session import read_table
-from outcomelab.sources.tables import exists
+from outcomelab.session import read_table, work_dir
+from outcomelab.sources.tables import exists, read_current, write_version
 from outcomelab.spec import SURVEY
 
 S = SURVEY
@@ -40,76 +39,69 @@ def decode_requests(requests: DataFrame, d: Dictionary) -> DataFrame:
     return staged.withColumn("errors", F.when(F.col("parse_ok"), errs).otherwise(F.array().cast("array<string>")))
 
 
-def score_requests(requests: DataFrame, d: Dictionary, cards: dict[tuple[str, int], Scorecard],
-                   as_of: bool = False, table: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """``(scored, rejected)``: accepted requests scored with their model's version, and rejects with reasons.
+ACCEPTED, REJECTED = "accepted", "rejected"
+_SCORED = ("request_id", "received_at", "origin", "model_name", "version", "p_positive", "predicted", "confidence")
 
-    The version is the model's latest, or with ``as_of`` the latest published
-    at or before the request's arrival.  Replays (same request_id) appear once.
-    ``cards`` are compiled scorecards; when ``table`` is given instead (a
-    scorecard table too large to compile, with ``cards`` holding versions
-    only), scores come from joining the requests with its rows.
+
+def judge_requests(requests: DataFrame, d: Dictionary, cards: DataFrame, as_of: bool = False) -> DataFrame:
+    """Each request once, scored or set aside: ``outcome``, the prediction columns and sorted ``reasons``.
+
+    ``cards`` are scorecard rows.  The version is the highest of the model that the request
+    names, or with ``as_of`` the highest one published when it arrived.  Requests are decoded
+    and scored first; replays are exact copies and go once only these columns are left, which
+    also keeps filters on the outcome from being pushed under the decoding.
     """
     dec = decode_requests(requests, d)
-    model = F.col("model_name")
-    version = asof_version_expr(cards, model, F.col("received_at")) if as_of else latest_version_expr(cards, model)
-    dec = dec.withColumns({"version": version, "_known": latest_version_expr(cards, model).isNotNull()})
-    known = F.col("_known")
-    extra = compact_sorted([F.when(~known, F.lit("unknown_model")),
-                            F.when(known & F.col("version").isNull(), F.lit("no_version_in_force"))])
+    terms = terms_of(pack_scorecards(cards, S.categorical, S.numeric), as_of)
+    dec = with_terms(dec, terms, F.col("model_name"), F.col("received_at") if as_of else None)
+    extra = compact_sorted([F.when(~F.col("_known"), F.lit("unknown_model")),
+                            F.when(F.col("_known") & F.col("version").isNull(), F.lit("no_version_in_force"))])
     reasons = F.when(~F.col("parse_ok"), F.array(F.lit("malformed_body"))).otherwise(
         F.sort_array(F.concat(F.col("errors"), extra)))
-    # replays are exact copies; collapsing them here also keeps the filters below
-    # from being pushed under the decoding projection (where each reference
-    # would parse the body again)
-    dec = dec.withColumn("reasons", reasons).dropDuplicates(["request_id"])
-    ok = dec.where(F.size("reasons") == 0)
-    canon = {f: F.col(CANON_PREFIX + f) for f in _TEXT_PREDICTORS}
-    if table is None:
-        z = z_expr(cards, model, F.col("version"), canon)
-        scored = ok.select("request_id", "received_at", "origin", "model_name", "version", sigmoid(z).alias("p_positive"))
-    else:
-        fields = ok.select("request_id", "model_name", "version", *[canon[f].alias(f) for f in S.categorical],
-                           *S.numeric)
-        zs = score_by_join(fields, table, "request_id", "model_name", "version", list(S.categorical), list(S.numeric))
-        scored = ok.select("request_id", "received_at", "origin", "model_name", "version").join(zs, "request_id") \
-            .select("request_id", "received_at", "origin", "model_name", "version", sigmoid(F.col("z")).alias("p_positive"))
-    scored = scored.withColumn("predicted", predicted_class(F.col("p_positive"), S.positive, S.negative))
-    scored = scored.withColumn("confidence", confidence(F.col("p_positive"), F.col("predicted"), S.positive))
-    rejected = dec.where(F.size("reasons") > 0).select("request_id", "received_at", "origin", "model_name", "reasons")
-    return scored, rejected
-
-
-def _requests(spark: SparkSession, data_dir: str):
-    d = load_dictionary(spark, data_dir)
-    cards = load_scorecards(read_table(spark, data_dir, "scorecards"))
-    return read_table(spark, data_dir, "score_requests"), d, cards
+    p = sigmoid(score(F.col("weights"), S.categorical, S.numeric, {f: F.col(CANON_PREFIX + f) for f in _TEXT_PREDICTORS}))
+    judged = dec.select("request_id", "received_at", "origin", "model_name", "version", p.alias("p_positive"),
+                        reasons.alias("reasons")).dropDuplicates(["request_id"])
+    judged = judged.withColumn("predicted", predicted_class(F.col("p_positive"), S.positive, S.negative))
+    judged = judged.withColumn("confidence", confidence(F.col("p_positive"), F.col("predicted"), S.positive))
+    outcome = F.when(F.size("reasons") == 0, ACCEPTED).otherwise(REJECTED)
+    return judged.select(*_SCORED, "reasons", outcome.alias("outcome"))
 
 
-def _score_stored(spark: SparkSession, data_dir: str, as_of: bool):
-    """Score the stored requests, compiling the scorecards when they fit and joining otherwise."""
-    req = read_table(spark, data_dir, "score_requests")
-    d = load_dictionary(spark, data_dir)
-    table = read_table(spark, data_dir, "scorecards")
-    try:
-        return score_requests(req, d, load_scorecards(table), as_of)
-    except ScorecardTooLarge:
-        return score_requests(req, d, load_versions(table), as_of, table=table)
+def predictions(judged: DataFrame) -> DataFrame:
+    return judged.where(F.col("outcome") == ACCEPTED).select(*_SCORED)
+
+
+def rejections(judged: DataFrame) -> DataFrame:
+    return judged.where(F.col("outcome") == REJECTED).select("request_id", "received_at", "origin", "model_name", "reasons")
+
+
+def _judged(spark: SparkSession, data_dir: str, as_of: bool = False) -> DataFrame:
+    return judge_requests(read_table(spark, data_dir, "score_requests"), load_dictionary(spark, data_dir),
+                          read_table(spark, data_dir, "scorecards"), as_of)
+
+
+def score_batch(judged: DataFrame, out_dir: str) -> DataFrame:
+    """Writes predictions and rejected requests in one pass and returns the predictions read back.
+
+    They are partitions ``outcome=accepted`` and ``outcome=rejected`` of the table's next version.
+    """
+    write_version(judged, out_dir, ["outcome"])
+    return predictions(read_current(judged.sparkSession, out_dir, judged.schema))
 
 
 def score_batch_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every stored request with the current version of the model it names."""
-    return _score_stored(spark, data_dir, as_of=False)[0]
+    """Score every stored request with the current version of the model it names, and write the result."""
+    return score_batch(_judged(spark, data_dir), work_dir(spark, "predictions"))
 
 
 def score_asof_version_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every stored request with the model version in force when it arrived."""
-    return _score_stored(spark, data_dir, as_of=True)[0]
+    return predictions(_judged(spark, data_dir, as_of=True))
 
 
 def predicted_rate_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily volume and predicted-positive share per model version."""
-    scored = _score_stored(spark, data_dir, as_of=True)[0]
+    scored = predictions(_judged(spark, data_dir, as_of=True))
     pos = F.col("predicted") == S.positive
     return scored.groupBy("model_name", "version", utc_day(F.col("received_at")).alias("day")).agg(
         F.count("*").alias("n_scored"), F.count_if(pos).alias("n_predicted_positive"),
@@ -180,12 +172,12 @@ def approx_distinct_records_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 def origin_request_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per origin host: rows, distinct requests, rejected requests and active period."""
-    req, d, cards = _requests(spark, data_dir)
+    req = read_table(spark, data_dir, "score_requests")
     origin = F.when(F.col("origin") == "", F.lit("unknown")).otherwise(F.col("origin"))
     base = req.groupBy(origin.alias("origin")).agg(
         F.count("*").alias("n_rows"), F.count_distinct("request_id").alias("n_requests"),
         F.min("received_at").alias("first_seen"), F.max("received_at").alias("last_seen"))
-    rejected = score_requests(req, d, cards)[1]
+    rejected = rejections(_judged(spark, data_dir))
     rej = rejected.groupBy(origin.alias("origin")).agg(F.count("*").alias("n_rejected"))
     return base.join(rej, "origin", "left").select(
         "origin", "n_rows", "n_requests", F.coalesce("n_rejected", F.lit(0)).alias("n_rejected"),
@@ -216,18 +208,27 @@ def feedback_reasons(decoded: DataFrame, d: Dictionary) -> Column:
         F.sort_array(F.concat(errs, compact_sorted([missing_id]))))
 
 
-def accepted_feedback(events: DataFrame, d: Dictionary) -> tuple[DataFrame, DataFrame]:
-    """``(store_rows, rejected)``: accepted events as store rows (keeping ``event_id``) and rejects with reasons."""
+def judge_feedback(events: DataFrame, d: Dictionary) -> DataFrame:
+    """Each event once: ``event_id, origin, reasons, outcome`` and its columns as a store row."""
     dec, _ = with_canonical(decode_feedback(events), d, S.text_columns)
-    # replays are exact copies; collapsing them before filtering also keeps the
-    # filters from being pushed under the decoding projection
-    dec = dec.withColumn("reasons", feedback_reasons(dec, d)).dropDuplicates(["event_id"])
-    ok = dec.where(F.size("reasons") == 0)
-    rows = ok.select("event_id", F.col("record_id").alias(S.key),
-                     *[F.col(CANON_PREFIX + c).alias(c) if c not in S.numeric else F.col(c) for c in S.value_columns],
-                     F.col("received_at").alias(S.write_time))
-    rejected = dec.where(F.size("reasons") > 0).select("event_id", "received_at", "origin", "reasons")
-    return rows, rejected
+    # replays are exact copies; collapsing them here also keeps filters on the
+    # outcome from being pushed under the decoding projection
+    judged = dec.select(
+        "event_id", "origin", feedback_reasons(dec, d).alias("reasons"), F.col("record_id").alias(S.key),
+        *[F.col(CANON_PREFIX + c).alias(c) if c not in S.numeric else F.col(c) for c in S.value_columns],
+        F.col("received_at").alias(S.write_time)).dropDuplicates(["event_id"])
+    return judged.withColumn("outcome", F.when(F.size("reasons") == 0, ACCEPTED).otherwise(REJECTED))
+
+
+def split_feedback(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(store_rows, rejected)``: accepted events as store rows (keeping ``event_id``) and rejects with reasons."""
+    rows = judged.where(F.col("outcome") == ACCEPTED).select("event_id", *S.stored_columns)
+    return rows, judged.where(F.col("outcome") == REJECTED).select(
+        "event_id", F.col(S.write_time).alias("received_at"), "origin", "reasons")
+
+
+def accepted_feedback(events: DataFrame, d: Dictionary) -> tuple[DataFrame, DataFrame]:
+    return split_feedback(judge_feedback(events, d))
 
 
 def feedback_batch_ingest(spark: SparkSession, data_dir: str, store_dir: str) -> DataFrame:
@@ -294,7 +295,6 @@ def _shortest_text(x: Column) -> Column:
 
 def feedback_batch_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the posted records into a new store folder (twice: the rerun appends nothing)."""
-    from outcomelab.session import work_dir
     store_dir = work_dir(spark, "feedback-store")
     feedback_batch_ingest(spark, data_dir, store_dir)
     return feedback_batch_ingest(spark, data_dir, store_dir)
@@ -304,11 +304,11 @@ def rejected_records_summary_job(spark: SparkSession, data_dir: str) -> DataFram
     """Rejected records counted by source (store, feedback, request) and reason."""
     from outcomelab.operators.dictionary import validate
     from outcomelab.plans.store import resolved_store
-    req, d, cards = _requests(spark, data_dir)
+    d = load_dictionary(spark, data_dir)
     store = validate(resolved_store(store_log(spark, data_dir)), d, S).where(~F.col("accepted")) \
         .select(F.lit("store").alias("source"), F.col("errors").alias("reasons"))
     _, fb = accepted_feedback(read_table(spark, data_dir, "feedback_events"), d)
-    _, rq = score_requests(req, d, cards)
+    rq = rejections(_judged(spark, data_dir))
     union = store.unionByName(fb.select(F.lit("feedback").alias("source"), "reasons")) \
         .unionByName(rq.select(F.lit("request").alias("source"), "reasons"))
     return union.select("source", F.explode("reasons").alias("reason")).groupBy("source", "reason") \
@@ -317,8 +317,7 @@ def rejected_records_summary_job(spark: SparkSession, data_dir: str) -> DataFram
 
 def request_rejections_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scoring requests set aside by batch scoring, one per request id, with sorted reasons."""
-    req, d, cards = _requests(spark, data_dir)
-    return score_requests(req, d, cards)[1]
+    return rejections(_judged(spark, data_dir))
 
 
 # ----- reference SQL (DuckDB) ----------------------------------------------------

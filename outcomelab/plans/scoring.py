@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 
 from outcomelab.operators import evaluation as E
 from outcomelab.operators.scoring import (
-    ScorecardTooLarge, confidence, latest_versions, load_scorecards, load_versions, predicted_class, score_by_join,
-    score_with, sigmoid, z_expr)
+    confidence, pack_scorecards, predicted_class, score, sigmoid, terms_of, with_terms)
 from outcomelab.plans.store import CURRENT_VALID_SQL, current_valid_rows
-from outcomelab.session import read_table
+from outcomelab.session import materialize, read_table
 from outcomelab.spec import SURVEY
 
 S = SURVEY
@@ -23,29 +22,23 @@ MODEL = "cardiac_risk"
 THRESHOLDS = tuple(round(0.05 * i, 2) for i in range(1, 20))
 
 
-def scorecards(spark: SparkSession, data_dir: str):
-    return load_scorecards(read_table(spark, data_dir, "scorecards"))
+def _records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current records, written first.
 
+    Joined as they are, Spark would derive conditions for the join from the dictionary checks of
+    all columns, in every combination of their old and new names, which takes longer than to score.
+    """
+    return materialize(current_valid_rows(spark, data_dir).select(S.key, S.label, *S.predictors), "current-records")
 
-def _scored_current(spark: SparkSession, data_dir: str, model: str = MODEL) -> DataFrame:
-    """Current records with ``z``, ``p_negative`` and ``p_positive`` from the model's latest scorecard.
 
-    Scorecards are compiled into the projection; a table above the compile
-    bound is scored by joining the records with its rows instead.
-    """
-    rows = current_valid_rows(spark, data_dir)
-    try:
-        cards = scorecards(spark, data_dir)
-    except ScorecardTooLarge:
-        table = read_table(spark, data_dir, "scorecards")
-        version = latest_versions(load_versions(table))[model]
-        tagged = rows.withColumns({"_m": F.lit(model), "_v": F.lit(version)})
-        z = score_by_join(tagged, table, S.key, "_m", "_v", list(S.categorical), list(S.numeric))
-        scored = rows.select(S.key, S.label).join(z, S.key)
-        return scored.select(S.key, S.label, "z", (F.lit(1.0) - sigmoid(F.col("z"))).alias("p_negative"),
-                             sigmoid(F.col("z")).alias("p_positive"))
-    card = cards[(model, latest_versions(cards)[model])]
-    return score_with(rows, card, S.key, carry=[S.label])
+def _scored_current(spark: SparkSession, data_dir: str, model: str = MODEL) -> DataFrame:
+    """Current records with ``z``, ``p_negative`` and ``p_positive`` from the model's latest scorecard."""
+    cards = read_table(spark, data_dir, "scorecards").where(F.col("model_name") == model)
+    terms = terms_of(pack_scorecards(cards, S.categorical, S.numeric))
+    rows = with_terms(_records(spark, data_dir), terms, F.lit(model))
+    scored = rows.select(S.key, S.label, score(F.col("weights"), S.categorical, S.numeric).alias("z"))
+    p = sigmoid(F.col("z"))
+    return scored.select(S.key, S.label, "z", (F.lit(1.0) - p).alias("p_negative"), p.alias("p_positive"))
 
 
 def score_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,13 +87,13 @@ def threshold_sweep_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scorecard_auc_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-in AUC of every published scorecard version on the current records."""
-    cards = scorecards(spark, data_dir)
-    rows = current_valid_rows(spark, data_dir)
-    versions = F.array(*[F.struct(F.lit(name).alias("model_name"), F.lit(v).alias("version"))
-                         for (name, v) in sorted(cards)])
-    long = rows.select(S.label, *S.predictors, F.inline(versions))
-    long = long.select(S.label, "model_name", "version",
-                       sigmoid(z_expr(cards, F.col("model_name"), F.col("version"))).alias("p"))
+    packed = pack_scorecards(read_table(spark, data_dir, "scorecards"), S.categorical, S.numeric)
+    versions = F.array(*[F.struct(F.lit(r["model_name"]).alias("model_name"), F.lit(r["version"]).alias("version"))
+                         for r in packed.select("model_name", "version").collect()])
+    # the job reports on every record under every version, so rows multiply by design
+    every = _records(spark, data_dir).select(S.label, *S.predictors, F.inline(versions))
+    long = every.join(packed, ["model_name", "version"]).select(S.label, "model_name", "version",
+                        sigmoid(score(F.col("weights"), S.categorical, S.numeric)).alias("p"))
     out = E.auc(long, ["model_name", "version"], "p", F.col(S.label) == S.positive)
     return out.select("model_name", "version", "n_scored", "n_positive", "auc")
 

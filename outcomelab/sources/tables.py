@@ -64,9 +64,10 @@ def write_version(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return version
 
 
-def read_current(spark: SparkSession, path: str) -> DataFrame:
-    """The highest complete version of a versioned table."""
+def read_current(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """The highest complete version of a versioned table; a partitioned one without rows needs its ``schema``."""
     versions = _versions(spark, path)
     if not versions:
         raise FileNotFoundError(f"no complete version under {path}")
-    return spark.read.parquet(f"{path}/v={versions[-1]}")
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(f"{path}/v={versions[-1]}")

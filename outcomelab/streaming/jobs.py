@@ -10,8 +10,10 @@
 
 Micro-batches are written with ``foreachBatch`` into a folder named by the
 batch id, replacing that folder: a batch replayed after a failure rewrites
-the same files, so output is exactly once.  Replays of one event in
-different batches are exact copies and collapse when the output is read.
+the same files, so output is exactly once.  One write holds accepted and
+rejected rows as partitions by ``outcome``, so each body is decoded once.
+Replays of one event in different batches are exact copies and collapse when
+the output is read.
 """
 
 from __future__ import annotations
@@ -24,9 +26,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from outcomelab.functions.ids import utc_day
 from outcomelab.operators.dictionary import Dictionary
-from outcomelab.operators.scoring import Scorecard
 from outcomelab.operators.upsert import latest_by_key
-from outcomelab.plans.requests import accepted_feedback, score_requests
+from outcomelab.plans.requests import accepted_feedback, judge_feedback, judge_requests, predictions, split_feedback
+from outcomelab.session import scratch
 from outcomelab.sources.tables import write_version
 from outcomelab.spec import SURVEY
 
@@ -41,42 +43,44 @@ def _start(df: DataFrame, batch_fn, checkpoint: str, available_now: bool, name:
 
 def start_feedback_ingest(events: DataFrame, d: Dictionary, out_dir: str, checkpoint: str,
                           available_now: bool = False) -> StreamingQuery:
-    """Accepted events to ``out_dir/feedback``, rejects (with reasons) to ``out_dir/rejected``.
+    """Accepted events as store rows, and rejected ones with reasons, to ``out_dir/feedback``.
 
     The stream log is kept apart from bulk-loaded files; :func:`streamed_store`
     resolves it to one row per record id.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows, rejected = accepted_feedback(batch, d)
-        rows.write.mode("overwrite").parquet(f"{out_dir}/feedback/batch={batch_id}")
-        rejected.write.mode("overwrite").parquet(f"{out_dir}/rejected/batch={batch_id}")
+        judge_feedback(batch, d).write.mode("overwrite").partitionBy("outcome").parquet(f"{out_dir}/feedback/batch={batch_id}")
     return _start(events, write_batch, checkpoint, available_now, "feedback_ingest")
 
 
+def streamed_feedback(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """``(store_rows, rejected)`` of all batches so far."""
+    return split_feedback(spark.read.parquet(f"{out_dir}/feedback"))
+
+
 def streamed_store(spark: SparkSession, out_dir: str) -> DataFrame:
     """One row per record id: the accepted event with the latest arrival, ties by the greater event id."""
-    log = spark.read.parquet(f"{out_dir}/feedback")
+    log = streamed_feedback(spark, out_dir)[0]
     latest = latest_by_key(log, S.key, [S.write_time, "event_id"], carry=S.value_columns)
     return latest.select(*S.stored_columns)
 
 
-def start_request_scoring(requests: DataFrame, d: Dictionary, cards: Callable[[], dict[tuple[str, int], Scorecard]],
+def start_request_scoring(requests: DataFrame, d: Dictionary, cards: Callable[[], DataFrame],
                           out_dir: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
-    """Predictions (append-only, stamped with the model version) and rejects, per micro-batch.
+    """Predictions stamped with the model version, and rejected requests with reasons, to ``out_dir/requests``.
 
-    ``cards`` is called for every batch, so versions published while the stream runs come into force.
+    ``cards`` reads the scorecard rows for every batch, so versions published while the stream runs come into force.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        scored, rejected = score_requests(batch, d, cards(), as_of=True)
-        scored.write.mode("overwrite").parquet(f"{out_dir}/predictions/batch={batch_id}")
-        rejected.write.mode("overwrite").parquet(f"{out_dir}/rejected/batch={batch_id}")
+        with scratch():
+            judge_requests(batch, d, cards(), as_of=True).write.mode("overwrite").partitionBy("outcome").parquet(
+                f"{out_dir}/requests/batch={batch_id}")
     return _start(requests, write_batch, checkpoint, available_now, "request_scoring")
 
 
 def streamed_predictions(spark: SparkSession, out_dir: str) -> DataFrame:
     """Each request's prediction once (replays in other batches are identical copies)."""
-    p = spark.read.parquet(f"{out_dir}/predictions").drop("batch")
-    return p.dropDuplicates(["request_id"])
+    return predictions(spark.read.parquet(f"{out_dir}/requests")).dropDuplicates(["request_id"])
 
 
 def _complete_to(path: str):
