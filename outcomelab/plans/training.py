@@ -234,6 +234,12 @@ def refit_full_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return refit_full(spark, merged_valid_rows(spark, data_dir)).table(spark)
 
 
+def published_scorecards(spark: SparkSession, published_dir: str, earlier: DataFrame) -> DataFrame:
+    """The scorecard rows of ``earlier`` and of all models published under ``published_dir``."""
+    path = f"{published_dir}/scorecards"
+    return earlier.unionByName(spark.read.parquet(path)) if exists(spark, path) else earlier
+
+
 def publish(spark: SparkSession, fitted: FittedModel, published_dir: str, existing: DataFrame,
             model_name: str = MODEL) -> DataFrame:
     """Append the model's rows under the next version of ``model_name`` and save the fitted model.
@@ -242,8 +248,7 @@ def publish(spark: SparkSession, fitted: FittedModel, published_dir: str, existi
     one above the highest of that name, and earlier rows are never rewritten.
     """
     cards_path = f"{published_dir}/scorecards"
-    if exists(spark, cards_path):
-        existing = existing.unionByName(spark.read.parquet(cards_path))
+    existing = published_scorecards(spark, published_dir, existing)
     top = existing.where(F.col("model_name") == model_name).agg(F.max("version")).first()[0]
     version = int(top or 0) + 1
     now = datetime.now(timezone.utc).replace(microsecond=0)

@@ -51,23 +51,28 @@ def has_version(spark: SparkSession, path: str) -> bool:
     return bool(_versions(spark, path))
 
 
-def write_version(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
+def write_version(df: DataFrame, path: str, partition_by: list[str] | None = None, storage_format: str = "parquet") -> int:
     """Write ``df`` as the next version of the table at ``path`` and return its number.
 
     The number of a write that failed isn't used again, so its leftovers don't block the next one.
     """
     version = max(_versions(df.sparkSession, path, complete=False), default=0) + 1
-    w = df.write.mode("errorifexists")
+    w = df.write.mode("errorifexists").format(storage_format)
     if partition_by:
         w = w.partitionBy(*partition_by)
-    w.parquet(f"{path}/v={version}")
+    w.save(f"{path}/v={version}")
     return version
 
 
-def read_current(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """The highest complete version of a versioned table; a partitioned one without rows needs its ``schema``."""
+def current_path(spark: SparkSession, path: str) -> str:
+    """The folder of the highest complete version of a versioned table."""
     versions = _versions(spark, path)
     if not versions:
         raise FileNotFoundError(f"no complete version under {path}")
+    return f"{path}/v={versions[-1]}"
+
+
+def read_current(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """The highest complete version of a versioned table; a partitioned one without rows needs its ``schema``."""
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(f"{path}/v={versions[-1]}")
+    return reader.parquet(current_path(spark, path))

@@ -124,7 +124,7 @@ def test_bulk_load_ids_unique_and_stable(spark, sf_dir, tmp_path):
     again = {(r.file_name, r.line_no): r.id for r in bulk_load_csv(spark, sf_dir, store, "9").collect()}
     assert again == {(r.file_name, r.line_no): r.id for r in rows}
     scanned = csv_scan_job(spark, sf_dir).count()
-    rejected = spark.read.parquet(f"{store}/bulk_rejected").where("NOT array_contains(reasons, 'bad_field_count')").count()
+    rejected = read_current(spark, f"{store}/rejected_lines/load-9").where("NOT array_contains(reasons, 'field_count')").count()
     assert len(rows) + rejected == scanned
 
 
