@@ -6,7 +6,7 @@ import pytest
 
 from tests.compare import assert_same
 
-MODULES = ["store", "profiles", "scoring", "requests", "training", "loading"]
+MODULES = ["store", "profiles", "scoring", "requests", "training", "loading", "quality"]
 
 
 def _cases():
