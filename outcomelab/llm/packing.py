@@ -46,6 +46,7 @@ REMEMBERED = 4_000_000
 #: Letters that stay one letter when normalised, and marks that may follow a word.
 _PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]{1,64})([.,;:!?]*)")
 _WORD_END = "</w>"
+_SLOT_BITS = 20
 
 
 class Merges:
@@ -63,6 +64,23 @@ class Merges:
         self.order = np.argsort(pairs)
         self.pairs = pairs[self.order]
         self.joined = np.array([vocabulary[a + b] for a, b in merges])
+        # Where a pair stands in the sorted list, by a hash of it; -1 where several pairs share a slot.
+        slots, counts = np.unique(self._slot(self.pairs), return_counts=True)
+        self.table = np.full(1 << _SLOT_BITS, len(pairs), np.int32)
+        self.table[self._slot(self.pairs)] = np.arange(len(pairs))
+        self.table[slots[counts > 1]] = -1
+
+    @staticmethod
+    def _slot(pairs: np.ndarray) -> np.ndarray:
+        return (pairs.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _SLOT_BITS)
+
+    def rank(self, pairs: np.ndarray) -> np.ndarray:
+        """The place of each pair in the order of merges; the number of merges where it isn't one."""
+        found = self.table[self._slot(pairs)]
+        shared = np.flatnonzero(found < 0)
+        found[shared] = np.searchsorted(self.pairs, pairs[shared])
+        np.minimum(found, len(self.pairs) - 1, out=found)
+        return np.where(self.pairs[found] == pairs, self.order[found], len(self.pairs))
 
     def encode(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words, and where those of each word end."""
@@ -73,9 +91,7 @@ class Merges:
         place, stays, live = np.arange(len(ids)), np.ones(len(ids), bool), ids
         word, never = np.repeat(np.arange(len(words)), sizes), len(self.pairs)
         while len(live) > 1:
-            pairs = live[:-1] * self.size + live[1:]
-            found = np.minimum(np.searchsorted(self.pairs, pairs), never - 1)
-            rank = np.where((self.pairs[found] == pairs) & (word[:-1] == word[1:]), self.order[found], never)
+            rank = np.where(word[:-1] == word[1:], self.rank(live[:-1] * self.size + live[1:]), never)
             # The first of the best pairs of each word: its rank, and then its place, are the lowest.
             heads = np.flatnonzero(np.concatenate(([True], word[1:] != word[:-1])))
             code = np.append(rank, never) * len(live) + np.arange(len(live))
