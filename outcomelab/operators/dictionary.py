@@ -1,8 +1,7 @@
 """The data dictionary: category levels, numeric ranges and recode values.
 
 The dictionary is a small, fixed table (one row per field and level).  It is
-read once, checked against a size bound, and compiled into literal lookup maps
-so that canonical spelling and validation run inside whole-stage code
+read once and compiled into literal lookup maps so that canonical spelling and validation run inside whole-stage code
 generation with no join and no shuffle.
 """
 
