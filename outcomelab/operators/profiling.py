@@ -180,24 +180,28 @@ def density_binned(df: DataFrame, features: Sequence[str], spec: SurveySpec) ->
     """Approximate kernel density for large inputs.
 
     Each value's weight is split linearly between the two nearest points of a
-    lattice with spacing ``h / 256`` anchored at the cohort minimum, so the
-    number of kernels per cohort is bounded by the value range over the
-    bandwidth, not by the row count.  The grid (bandwidth, minimum, maximum)
-    is computed exactly, so grid positions equal the exact density's.
+    lattice with spacing ``h / 256`` anchored at the cohort minimum.  Values are
+    binned where they are read, so what is shuffled is bounded by the value range
+    over the bandwidth, not by the number of rows or distinct values.  The grid
+    comes from one exact aggregate.
     """
-    counts = value_counts(df, features, spec)
-    grid = kde_grid(counts)
-    step = F.col("h") / BINS_PER_BANDWIDTH
+    long = numeric_long(df, features, spec).where(F.col("v").isNotNull())
+    moments = long.groupingSets([["feature", spec.label], ["feature"]], "feature", spec.label).agg(
+        F.count("*").alias("n"), F.stddev_samp("v").alias("sd"), F.min("v").alias("lo"), F.max("v").alias("hi"),
+        F.grouping(spec.label).alias("_g"))
+    grid = moments.where((F.col("n") >= 2) & (F.col("hi") > F.col("lo"))).select(
+        "feature", F.when(F.col("_g") == 1, F.lit(TOTAL)).otherwise(F.col(spec.label)).alias("cohort"), "n", "lo", "hi",
+        (F.col("sd") * F.pow(F.col("n").cast("double"), F.lit(-0.2))).alias("h"))
     # one row per (feature, cohort)
-    placed = counts.join(F.broadcast(grid.select("feature", "cohort", "lo", "h")), ["feature", "cohort"]) \
-        .select("feature", "cohort", "c", "lo", step.alias("step"), ((F.col("v") - F.col("lo")) / step).alias("b"))
-    j = F.floor("b")
-    frac = F.col("b") - j
-    lower = placed.select("feature", "cohort", j.alias("j"), "lo", "step", (F.col("c") * (1 - frac)).alias("w"))
-    upper = placed.select("feature", "cohort", (j + 1).alias("j"), "lo", "step", (F.col("c") * frac).alias("w"))
-    pooled = lower.unionByName(upper).groupBy("feature", "cohort", "j").agg(
-        F.sum("w").alias("c"), F.first("lo").alias("lo"), F.first("step").alias("step"))
-    points = pooled.where(F.col("c") > 0).select(
+    spacing = F.broadcast(grid.select("feature", "cohort", "lo", (F.col("h") / BINS_PER_BANDWIDTH).alias("step")))
+    cohorts = F.explode(F.array(F.col(spec.label), F.lit(TOTAL))).alias("cohort")
+    placed = long.select("feature", "v", cohorts).join(spacing, ["feature", "cohort"]).select(
+        "feature", "cohort", ((F.col("v") - F.col("lo")) / F.col("step")).alias("b")).select(
+        "feature", "cohort", F.floor("b").alias("j"), (F.col("b") - F.floor("b")).alias("part"))
+    bins = placed.groupBy("feature", "cohort", "j").agg(F.sum(1 - F.col("part")).alias("lower"), F.sum("part").alias("upper"))
+    ends = F.inline(F.array(F.struct(F.col("j").alias("j"), F.col("lower").alias("c")), F.struct((F.col("j") + 1).alias("j"), F.col("upper").alias("c"))))
+    pooled = bins.select("feature", "cohort", ends).groupBy("feature", "cohort", "j").agg(F.sum("c").alias("c"))
+    points = pooled.where(F.col("c") > 0).join(spacing, ["feature", "cohort"]).select(
         "feature", "cohort", (F.col("lo") + F.col("j") * F.col("step")).alias("v"), "c")
     return kde_on_grid(points, grid)
 

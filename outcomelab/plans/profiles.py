@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from outcomelab.operators import profiling as P
 from outcomelab.plans.store import CURRENT_VALID_SQL, current_valid_rows, load_dictionary, store_log, valid_current
+from outcomelab.session import materialize
 from outcomelab.spec import SURVEY
 
 S = SURVEY
@@ -99,7 +100,8 @@ def density_by_label_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def density_binned_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kernel densities on the same grid, approximated by linear binning."""
     d, rows = _current(spark, data_dir)
-    return P.density_binned(P.with_age(rows, d, S), S.density_features, S)
+    values = P.with_age(rows, d, S).select(S.label, *S.density_features)
+    return P.density_binned(materialize(values, "density-values"), S.density_features, S)  # read for the grid and for the bins
 
 
 def correlation_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
