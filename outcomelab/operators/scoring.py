@@ -92,7 +92,7 @@ def score(weights: Column, categorical: Sequence[str], numeric: Sequence[str],
 
 @dataclass
 class Scorecard:
-    """The scorecard of one model that was just fitted, as an expression over raw columns."""
+    """One scorecard as an expression over raw columns."""
 
     intercept: float = 0.0
     numeric: list[tuple[str, float, float, float]] = field(default_factory=list)  # feature, weight, min, range
@@ -114,6 +114,21 @@ class Scorecard:
         return z
 
 
+def latest_scorecard(cards: DataFrame, model: str) -> Scorecard:
+    """The highest version of a model."""
+    own = cards.where(F.col("model_name") == model)
+    last = own.agg(F.max("version")).first()[0]
+    card = Scorecard()
+    for r in own.where(F.col("version") == last).dropDuplicates().collect():
+        if r["kind"] == "intercept":
+            card.intercept = r["weight"]
+        elif r["kind"] == "numeric":
+            card.numeric.append((r["feature"], r["weight"], r["min_value"], r["value_range"]))
+        else:
+            card.levels.setdefault(r["feature"], {})[r["category"]] = r["weight"]
+    return card
+
+
 def sigmoid(z: Column) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
 

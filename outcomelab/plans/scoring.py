@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from outcomelab.operators import evaluation as E
 from outcomelab.operators.scoring import (
-    confidence, pack_scorecards, predicted_class, score, sigmoid, terms_of, with_terms)
+    confidence, latest_scorecard, pack_scorecards, predicted_class, score, sigmoid)
 from outcomelab.plans.store import CURRENT_VALID_SQL, current_valid_rows
 from outcomelab.session import materialize, read_table
 from outcomelab.spec import SURVEY
@@ -32,11 +32,13 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scored_current(spark: SparkSession, data_dir: str, model: str = MODEL) -> DataFrame:
-    """Current records with ``z``, ``p_negative`` and ``p_positive`` from the model's latest scorecard."""
-    cards = read_table(spark, data_dir, "scorecards").where(F.col("model_name") == model)
-    terms = terms_of(pack_scorecards(cards, S.categorical, S.numeric))
-    rows = with_terms(_records(spark, data_dir), terms, F.lit(model))
-    scored = rows.select(S.key, S.label, score(F.col("weights"), S.categorical, S.numeric).alias("z"))
+    """Current records with ``z``, ``p_negative`` and ``p_positive`` from the model's latest scorecard.
+
+    One scorecard has as many rows as the predictors have levels, whatever the number of others.  It
+    becomes part of the projection, so records are neither written nor joined.
+    """
+    z = latest_scorecard(read_table(spark, data_dir, "scorecards"), model).z()
+    scored = current_valid_rows(spark, data_dir).select(S.key, S.label, z.alias("z"))
     p = sigmoid(F.col("z"))
     return scored.select(S.key, S.label, "z", (F.lit(1.0) - p).alias("p_negative"), p.alias("p_positive"))
 
