@@ -12,6 +12,9 @@ stretches of text get equal symbols except near their ends.
   choice occurs twice can repeat.  Such windows, where no long repeat covers them, are
   named and compared across the corpus.
 
+A text that a document with a smaller id has too is left out of all this: its windows all
+stand earlier.
+
 Together they find exactly the windows of ``size`` words that also start earlier (in a
 document with a smaller id, or earlier in the same one).  Every word in such a window
 is removed; windows are judged on the texts as given.
@@ -23,7 +26,8 @@ table gives an empty result.  Only the named columns are read, so others never c
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +35,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outcomelab.llm.word_hash import Words, join_names, scatter, words_of
-from outcomelab.session import materialize, read_table
+from outcomelab.session import materialize, read_table, scratch
 
 SIZE = 20
 _GRAM = 3
@@ -176,13 +180,17 @@ def _covered(count: int, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 
 def _windows(found: DataFrame, size: int) -> DataFrame:
-    """Windows that choose shared stretches (``near``, ``counts``) outside long repeats (``at``, ``sizes``): document, place, name."""
+    """Windows that choose shared stretches (``near``, ``counts``) outside long repeats (``at``, ``sizes``).
+
+    Each has its document, its place and a name of two independent halves.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _parts(batches):
-            words = words_of(part.column(2))
+            words = words_of(_unpacked(part))
             names, row, place = words.windows(size), [], []
-            near, counts, at, sizes = (part.column(i).to_pylist() for i in (3, 4, 5, 6))
+            other = replace(words, names=scatter(~words.names)).windows(size)
+            near, counts, at, sizes = (part.column(c).to_pylist() for c in ("near", "counts", "at", "sizes"))
             for i, (begin, end) in enumerate(zip(words.bounds, words.bounds[1:])):
                 count = end - begin - size + 1
                 if count < 1 or not near[i]:
@@ -196,12 +204,13 @@ def _windows(found: DataFrame, size: int) -> DataFrame:
                 row.append(np.full(len(place[-1]), i))
             if row:
                 row, place = np.concatenate(row), np.concatenate(place)
+                word = words.bounds[row] + place
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0).take(pa.array(row)), part.column(1).take(pa.array(row)), pa.array(place, pa.int32()),
-                     pa.array(names[words.bounds[row] + place].view(np.int64))], ["id", "print", "at", "name"])
+                    [part.column("id").take(pa.array(row)), part.column("print").take(pa.array(row)), pa.array(place, pa.int32()),
+                     pa.array(names[word].view(np.int64)), pa.array(other[word].view(np.int64))],
+                    ["id", "print", "at", "name", "other"])
 
-    return found.select("id", "print", "text", "near", "counts", "at", "sizes").mapInArrow(
-        run, "id long, print long, at int, name long")
+    return found.mapInArrow(run, "id long, print long, at int, name long, other long")
 
 
 def _covered_starts(count: int, begins: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
@@ -209,61 +218,104 @@ def _covered_starts(count: int, begins: np.ndarray, ends: np.ndarray, size: int)
     return _covered(count, begins, ends - size + 1)
 
 
-def _later(rows: DataFrame) -> DataFrame:
-    """The rows (``id, print, at, name``) whose name also stands earlier."""
+def _later(rows: DataFrame, *name: str) -> DataFrame:
+    """The rows (``id, print, at`` and a name) whose name also stands earlier."""
     place = F.struct("id", "print", "at")
     # Written, so that the join shuffles both sides and can split a name that very many documents share.
-    first = materialize(rows.groupBy("name").agg(F.min(place).alias("first"), F.count("*").alias("n"))
-                        .where("n > 1").select("name", "first"), "first-places")
-    return rows.join(first, "name").where(place > F.col("first")).drop("name", "first")
+    first = materialize(rows.groupBy(*name).agg(F.min(place).alias("first"), F.count("*").alias("n"))
+                        .where("n > 1").select(*name, "first"), "first-places")
+    return rows.join(first, list(name)).where(place > F.col("first")).drop(*name, "first")
+
+
+def _packed(texts: DataFrame) -> DataFrame:
+    """The same rows with ``length`` and ``packed`` in place of ``text``: texts as they travel."""
+    others = [c for c in texts.columns if c != "text"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _parts(batches):
+            raw = [t or b"" for t in part.column("text").cast(pa.large_binary()).to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [*(part.column(c) for c in others), pa.array(map(len, raw), pa.int64()),
+                 pa.array([pa.compress(t, "zstd", asbytes=True) for t in raw], pa.binary())], [*others, "length", "packed"])
 
+    kinds = texts.select(*others).schema
+    return texts.mapInArrow(run, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in kinds) + ", length long, packed binary")
+
+
+def _unpacked(part: pa.RecordBatch) -> pa.Array:
+    return pa.array([pa.decompress(t, size, "zstd", asbytes=True) for t, size in zip(
+        part.column("packed").to_pylist(), part.column("length").to_pylist())], pa.large_binary())
+
+
+def _without(joined: DataFrame, size: int) -> DataFrame:
+    """Texts without the words in windows that begin at ``short`` and in the ranges ``at``, ``sizes``; copies keep nothing."""
 
-def _without(joined: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _parts(batches):
             texts, counts, removed = [], [], []
-            for text, at, sizes in zip(*(part.column(i).to_pylist() for i in (1, 2, 3))):
-                words = (text or "").encode().split()
+            for text, copy, short, at, sizes in zip(_unpacked(part).to_pylist(), *(
+                    part.column(c).to_pylist() for c in ("copy", "short", "at", "sizes"))):
+                words = text.split()
                 counts.append(len(words))
-                if at:
-                    begins = np.array(at)
-                    gone = _covered(len(words), begins, begins + np.array(sizes))
-                    words = [words[i] for i in np.flatnonzero(~gone)]
+                if copy:
+                    words = words if len(words) < size else []
+                elif short or at:
+                    begins = np.array((short or []) + (at or []))
+                    sized = np.array([size] * len(short or []) + (sizes or []))
+                    words = [words[i] for i in np.flatnonzero(~_covered(len(words), begins, begins + sized))]
                 removed.append(counts[-1] - len(words))
                 texts.append(b" ".join(words).decode())
             yield pa.RecordBatch.from_arrays(
-                [part.column(0), pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(texts, pa.string())],
+                [part.column("doc_id"), pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(texts, pa.string())],
                 ["doc_id", "n_words", "n_removed", "text"])
 
-    return joined.select("doc_id", "text", "at", "sizes").mapInArrow(
-        run, "doc_id long, n_words long, n_removed long, text string")
+    return joined.mapInArrow(run, "doc_id long, n_words long, n_removed long, text string")
+
+
+def _marked(docs: DataFrame, keep: Callable[..., DataFrame]) -> DataFrame:
+    """``doc_id, id, print, copy, text``: which texts a smaller id has too, and ``print`` to tell texts of one id apart.
+
+    ``print`` is 0 where an id has one text only, so that it takes no room when rows travel.
+    """
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").select(
+        "doc_id", F.coalesce("doc_id", F.lit(_NO_ID)).alias("id"), F.unhex(F.md5(F.coalesce("text", F.lit("")))).alias("digest"), "text")
+    keys = materialize(texts.select("id", "digest").distinct(), "text-digests")
+    first = materialize(keys.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"), "copied")
+    again = materialize(keys.groupBy("id").agg(F.count("*").alias("texts")).where("texts > 1"), "repeated-ids")
+    special = keep(keys.join(first, "digest", "left").join(again, "id", "left").select(
+        "id", "digest", F.coalesce(F.col("id") > F.col("first"), F.lit(False)).alias("copy"),
+        F.when(F.col("texts") > 1, F.xxhash64("digest")).otherwise(0).alias("print")).where("copy OR print != 0"), "copies")
+    return texts.join(special, ["id", "digest"], "left").select(
+        "doc_id", "id", F.coalesce("print", F.lit(0).cast("long")).alias("print"), F.coalesce("copy", F.lit(False)).alias("copy"), "text")
+
+
+def _repeats(texts: DataFrame, size: int) -> DataFrame:
+    """Per document (``id, print``): ``short``, starts of windows, and ``long``, ranges, that also stand earlier."""
+    with scratch() as keep:
+        symbols = materialize(_symbols(texts.select("id", "print", "text"), size), "symbols")
+        high = symbols.select("id", "print", F.inline(F.arrays_zip("high_at", "high_size", "high"))).toDF(
+            "id", "print", "at", "size", "name")
+        long = keep(_later(high, "name").groupBy("id", "print").agg(
+            F.collect_set(F.struct("at", "size")).alias("long")), "long-repeats")
+        low = symbols.select("id", "print", F.inline(F.arrays_zip("low_at", "low_size", "low"))).toDF(
+            "id", "print", "at", "count", "name")
+        twice = materialize(low.groupBy("name").agg(F.count("*").alias("n")).where("n > 1").select("name"), "shared-symbols")
+        near = keep(low.join(twice, "name").groupBy("id", "print").agg(
+            F.collect_set(F.struct("at", "count")).alias("near")), "shared-places")
+    found = _packed(texts.select("id", "print", "text")).join(near, ["id", "print"]).join(long, ["id", "print"], "left").select(
+        "id", "print", "length", "packed", F.col("near.at").alias("near"), F.col("near.count").alias("counts"),
+        F.col("long.at").alias("at"), F.col("long.size").alias("sizes"))
+    windows = _later(materialize(_windows(found, size), "windows"), "name", "other")
+    return windows.groupBy("id", "print").agg(F.collect_set("at").alias("short")).join(long, ["id", "print"], "full")
 
 
 def remove_repeats(docs: DataFrame, size: int = SIZE) -> DataFrame:
     """``doc_id``, ``n_words``, ``n_removed`` and ``text``: the words that stay, joined by single spaces."""
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").select(
-        F.coalesce("doc_id", F.lit(_NO_ID)).alias("id"), F.xxhash64("text").alias("print"), "text", "doc_id")
-    symbols = materialize(_symbols(texts.select("id", "print", "text"), size), "symbols")
-
-    high = symbols.select("id", "print", F.inline(F.arrays_zip(
-        F.col("high_at").alias("at"), F.col("high_size").alias("size"), F.col("high").alias("name"))))
-    long = materialize(_later(high.toDF("id", "print", "at", "size", "name")).groupBy("id", "print").agg(
-        F.collect_set(F.struct("at", "size")).alias("long")), "long-repeats")
-
-    low = symbols.select("id", "print", F.inline(F.arrays_zip("low_at", "low_size", "low"))).toDF(
-        "id", "print", "at", "count", "name")
-    twice = materialize(low.groupBy("name").agg(F.count("*").alias("n")).where("n > 1").select("name"), "shared-symbols")
-    near = low.join(twice, "name").groupBy("id", "print").agg(F.collect_set(F.struct("at", "count")).alias("near"))
-    found = texts.join(near, ["id", "print"]).join(long, ["id", "print"], "left").select(
-        "id", "print", "text", F.col("near.at").alias("near"), F.col("near.count").alias("counts"), F.col("long.at").alias("at"), F.col("long.size").alias("sizes"))
-    windows = _later(materialize(_windows(found, size), "windows"))
-
-    cover = windows.withColumn("size", F.lit(size)).groupBy("id", "print").agg(
-        F.collect_set(F.struct("at", "size")).alias("short"))
-    both = cover.join(long, ["id", "print"], "full").select("id", "print", F.concat(
-        F.coalesce("short", F.array()), F.coalesce("long", F.array())).alias("gone"))
-    return _without(texts.join(both, ["id", "print"], "left").select(
-        "doc_id", "text", F.col("gone.at").alias("at"), F.col("gone.size").alias("sizes")))
+    with scratch() as keep:
+        texts = _marked(docs, keep)
+        gone = keep(_repeats(texts.where("NOT copy"), size), "repeats")
+    return _without(_packed(texts).join(gone, ["id", "print"], "left").select(
+        "doc_id", "copy", "length", "packed", "short", F.col("long.at").alias("at"), F.col("long.size").alias("sizes")), size)
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,6 +60,17 @@ def test_repeated_word_sequences(docs, texts, no_docs):
     assert substring_dedup.remove_repeats(no_docs).count() == 0
 
 
+def test_copied_texts_keep_nothing_but_short_ones(spark):
+    one, two = (" ".join(f"{c}{i}" for i in range(30)) for c in "ab")
+    rows = [(5, one), (2, one), (2, one), (3, "a few words"), (4, "a few words"), (6, two), (6, two + " " + one), (7, None)]
+    got = substring_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    kept = sorted((r.doc_id, r.n_words, r.n_removed) for r in got if r.doc_id != 6)
+    assert kept == [(2, 30, 0), (2, 30, 0), (3, 3, 0), (4, 3, 0), (5, 30, 30), (7, 0, 0)]
+    # Of two texts under one id, either may count as the earlier one; what both hold stays once.
+    versions = [r.text for r in got if r.doc_id == 6]
+    assert sorted(versions) in (sorted([two, ""]), sorted(["", two]))
+
+
 def test_repeated_lines(docs, texts, no_docs):
     seen, want = set(), {}
     for i, t in texts:
