@@ -7,7 +7,7 @@ stretches of text get equal symbols except near their ends.
 
 * High levels: symbols stop growing at ``size`` words or more.  Two neighbouring ones
   that also stand earlier in the corpus show a long repeat, and all of it is covered.
-* First level: stretches of three symbols, thinned out so that any ``size`` words hold
+* First level: stretches of a few symbols (five for windows of 20 words), thinned out so that any ``size`` words hold
   one that is chosen in the same way wherever they stand.  Only windows whose own
   choice occurs twice can repeat.  Such windows, where no long repeat covers them, are
   named and compared across the corpus.
@@ -38,7 +38,6 @@ from outcomelab.llm.word_hash import Words, join_names, scatter, words_of
 from outcomelab.session import materialize, read_table, scratch
 
 SIZE = 20
-_GRAM = 3
 _ROWS = 256
 _NO_ID = -(2 ** 63)
 
@@ -85,12 +84,16 @@ def _stretches(names, begins, text, runs, words: int, size: int):
     Of ``size`` words without a run, all but two at each end are parsed alike everywhere, and symbols
     have two words at most.  So a stretch that begins in the first ``reach`` words of these lies inside.
     """
-    reach = size - 4 - 2 * _GRAM + 1
-    count = len(names) - _GRAM + 1
+    # Longer stretches are rarely shared by accident, shorter ones are needed less often.
+    gram = max(1, (size - 4) // 3)
+    reach = size - 4 - 2 * gram + 1
+    count = len(names) - gram + 1
     if count < 1:
         return names[:0], begins[:0], begins[:0], begins[:0]
-    grams = join_names(join_names(names[:count], names[1:count + 1]), names[2:])
-    inside = text[:count] == text[_GRAM - 1:]
+    grams = names[:count]
+    for k in range(1, gram):
+        grams = join_names(grams, names[k:k + count])
+    inside = text[:count] == text[gram - 1:]
     grams, first = grams[inside], begins[:count][inside]
     spread = np.full(words + 2 * reach, np.iinfo(np.uint64).max, np.uint64)
     spread[first + reach] = grams
