@@ -41,7 +41,8 @@ class Encoding:
             weight: Column | None = None) -> "Encoding":
         levels: dict[str, list[str]] = {}
         # valid records hold levels of the data dictionary only
-        for r in sorted(level_index(df, categorical, weight).collect(), key=lambda r: (r.feature, r.level_index)):
+        ranked = level_index(df, categorical, weight).collect() if categorical else []
+        for r in sorted(ranked, key=lambda r: (r.feature, r.level_index)):
             levels.setdefault(r.feature, []).append(r.category)
         kept = tuple(f for f in categorical if len(levels.get(f, [])) >= 2)
         mm = df.agg(*[F.min(c).alias(f"min_{c}") for c in numeric], *[F.max(c).alias(f"max_{c}") for c in numeric]).first()

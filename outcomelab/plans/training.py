@@ -32,6 +32,11 @@ TRAIN_WEIGHT = 0.7
 MODEL = "cardiac_risk"
 
 
+def _stored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current valid records, written once for jobs that read them to count and again to transform."""
+    return materialize(current_valid_rows(spark, data_dir), "current-rows")
+
+
 def _factors_frame(df: DataFrame) -> DataFrame:
     """Balance factors as a one-row DataFrame, computed by Spark from the class counts."""
     lab = F.col(S.label)
@@ -57,14 +62,14 @@ def balance_factors_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def oversample_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every minority-class record repeated ``copies`` times."""
-    rows = current_valid_rows(spark, data_dir)
+    rows = _stored_rows(spark, data_dir)
     f = balance_factors(rows, S)
     return oversample(rows, S, f.minority, f.copies or 0)
 
 
 def undersample_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Majority-class records kept with the keep fraction, by a hash of seed and id."""
-    rows = current_valid_rows(spark, data_dir)
+    rows = _stored_rows(spark, data_dir)
     f = balance_factors(rows, S)
     f.require_both_classes()
     return undersample(rows, S, f.majority, f.keep_fraction, SEED)
@@ -72,14 +77,14 @@ def undersample_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rebalance_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Oversampled minority plus undersampled majority, duplicates kept."""
-    rows = current_valid_rows(spark, data_dir)
+    rows = _stored_rows(spark, data_dir)
     return rebalance(rows, S, balance_factors(rows, S), SEED)
 
 
 def rebalance_equalized_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both classes resampled to about half of the current records each (size roughly kept)."""
     from outcomelab.operators.sampling import rebalance_equalize
-    rows = current_valid_rows(spark, data_dir)
+    rows = _stored_rows(spark, data_dir)
     f = balance_factors(rows, S)
     n_pos = f.n_minority if f.minority == S.positive else f.n_majority
     return rebalance_equalize(rows, S, n_pos, f.n_rows - n_pos, SEED)
@@ -97,7 +102,7 @@ def string_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _encoded(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Encoding]:
-    rows = current_valid_rows(spark, data_dir)
+    rows = _stored_rows(spark, data_dir)
     return rows, Encoding.fit(rows, S.categorical, S.numeric)
 
 
@@ -115,7 +120,8 @@ def assemble_numeric_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def minmax_scale_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each numeric answer scaled to [0, 1] by the table's minimum and maximum."""
-    rows, enc = _encoded(spark, data_dir)
+    rows = _stored_rows(spark, data_dir)
+    enc = Encoding.fit(rows, (), S.numeric)
     return rows.select(S.key, *[enc.scaled(c).cast("double").alias(c) for c in S.numeric])
 
 
