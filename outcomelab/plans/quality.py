@@ -16,7 +16,7 @@ from outcomelab.operators.training import fit_logistic
 from outcomelab.plans.requests import accepted_feedback
 from outcomelab.plans.scoring import MODEL
 from outcomelab.plans.store import current_valid_rows, load_dictionary, store_log, valid_current
-from outcomelab.plans.training import held_out_predictions, refit_full, train_run
+from outcomelab.plans.training import held_out_predictions, refit_full, train_run, weighted_fit
 from outcomelab.session import materialize, read_table
 from outcomelab.spec import SURVEY
 
@@ -106,3 +106,32 @@ def feedback_gain(spark: SparkSession, data_dir: str, cut_off: datetime = CUT_OF
 def feedback_gain_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the feedback collected so far makes the model better on the records that follow."""
     return feedback_gain(spark, data_dir)
+
+
+def subgroup_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a model fitted on the store works equally well for each sex, age band and race.
+
+    It is judged on posted records that the store doesn't hold, over all of them and by group.  A
+    level that occurs with one outcome only has no finite weight; then only the counts are given.
+    """
+    d, log = load_dictionary(spark, data_dir), store_log(spark, data_dir)
+    rows = materialize(valid_current(log, d), "fit-rows")
+    # valid records hold levels of the data dictionary only
+    levels = rows.select(S.label, *S.categorical).unpivot([S.label], list(S.categorical), "feature", "category").groupBy(
+        "feature", "category").agg((F.min(S.label) != F.max(S.label)).alias("both")).collect()
+    finite = bool(levels) and all(r.both for r in levels)
+    p = sigmoid(weighted_fit(rows).scorecard().z()) if finite else F.lit(None).cast("double")
+
+    events = accepted_feedback(read_table(spark, data_dir, "feedback_events"), d)[0].join(log.select(S.key), S.key, "left_anti")
+    for c in S.categorical:
+        events = events.where(F.col(c).isin([r.category for r in levels if r.feature == c]))
+    groups = [F.struct(F.lit("all").alias("feature"), F.lit("all").alias("category")),
+              *(F.struct(F.lit(c).alias("feature"), F.col(c).alias("category")) for c in ("sex", S.age_band, "race"))]
+    judged = materialize(events.select(F.col(S.label).alias("actual"), p.alias("p"), F.inline(F.array(*groups))), "judged-events")
+
+    keys, positive = ["feature", "category"], F.col("actual") == S.positive
+    right = F.when(F.col("p").isNotNull(), (predicted_class(F.col("p"), S.positive, S.negative) == F.col("actual")).cast("double"))
+    figures = judged.groupBy(*keys).agg(
+        F.count("*").alias("n"), F.count_if(positive).alias("n_positive"), F.avg("p").alias("mean_p"),
+        F.avg(F.when(positive, right)).alias("sensitivity"), F.avg(F.when(~positive, right)).alias("specificity"))
+    return figures.join(E.auc(judged, keys, "p", positive).select(*keys, "auc"), keys)

@@ -138,14 +138,17 @@ def logistic_fit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_logistic(rows, enc, S).table(spark)
 
 
-def weighted_logistic_fit_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rebalanced fit with minority rows weighted by the replication factor instead of copied."""
-    rows = materialize(current_valid_rows(spark, data_dir), "fit-rows")
+def weighted_fit(rows: DataFrame) -> FittedModel:
+    """The rebalanced fit of ``rows``, with weights in place of copied and left out rows."""
     f = balance_factors(rows, S)
     f.require_both_classes()
     w = F.when(F.col(S.label) == f.minority, F.lit(float(f.copies))).otherwise(F.lit(float(f.keep_fraction)))
-    enc = Encoding.fit(rows, S.categorical, S.numeric, weight=w)
-    return fit_logistic(rows, enc, S, weight=w).table(spark)
+    return fit_logistic(rows, Encoding.fit(rows, S.categorical, S.numeric, weight=w), S, weight=w)
+
+
+def weighted_logistic_fit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rebalanced fit with minority rows weighted by the replication factor instead of copied."""
+    return weighted_fit(_stored_rows(spark, data_dir)).table(spark)
 
 
 # ----- the training run ----------------------------------------------------------

@@ -76,6 +76,34 @@ def test_live_quality_by_brute_force(spark, sf_dir):
         assert np.allclose([r.accuracy, r.mean_p, r.observed_rate, r.auc or 0], want)
 
 
+def test_subgroup_quality_by_brute_force(spark, sf_dir):
+    card = {(r.feature, r.category): r for r in training.weighted_logistic_fit_job(spark, sf_dir).collect()}
+    stored = {r[0] for r in read_table(spark, sf_dir, "responses").select("id").collect()}
+    events, _ = requests.accepted_feedback(read_table(spark, sf_dir, "feedback_events"), load_dictionary(spark, sf_dir))
+    groups = {}
+    for e in events.collect():
+        if e.id in stored or any((c, e[c]) not in card for c in S.categorical):
+            continue
+        z = card[None, None].weight + sum(card[c, e[c]].weight for c in S.categorical)
+        z += sum(card[c, None].weight * (e[c] - card[c, None].min_value) / card[c, None].value_range for c in S.numeric)
+        for key in [("all", "all"), *((c, e[c]) for c in ("sex", "agecategory", "race"))]:
+            groups.setdefault(key, []).append((1 / (1 + math.exp(-z)), e.heartdisease == "Yes"))
+    got = {(r.feature, r.category): r for r in quality.subgroup_quality_job(spark, sf_dir).collect()}
+    assert got.keys() == groups.keys() and len(got) > 10
+    for key, scored in groups.items():
+        yes, no = [p for p, y in scored if y], [p for p, y in scored if not y]
+        r = got[key]
+        assert (r.n, r.n_positive) == (len(scored), len(yes))
+        if r.mean_p is None:  # some level occurs with one outcome only
+            assert (r.sensitivity, r.specificity, r.auc) == (None, None, None)
+            continue
+        assert math.isclose(r.mean_p, np.mean(yes + no), rel_tol=1e-6)
+        assert r.sensitivity is None if not yes else math.isclose(r.sensitivity, np.mean([p > 0.5 for p in yes]), abs_tol=1e-9)
+        assert r.specificity is None if not no else math.isclose(r.specificity, np.mean([p <= 0.5 for p in no]), abs_tol=1e-9)
+        auc = sum((a > b) + (a == b) / 2 for a in yes for b in no) / (len(yes) * len(no)) if yes and no else None
+        assert r.auc is None if auc is None else math.isclose(r.auc, auc, abs_tol=1e-6)
+
+
 def test_feedback_gain_shares_no_row(spark, sf_dir, monkeypatch):
     fitted, refit = [], training.refit_full
     monkeypatch.setattr(quality, "refit_full", lambda s, rows: fitted.append(rows) or refit(s, rows))
