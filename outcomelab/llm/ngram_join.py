@@ -5,12 +5,11 @@ what two documents share.  Only entries that can reach the required Jaccard simi
 are computed:
 
 * Documents with equal n-gram sets are one row of the matrix.
-* With n-grams in one order for all documents, two similar ones share an n-gram among
-  the first ``size - needed + 1`` of each.  Only these enter the product.  Frequent
-  n-grams come last in the order, so passages that many documents quote rarely enter.
-* Overlaps are summed per pair, and pairs that can't reach the bound that follows from
-  their sizes are dropped.  What is left is compared in full.
-* N-grams that remain crowded belong to large groups of near copies.  The documents
+* Each document's n-grams are dealt by hash into more parts than two similar documents can
+  differ in, so these share a whole part.  Only parts enter the product.  Documents that have
+  single n-grams in common by chance don't meet, however many documents there are.
+* Documents that share a part are compared in full.
+* Parts that are crowded belong to large groups of near copies.  The documents
   that meet in them are compared in blocks, as dense products, and each pair of blocks
   reports a spanning set of links instead of all pairs.
 
@@ -23,21 +22,22 @@ clash.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from outcomelab.llm.graph import components, spanning_links
 from outcomelab.llm.word_hash import join_names, words_of
 from outcomelab.session import materialize, read_table, scratch
 
-#: N-grams noted as frequent.  They only set the order, so this bound affects speed, not results.
+#: N-grams noted as frequent.  They only set which parts are used, so this bound affects speed, not results.
 FREQUENT = 1 << 16
-#: Documents that may meet in an n-gram before it counts as crowded, and documents in a block.
+#: Documents that may meet in a part before it counts as crowded, and documents in a block.
 CROWDED, BLOCK = 64, 512
 _ROWS = 256
 
@@ -59,11 +59,6 @@ def _sets(texts: pa.Array, n: int) -> list[np.ndarray]:
     return sets
 
 
-def _needed(size: np.ndarray | int, percent: int) -> np.ndarray | int:
-    """The least overlap that a set of this size has with any set similar enough."""
-    return -(-size * percent // 100)
-
-
 def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, batch.num_rows, _ROWS):
@@ -113,21 +108,61 @@ def _among(names: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     return chosen[np.minimum(np.searchsorted(chosen, names), len(chosen) - 1)] == names
 
 
-def _firsts(docs: DataFrame, n: int, percent: int, frequent: np.ndarray) -> DataFrame:
-    """``id, size, grams``: the n-grams of each document that enter the product, frequent ones last."""
+def _most_different(one: int, two: int, percent: int) -> int:
+    """How many n-grams two similar sets of these sizes have at most that the other lacks, both counted."""
+    return one + two - 2 * -(-percent * (one + two) // (100 + percent))
+
+
+def _size_classes(percent: int, size: int) -> list[int]:
+    """Where classes of set sizes begin, up to the second class above ``size``; a set's partners lie in its own class or next to it."""
+    starts = [1, 2, 3]
+    while starts[-3] <= size:
+        starts.append(max(starts[-1] + 1, 100 * (starts[-1] - 1) // percent + 1))
+    return starts
+
+
+def _part_names(s: np.ndarray, often: np.ndarray, starts: list[int], percent: int) -> np.ndarray:
+    """Names of parts of a set, at least one of which every similar set shares.
+
+    N-grams are dealt into parts by their hash.  Each one that only one of two sets has spoils
+    one part, so with more parts than that, some are equal.  The parts with the fewest rare
+    n-grams are left out, as many as may be without losing the last equal one.
+    """
+    size, names = len(s), []
+    if not size:
+        return np.zeros(0, np.int64)
+    own = bisect_right(starts, size) - 1
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(s, dtype=np.uint64)))
+    rare = np.concatenate(([0], np.cumsum(~often)))
+    for kind in (own, own + 1):
+        largest = min(starts[kind + 1] - 1, 100 * size // percent)
+        if largest < starts[kind]:
+            continue
+        top = starts[kind + 1] - 1
+        parts = (_most_different(top, top, percent) + 2) * 5 // 4 + 12
+        edges = np.searchsorted((s >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32), np.arange(parts + 1))
+        weight = rare[edges[1:]] - rare[edges[:-1]]
+        spoilt = max(_most_different(size, other, percent) for other in (largest, largest - 1) if other)
+        chosen = np.argsort(-weight, kind="stable")[:spoilt + 1]
+        with np.errstate(over="ignore"):
+            content = sums[edges[chosen + 1]] - sums[edges[chosen]]
+        names.append(join_names(content, (chosen + (kind << 32)).astype(np.uint64)))
+    return np.concatenate(names).view(np.int64)
+
+
+def _entries(docs: DataFrame, n: int, percent: int, frequent: np.ndarray) -> DataFrame:
+    """``id, parts``: the names of the parts by which each document meets similar ones."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _parts(batches):
-            sets, grams = _sets(part.column(1), n), []
+            sets = _sets(part.column(1), n)
+            starts = _size_classes(percent, max(map(len, sets), default=0))
             known = _among(np.concatenate(sets), frequent) if sets else np.zeros(0, bool)
-            for s, often in zip(sets, np.split(known, np.cumsum([len(s) for s in sets])[:-1])):
-                count = len(s) - _needed(len(s), percent) + 1 if len(s) else 0
-                grams.append(np.concatenate((s[~often], s[often]))[:count].view(np.int64))
-            yield pa.RecordBatch.from_arrays(
-                [part.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(grams, pa.list_(pa.int64()))],
-                ["id", "size", "grams"])
+            often = np.split(known, np.cumsum([len(s) for s in sets])[:-1])
+            names = [_part_names(s, o, starts, percent) for s, o in zip(sets, often)]
+            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(names, pa.list_(pa.int64()))], ["id", "parts"])
 
-    return docs.mapInArrow(run, "id long, size long, grams array<long>")
+    return docs.mapInArrow(run, "id long, parts array<long>")
 
 
 def _compressed(docs: DataFrame) -> DataFrame:
@@ -199,24 +234,16 @@ def _product(n: int, percent: int):
 
 def find_links(docs: DataFrame, others: DataFrame, frequent: np.ndarray, n: int, percent: int) -> DataFrame:
     """Links ``a, b`` that connect all similar documents but ``others``, whose sets another document has."""
-    first = _firsts(docs, n, percent, frequent).where("size > 0")
-    entries = materialize(first.join(others, "id", "left_anti")
-                          .select("id", "size", F.explode("grams").alias("gram")), "incidence")
-    met = materialize(entries.groupBy("gram").agg(F.count("*").alias("met")).where("met > 1"), "met")
-    shared = materialize(entries.join(met, "gram"), "shared-incidence")
+    entries = _entries(docs, n, percent, frequent).join(others, "id", "left_anti").select("id", F.explode("parts").alias("part"))
+    shared = materialize(entries.withColumn("met", F.count("*").over(Window.partitionBy("part"))).where("met > 1"), "shared-parts")
 
     few = shared.where(F.col("met") <= CROWDED)
-    a = few.select("gram", F.col("id").alias("a"), F.col("size").alias("size_a"))
-    b = few.select("gram", F.col("id").alias("b"), F.col("size").alias("size_b"))
-    pairs = a.join(b, "gram").where("a < b").where(f"100 * least(size_a, size_b) >= {percent} * greatest(size_a, size_b)")
-    # Similar sets overlap in percent / (100 + percent) of both sizes at least; n-grams outside the product may add to what is counted.
-    counted = pairs.groupBy("a", "b", "size_a", "size_b").agg(F.count("*").alias("overlap")).where(f"""
-        (100 + {percent}) * (overlap + ceil(greatest(size_a, size_b) * {percent} / 100)) >= {percent} * (size_a + size_b)""")
-    counted = materialize(counted.select("a", "b"), "candidate-pairs")
+    pairs = few.select("part", F.col("id").alias("a")).join(few.select("part", F.col("id").alias("b")), "part").where("a < b")
+    counted = materialize(pairs.select("a", "b").distinct(), "candidate-pairs")
 
     crowd = shared.where(F.col("met") > CROWDED)
-    hubs = materialize(crowd.groupBy("gram").agg(F.min("id").alias("b")), "hubs")
-    crowds = components(crowd.select("gram", F.col("id").alias("a")).join(hubs, "gram").select("a", "b"))
+    hubs = materialize(crowd.groupBy("part").agg(F.min("id").alias("b")), "hubs")
+    crowds = components(crowd.select("part", F.col("id").alias("a")).join(hubs, "part").select("a", "b"))
     crowds = materialize(crowds.unionByName(crowds.select(F.col("component").alias("node"), "component").distinct()), "crowds")
 
     wanted = materialize(counted.select(F.col("a").alias("id")).union(counted.select("b")).union(crowds.select("node"))

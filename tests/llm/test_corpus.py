@@ -21,6 +21,26 @@ def groups(nodes, links):
     return least
 
 
+def test_similar_sets_share_a_part_and_others_do_not():
+    rnd = np.random.default_rng(5)
+    for percent in (80, 85):
+        starts = ngram_join._size_classes(percent, 2000)
+
+        def parts(s):
+            return set(ngram_join._part_names(np.sort(s), np.zeros(len(s), bool), starts, percent).tolist())
+
+        for size in (1, 2, 5, 9, 20, 47, 100, 333, 800, 1500):
+            for _ in range(20):
+                one = rnd.integers(0, 1 << 64, size, np.uint64)
+                lacks = int(rnd.integers(0, size - -(-size * percent // 100) + 1))
+                most = 100 * (size - lacks) // percent - size  # what the other may have besides
+                two = np.concatenate((one[lacks:], rnd.integers(0, 1 << 64, max(most, 0), np.uint64)))
+                assert parts(one) & parts(two)
+                if size > 40:  # two n-grams in common by chance
+                    other = np.concatenate((one[:2], rnd.integers(0, 1 << 64, size - 2, np.uint64)))
+                    assert not parts(one) & parts(other)
+
+
 def test_similar_documents(docs, texts, no_docs):
     sets = {}
     for i, t in texts:
