@@ -30,6 +30,15 @@ def latest_by_key(df: DataFrame, key: str, order_columns: Sequence[str], carry:
     return out.selectExpr(f"`{key}`", *[f"_latest.c{i} AS `{c}`" for i, c in enumerate(cols)])
 
 
+def without_keys(df: DataFrame, known: DataFrame, key: str) -> DataFrame:
+    """The rows of ``df`` whose ``key`` isn't among those of ``known``.
+
+    Both sides are shuffled.  Keys take little room in files but much in memory, so by the files'
+    size Spark would gather too many of them in the driver to broadcast them.
+    """
+    return df.join(known.select(key).distinct().hint("merge"), key, "left_anti")
+
+
 def upsert_latest(log: DataFrame, key: str, write_time: str, value_columns: Sequence[str]) -> DataFrame:
     """The keyed store as of now: latest ``write_time`` per key, ties by value tuple."""
     resolved = latest_by_key(log, key, [write_time, *value_columns])

@@ -13,6 +13,7 @@ from outcomelab.operators.encoding import Encoding
 from outcomelab.operators.inference import odds_ratios
 from outcomelab.operators.scoring import pack_scorecards, predicted_class, score, sigmoid, terms_of, with_terms
 from outcomelab.operators.training import fit_logistic
+from outcomelab.operators.upsert import without_keys
 from outcomelab.plans.requests import accepted_feedback
 from outcomelab.plans.scoring import MODEL
 from outcomelab.plans.store import current_valid_rows, load_dictionary, store_log, valid_current
@@ -90,7 +91,7 @@ def feedback_gain(spark: SparkSession, data_dir: str, cut_off: datetime = CUT_OF
 
     test = events.where(F.col(S.write_time) >= cut_off)
     for variant, fit_rows in rows.items():
-        test = test.join(fit_rows.select(S.key), S.key, "left_anti").where(fitted[variant].encoding.seen())
+        test = without_keys(test, fit_rows, S.key).where(fitted[variant].encoding.seen())
     scores = F.array(*[F.struct(F.lit(v).alias("variant"), sigmoid(m.scorecard().z()).alias("p")) for v, m in fitted.items()])
     judged = materialize(test.select(F.col(S.label).alias("actual"), F.inline(scores)), "judged-events")
     positive = F.col("actual") == S.positive

@@ -15,7 +15,7 @@ from outcomelab.functions.ids import record_key, utc_day
 from outcomelab.operators.dictionary import CANON_PREFIX, Dictionary, compact_sorted, with_canonical
 from outcomelab.operators.scoring import (
     confidence, pack_scorecards, predicted_class, score, sigmoid, terms_of, with_terms)
-from outcomelab.operators.upsert import upsert_latest
+from outcomelab.operators.upsert import upsert_latest, without_keys
 from outcomelab.plans.store import load_dictionary, store_log
 from outcomelab.session import read_table, work_dir
 from outcomelab.sources.tables import exists, read_current, write_version
@@ -253,7 +253,7 @@ def feedback_batch_ingest(spark: SparkSession, data_dir: str, store_dir: str) ->
 def _only_new(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     if not exists(spark, path):
         return df
-    return df.join(spark.read.parquet(path).select("event_id"), "event_id", "left_anti")
+    return without_keys(df, spark.read.parquet(path), "event_id")
 
 
 def merged_store(spark: SparkSession, data_dir: str, feedback_path: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from outcomelab.functions.envelopes import decode_envelope
 from outcomelab.operators.dictionary import accepted_canonical, validate
-from outcomelab.operators.upsert import upsert_latest
+from outcomelab.operators.upsert import upsert_latest, without_keys
 from outcomelab.plans.store import load_dictionary
 from outcomelab.spec import SURVEY as S
 
@@ -90,3 +90,11 @@ def test_envelope_decoding(spark):
     assert all(r.bmi is None and r.smoking is None for r in rows[4:])
     exp = {r.k: r for r in decode_envelope(df, "body", ["k"], [], ["bmi"], allow_exponent=True).collect()}
     assert exp[sorted(exp)[3]].bmi == 1000.0
+
+
+def test_left_out_keys_stay_out_of_the_driver(spark):
+    rows = spark.createDataFrame([("a", 1), ("b", 2), ("b", 3), (None, 4)], "id string, n int")
+    known = spark.createDataFrame([("a",), ("a",), (None,)], "id string")
+    left = without_keys(rows, known, "id")
+    assert sorted(r.n for r in left.collect()) == [2, 3, 4]
+    assert "Broadcast" not in left._jdf.queryExecution().executedPlan().toString()
