@@ -123,7 +123,7 @@ def subgroup_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
     finite = bool(levels) and all(r.both for r in levels)
     p = sigmoid(weighted_fit(rows).scorecard().z()) if finite else F.lit(None).cast("double")
 
-    events = accepted_feedback(read_table(spark, data_dir, "feedback_events"), d)[0].join(log.select(S.key), S.key, "left_anti")
+    events = without_keys(accepted_feedback(read_table(spark, data_dir, "feedback_events"), d)[0], log, S.key)
     for c in S.categorical:
         events = events.where(F.col(c).isin([r.category for r in levels if r.feature == c]))
     groups = [F.struct(F.lit("all").alias("feature"), F.lit("all").alias("category")),
