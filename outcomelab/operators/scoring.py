@@ -4,7 +4,7 @@ A scorecard is the set of rows of one model name and version: an intercept,
 one row per numeric predictor (weight on the min-max scaled value) and one row
 per known level of each categorical predictor.  :func:`pack_scorecards` turns
 each scorecard into a single row of weights, and records are joined with the
-row of the version that applies to them.  The packed table is written first, so
+row of the version that applies to them.  The table of these rows is written first, so
 Spark knows its size: it broadcasts a small one, and shuffles both sides of the
 join (splitting a model that most records name) when there are very many.
 """
@@ -61,7 +61,9 @@ def terms_of(packed: DataFrame, as_of: bool = False) -> DataFrame:
         before = packed.groupBy("model_name").agg(F.min("published_at").alias("until")).select(
             "model_name", F.lit(None).cast("timestamp").alias("since"), "until", F.lit(None).cast("int").alias("version"))
         terms = begun.unionByName(before)
-    return terms.join(packed.drop("published_at"), list(_KEYS), "left").select("model_name", "since", "until", "version", "weights")
+    # written, since Spark takes an unwritten join for large and would send all records of one model to one task
+    return materialize(terms.join(packed.drop("published_at"), list(_KEYS), "left").select(
+        "model_name", "since", "until", "version", "weights"), "scorecard-terms")
 
 
 def with_terms(df: DataFrame, terms: DataFrame, model: Column, at: Column | None = None) -> DataFrame:

@@ -70,3 +70,15 @@ def test_auc_over_many_distinct_scores(spark):
     table = rows.toPandas()
     ranks, n = table["p"].rank()[table["yes"]].sum(), int(table["yes"].sum())
     assert abs(got - (ranks - n * (n + 1) / 2) / (n * (len(table) - n))) < 1e-9
+
+
+def test_few_scorecards_move_no_records(spark):
+    """Otherwise one task gets all records that name the same model."""
+    cards = spark.createDataFrame(_card("m", 1, T[0], 1.0), CARDS)
+    asks = spark.range(10).selectExpr("id", "if(id < 9, 'm', 'n') AS model", "timestamp'2026-02-01' AS at")
+    for as_of in (False, True):
+        joined = with_terms(asks, terms_of(pack_scorecards(cards, ["g"], ["x"]), as_of), F.col("model"),
+                            F.col("at") if as_of else None)
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+        assert {r.version for r in joined.collect()} == {1, None}
