@@ -20,7 +20,7 @@ from outcomelab.operators.encoding import Encoding, level_index, one_hot
 from outcomelab.operators.sampling import BalanceFactors, balance_factors, oversample, rebalance, split_flag, undersample
 from outcomelab.operators.scoring import predicted_class, sigmoid
 from outcomelab.operators.training import FittedModel, fit_logistic
-from outcomelab.plans.requests import accepted_feedback
+from outcomelab.plans.requests import accepted_feedback, judge_feedback, split_feedback
 from outcomelab.plans.store import current_valid_rows, load_dictionary, store_log, valid_current
 from outcomelab.session import materialize, read_table
 from outcomelab.sources.tables import exists
@@ -282,15 +282,15 @@ def train_publish_model(spark: SparkSession, data_dir: str, out_dir: str) -> Dat
     Writes the records set aside by validation (with reasons) and the
     training summary under ``out_dir`` and returns the published rows.
     """
-    from outcomelab.operators.dictionary import validate
+    from outcomelab.operators.dictionary import accepted_canonical, validate
     from outcomelab.plans.store import resolved_store
     d = load_dictionary(spark, data_dir)
-    fb, fb_rejected = accepted_feedback(read_table(spark, data_dir, "feedback_events"), d)
-    log = store_log(spark, data_dir).unionByName(fb.select(*S.stored_columns))
-    checked = validate(resolved_store(log, S), d, S)
+    fb, fb_rejected = split_feedback(materialize(judge_feedback(read_table(spark, data_dir, "feedback_events"), d), "events"))
+    store = materialize(resolved_store(store_log(spark, data_dir).unionByName(fb.select(*S.stored_columns)), S), "resolved-store")
+    checked = validate(store, d, S)
     checked.where(~F.col("accepted")).write.mode("overwrite").parquet(f"{out_dir}/rejected_store")
     fb_rejected.write.mode("overwrite").parquet(f"{out_dir}/rejected_feedback")
-    rows = materialize(valid_current(log, d), "train-rows")
+    rows = materialize(accepted_canonical(store, d, S), "train-rows")
     run = train_run(spark, rows)
     summary_of(spark, run).write.mode("overwrite").parquet(f"{out_dir}/training_summary")
     fitted = refit_full(spark, rows)
