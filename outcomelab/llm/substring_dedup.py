@@ -28,6 +28,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,8 @@ from outcomelab.llm.word_hash import Words, join_names, scatter, words_of
 from outcomelab.session import materialize, read_table, scratch
 
 SIZE = 20
+#: Windows are compared in this many passes, so that only one part of them is shuffled at a time.
+PASSES = 4
 _ROWS = 256
 _NO_ID = -(2 ** 63)
 
@@ -230,6 +233,16 @@ def _later(rows: DataFrame, *name: str) -> DataFrame:
     return rows.join(first, list(name)).where(place > F.col("first")).drop(*name, "first")
 
 
+def _later_windows(windows: DataFrame) -> DataFrame:
+    """The windows whose name also stands earlier, found in passes over parts of the names."""
+    found = []
+    for part in range(PASSES):
+        with scratch() as keep:
+            own = windows.where(F.pmod("name", F.lit(PASSES)) == part)
+            found.append(keep(_later(own, "name", "other"), "later-windows"))
+    return reduce(DataFrame.unionByName, found)
+
+
 def _packed(texts: DataFrame) -> DataFrame:
     """The same rows with ``length`` and ``packed`` in place of ``text``: texts as they travel."""
     others = [c for c in texts.columns if c != "text"]
@@ -308,7 +321,7 @@ def _repeats(texts: DataFrame, size: int) -> DataFrame:
     found = _packed(texts.select("id", "print", "text")).join(near, ["id", "print"]).join(long, ["id", "print"], "left").select(
         "id", "print", "length", "packed", F.col("near.at").alias("near"), F.col("near.count").alias("counts"),
         F.col("long.at").alias("at"), F.col("long.size").alias("sizes"))
-    windows = _later(materialize(_windows(found, size), "windows"), "name", "other")
+    windows = _later_windows(materialize(_windows(found, size), "windows"))
     return windows.groupBy("id", "print").agg(F.collect_set("at").alias("short")).join(long, ["id", "print"], "full")
 
 
