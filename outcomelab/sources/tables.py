@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from outcomelab.session import writing
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -60,7 +62,8 @@ def write_version(df: DataFrame, path: str, partition_by: list[str] | None = Non
     w = df.write.mode("errorifexists").format(storage_format)
     if partition_by:
         w = w.partitionBy(*partition_by)
-    w.save(f"{path}/v={version}")
+    with writing(df.sparkSession):
+        w.save(f"{path}/v={version}")
     return version
 
 

@@ -28,7 +28,7 @@ from outcomelab.functions.ids import utc_day
 from outcomelab.operators.dictionary import Dictionary
 from outcomelab.operators.upsert import latest_by_key
 from outcomelab.plans.requests import accepted_feedback, judge_feedback, judge_requests, predictions, split_feedback
-from outcomelab.session import scratch
+from outcomelab.session import scratch, writing
 from outcomelab.sources.tables import write_version
 from outcomelab.spec import SURVEY
 
@@ -49,7 +49,8 @@ def start_feedback_ingest(events: DataFrame, d: Dictionary, out_dir: str, checkp
     resolves it to one row per record id.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        judge_feedback(batch, d).write.mode("overwrite").partitionBy("outcome").parquet(f"{out_dir}/feedback/batch={batch_id}")
+        with writing(batch.sparkSession):
+            judge_feedback(batch, d).write.mode("overwrite").partitionBy("outcome").parquet(f"{out_dir}/feedback/batch={batch_id}")
     return _start(events, write_batch, checkpoint, available_now, "feedback_ingest")
 
 
@@ -72,7 +73,7 @@ def start_request_scoring(requests: DataFrame, d: Dictionary, cards: Callable[[]
     ``cards`` reads the scorecard rows for every batch, so versions published while the stream runs come into force.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        with scratch():
+        with scratch(), writing(batch.sparkSession):
             judge_requests(batch, d, cards(), as_of=True).write.mode("overwrite").partitionBy("outcome").parquet(
                 f"{out_dir}/requests/batch={batch_id}")
     return _start(requests, write_batch, checkpoint, available_now, "request_scoring")

@@ -42,3 +42,15 @@ def test_written_tables_leave_no_shuffle_files(spark):
     with writing(spark):
         assert spark.conf.get(key) == "true"
     assert spark.conf.get(key) == setting
+
+
+def test_large_generated_methods_are_split_while_writing(spark):
+    key = "spark.sql.codegen.hugeMethodLimit"
+    setting = spark.conf.get(key)
+    spark.conf.set(key, "65535")
+    try:
+        with writing(spark):
+            assert spark.conf.get(key) == "8000"
+        assert spark.conf.get(key) == "65535"
+    finally:
+        spark.conf.set(key, setting)
