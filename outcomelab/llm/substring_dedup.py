@@ -7,10 +7,12 @@ stretches of text get equal symbols except near their ends.
 
 * High levels: symbols stop growing at ``size`` words or more.  Two neighbouring ones
   that also stand earlier in the corpus show a long repeat, and all of it is covered.
-* First level: stretches of a few symbols (five for windows of 20 words), thinned out so that any ``size`` words hold
+* First level, without runs: stretches of a few symbols (five for windows of 20 words), thinned out so that any ``size`` words hold
   one that is chosen in the same way wherever they stand.  Only windows whose own
-  choice occurs twice can repeat.  Such windows, where no long repeat covers them, are
-  named and compared across the corpus.
+  choice occurs twice can repeat.  The windows that choose one stretch are a group, and
+  groups are compared first: where all words of a group also stand earlier, so do its windows.
+  Single windows are named and compared only where groups around the same stretch differ,
+  and only in the first of equal groups.
 
 A text that a document with a smaller id has too is left out of all this: its windows all
 stand earlier.
@@ -39,7 +41,7 @@ from outcomelab.llm.word_hash import Words, join_names, scatter, words_of
 from outcomelab.session import materialize, read_table, scratch
 
 SIZE = 20
-#: Windows are compared in this many passes, so that only one part of them is shuffled at a time.
+#: Groups of windows are compared in this many passes, so that only one part of them is shuffled at a time.
 PASSES = 4
 _ROWS = 256
 _NO_ID = -(2 ** 63)
@@ -52,23 +54,25 @@ def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _round(names: np.ndarray, begins: np.ndarray, text: np.ndarray, closed: np.ndarray, level: int):
-    """One round: names runs, then pairs.  Closed symbols, and in the first round runs, stay as they are.
-
-    Returns the new names, first words, texts, and the positions of runs among them.
-    """
+    """One round: names runs, then pairs, and returns the new names, first words and texts.  Closed symbols stay as they are."""
     same = (names[1:] == names[:-1]) & (text[1:] == text[:-1]) & ~closed[1:]
     heads = np.flatnonzero(np.concatenate(([True], ~same)))
     lengths = np.diff(np.append(heads, len(names)))
     runs = lengths > 1
     names, begins, text, closed = names[heads], begins[heads], text[heads], closed[heads]
     names = np.where(runs, join_names(names, lengths.astype(np.uint64)), names)
+    return _pairs(names, begins, text, closed, level)
+
+
+def _pairs(names: np.ndarray, begins: np.ndarray, text: np.ndarray, closed: np.ndarray, level: int):
+    """Joins neighbours of which the first may stand left and the second right."""
     right = scatter(names ^ np.uint64(level)) >> np.uint64(63) == 1
-    free = ~closed & ~(runs & (level == 0))
-    pair = np.flatnonzero(~right[:-1] & right[1:] & free[:-1] & free[1:] & (text[:-1] == text[1:]))
+    pair = np.flatnonzero(~right[:-1] & right[1:] & ~closed[:-1] & ~closed[1:] & (text[:-1] == text[1:]))
+    names = names.copy()
     names[pair] = join_names(names[pair], names[pair + 1])
     kept = np.ones(len(names), bool)
     kept[pair + 1] = False
-    return names[kept], begins[kept], text[kept], runs[kept]
+    return names[kept], begins[kept], text[kept]
 
 
 def _slide(values: np.ndarray, width: int, best) -> np.ndarray:
@@ -81,11 +85,11 @@ def _slide(values: np.ndarray, width: int, best) -> np.ndarray:
     return values
 
 
-def _stretches(names, begins, text, runs, words: int, size: int):
+def _stretches(names, begins, text, words: int, size: int):
     """Chosen stretches of first-level symbols: name, first word, and the first and last window that choose it.
 
-    Of ``size`` words without a run, all but two at each end are parsed alike everywhere, and symbols
-    have two words at most.  So a stretch that begins in the first ``reach`` words of these lies inside.
+    First-level symbols are single words or pairs, so of ``size`` words all but two at each end are
+    parsed alike everywhere.  So a stretch that begins in the first ``reach`` words of these lies inside.
     """
     # Longer stretches are rarely shared by accident, shorter ones are needed less often.
     gram = max(1, (size - 4) // 3)
@@ -112,30 +116,29 @@ def _stretches(names, begins, text, runs, words: int, size: int):
     return grams, first, begin, end
 
 
-def _run_marks(words: np.ndarray, begins: np.ndarray, runs: np.ndarray, size: int):
-    """Runs of one word, whatever their length, marked every half window: name, word, first and last window near it."""
-    step = size // 2
-    at = np.flatnonzero(runs)
-    first, after = begins[at], np.append(begins, len(words))[at + 1]
-    marks = -(-(after - first) // step)
-    run = np.repeat(np.arange(len(at)), marks)
-    place = first[run] + step * (np.arange(len(run)) - np.repeat(np.cumsum(marks) - marks, marks))
-    return scatter(words[place]), place, place - size + 1, place + size - 1
+def _groups(words: Words, names, place, begin, end, size: int):
+    """Windows that choose one stretch: name of the stretch, first window, number, and a name for all their words."""
+    text = np.searchsorted(words.bounds, place, "right") - 1
+    begin, end = np.maximum(begin, words.bounds[text]), np.minimum(end, words.bounds[text + 1] - size)
+    some = end >= begin
+    names, place, begin, end = names[some], place[some], begin[some], end[some]
+    windows = words.windows(size)
+    # They are fewer than a window has words, so the first and the last hold every word.
+    group = scatter((place - begin) * (4 * size) + end - begin)
+    group = join_names(join_names(group, windows[begin]), windows[end])
+    return names, begin, end - begin + 1, group
 
 
 def _parse(words: Words, size: int):
-    """First-level stretches (with runs) and their windows, and pairs of high-level symbols: name, begin, end, in words."""
+    """Groups of windows by first-level stretches, and pairs of high-level symbols: name, begin and size."""
     names, count = words.names, len(words.names)
     text = np.repeat(np.arange(len(words.bounds) - 1), np.diff(words.bounds))
     begins, closed = np.arange(count), np.zeros(count, bool)
-    low = None
     level = 0
+    low = _groups(words, *_stretches(*_pairs(names, begins, text, closed, level), count, size), size) if count else None
     while count:
         before = len(names)
-        names, begins, text, runs = _round(names, begins, text, closed, level)
-        if level == 0:
-            low = _stretches(names, begins, text, runs, count, size)
-            low = tuple(np.concatenate(x) for x in zip(low, _run_marks(words.names, begins, runs, size)))
+        names, begins, text = _round(names, begins, text, closed, level)
         ends = np.append(begins[1:], count)
         closed = ends - begins >= size
         level += 1
@@ -143,10 +146,10 @@ def _parse(words: Words, size: int):
             break
     if not count:
         none = np.zeros(0, np.int64)
-        return (none.astype(np.uint64), none, none, none), (none.astype(np.uint64), none, none)
+        return (none.astype(np.uint64), none, none, none.astype(np.uint64)), (none.astype(np.uint64), none, none)
     pair = np.flatnonzero(text[:-1] == text[1:])
     pair = pair[ends[pair + 1] - begins[pair] >= size]
-    return low, (join_names(names[pair], names[pair + 1]), begins[pair], ends[pair + 1])
+    return low, (join_names(names[pair], names[pair + 1]), begins[pair], ends[pair + 1] - begins[pair])
 
 
 def _lists(values: np.ndarray, firsts: np.ndarray, words: Words, kind: pa.DataType) -> pa.Array:
@@ -156,25 +159,26 @@ def _lists(values: np.ndarray, firsts: np.ndarray, words: Words, kind: pa.DataTy
 
 
 def _symbols(texts: DataFrame, size: int) -> DataFrame:
-    """Per document: ``low`` names with the windows that choose them, ``high`` ones with their first word and size."""
+    """Per document: ``low`` names with their groups of windows, ``high`` ones with their first word and size."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _parts(batches):
             words = words_of(part.column(2))
             columns = []
-            for names, begins, *ranges in _parse(words, size):
+            for names, begins, sizes, *group in _parse(words, size):
                 order = np.argsort(begins, kind="stable")
-                names, begins, *ranges = (x[order] for x in (names, begins, *ranges))
+                names, begins, sizes, *group = (x[order] for x in (names, begins, sizes, *group))
                 start = words.bounds[np.searchsorted(words.bounds, begins, "right") - 1]
-                first, last = ranges if len(ranges) == 2 else (begins, ranges[0] - 1)
                 columns += [_lists(names.view(np.int64), begins, words, pa.int64()),
-                            _lists(first - start, begins, words, pa.int32()),
-                            _lists(last - first + 1, begins, words, pa.int32())]
-            yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), *columns],
-                                             ["id", "print", "low", "low_at", "low_size", "high", "high_at", "high_size"])
+                            _lists(begins - start, begins, words, pa.int32()),
+                            _lists(sizes, begins, words, pa.int32()),
+                            *(_lists(g.view(np.int64), begins, words, pa.int64()) for g in group)]
+            yield pa.RecordBatch.from_arrays(
+                [part.column(0), part.column(1), *columns],
+                ["id", "print", "low", "low_at", "low_count", "low_group", "high", "high_at", "high_size"])
 
-    return texts.mapInArrow(run, "id long, print long, low array<long>, low_at array<int>, low_size array<int>, "
-                                 "high array<long>, high_at array<int>, high_size array<int>")
+    return texts.mapInArrow(run, "id long, print long, low array<long>, low_at array<int>, low_count array<int>, "
+                                 "low_group array<long>, high array<long>, high_at array<int>, high_size array<int>")
 
 
 def _covered(count: int, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -186,7 +190,7 @@ def _covered(count: int, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 
 def _windows(found: DataFrame, size: int) -> DataFrame:
-    """Windows that choose shared stretches (``near``, ``counts``) outside long repeats (``at``, ``sizes``).
+    """Windows of groups that need a closer look (``near``, ``counts``) outside known repeats (``at``, ``sizes``).
 
     Each has its document, its place and a name of two independent halves.
     """
@@ -233,14 +237,26 @@ def _later(rows: DataFrame, *name: str) -> DataFrame:
     return rows.join(first, list(name)).where(place > F.col("first")).drop(*name, "first")
 
 
-def _later_windows(windows: DataFrame) -> DataFrame:
-    """The windows whose name also stands earlier, found in passes over parts of the names."""
-    found = []
+def _compared_groups(groups: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Groups of windows (``id, print, at, count``) that also stand earlier as a whole, and those to compare window by window.
+
+    The latter are the first of equal groups, where other groups are around the same stretch.
+    """
+    later, unsure = [], []
     for part in range(PASSES):
         with scratch() as keep:
-            own = windows.where(F.pmod("name", F.lit(PASSES)) == part)
-            found.append(keep(_later(own, "name", "other"), "later-windows"))
-    return reduce(DataFrame.unionByName, found)
+            own = groups.where(F.pmod("name", F.lit(PASSES)) == part)
+            twice = materialize(own.groupBy("name").agg(
+                F.count("*").alias("n"), (F.min("group") != F.max("group")).alias("differ")).where("n > 1").drop("n"), "shared-stretches")
+            shared = materialize(own.join(twice, "name"), "shared-groups")
+            place = F.struct("id", "print", "at", "count")
+            first = materialize(shared.groupBy("name", "group", "differ").agg(
+                F.min(place).alias("first"), F.count("*").alias("n")), "first-groups")
+            again = first.where("n > 1").select("name", "group", "first")
+            later.append(keep(shared.join(again, ["name", "group"]).where(place > F.col("first")).select(
+                "id", "print", "at", "count"), "later-groups"))
+            unsure.append(keep(first.where("differ").select("first.*"), "unsure-groups"))
+    return reduce(DataFrame.unionByName, later), reduce(DataFrame.unionByName, unsure)
 
 
 def _packed(texts: DataFrame) -> DataFrame:
@@ -306,23 +322,23 @@ def _marked(docs: DataFrame, keep: Callable[..., DataFrame]) -> DataFrame:
 
 
 def _repeats(texts: DataFrame, size: int) -> DataFrame:
-    """Per document (``id, print``): ``short``, starts of windows, and ``long``, ranges, that also stand earlier."""
+    """Per document (``id, print``): ``known`` ranges of words, and starts of ``short`` windows, that also stand earlier."""
     with scratch() as keep:
         symbols = materialize(_symbols(texts.select("id", "print", "text"), size), "symbols")
         high = symbols.select("id", "print", F.inline(F.arrays_zip("high_at", "high_size", "high"))).toDF(
             "id", "print", "at", "size", "name")
-        long = keep(_later(high, "name").groupBy("id", "print").agg(
-            F.collect_set(F.struct("at", "size")).alias("long")), "long-repeats")
-        low = symbols.select("id", "print", F.inline(F.arrays_zip("low_at", "low_size", "low"))).toDF(
-            "id", "print", "at", "count", "name")
-        twice = materialize(low.groupBy("name").agg(F.count("*").alias("n")).where("n > 1").select("name"), "shared-symbols")
-        near = keep(low.join(twice, "name").groupBy("id", "print").agg(
-            F.collect_set(F.struct("at", "count")).alias("near")), "shared-places")
-    found = _packed(texts.select("id", "print", "text")).join(near, ["id", "print"]).join(long, ["id", "print"], "left").select(
+        long = materialize(_later(high, "name"), "long-repeats")
+        low = symbols.select("id", "print", F.inline(F.arrays_zip("low_at", "low_count", "low", "low_group"))).toDF(
+            "id", "print", "at", "count", "name", "group")
+        later, unsure = _compared_groups(low)
+        known = keep(later.select("id", "print", "at", (F.col("count") + (size - 1)).alias("size")).unionByName(long)
+                     .groupBy("id", "print").agg(F.collect_set(F.struct("at", "size")).alias("known")), "known-repeats")
+        near = keep(unsure.groupBy("id", "print").agg(F.collect_set(F.struct("at", "count")).alias("near")), "unsure-places")
+    found = _packed(texts.select("id", "print", "text")).join(near, ["id", "print"]).join(known, ["id", "print"], "left").select(
         "id", "print", "length", "packed", F.col("near.at").alias("near"), F.col("near.count").alias("counts"),
-        F.col("long.at").alias("at"), F.col("long.size").alias("sizes"))
-    windows = _later_windows(materialize(_windows(found, size), "windows"))
-    return windows.groupBy("id", "print").agg(F.collect_set("at").alias("short")).join(long, ["id", "print"], "full")
+        F.col("known.at").alias("at"), F.col("known.size").alias("sizes"))
+    windows = _later(materialize(_windows(found, size), "windows"), "name", "other")
+    return windows.groupBy("id", "print").agg(F.collect_set("at").alias("short")).join(known, ["id", "print"], "full")
 
 
 def remove_repeats(docs: DataFrame, size: int = SIZE) -> DataFrame:
@@ -331,7 +347,7 @@ def remove_repeats(docs: DataFrame, size: int = SIZE) -> DataFrame:
         texts = _marked(docs, keep)
         gone = keep(_repeats(texts.where("NOT copy"), size), "repeats")
     return _without(_packed(texts).join(gone, ["id", "print"], "left").select(
-        "doc_id", "copy", "length", "packed", "short", F.col("long.at").alias("at"), F.col("long.size").alias("sizes")), size)
+        "doc_id", "copy", "length", "packed", "short", F.col("known.at").alias("at"), F.col("known.size").alias("sizes")), size)
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -91,6 +91,21 @@ def test_copied_texts_keep_nothing_but_short_ones(spark):
     assert sorted(versions) in (sorted([two, ""]), sorted(["", two]))
 
 
+def test_single_windows_are_compared_only_where_texts_differ(spark, monkeypatch):
+    compared, windows = [], substring_dedup._windows
+
+    def counted(found, size):
+        compared.append(windows(found, size).count())
+        return windows(found, size)
+
+    monkeypatch.setattr(substring_dedup, "_windows", counted)
+    text = " ".join(f"w{i}" for i in range(2000))
+    rows = [(1, text), (2, text + " more"), (3, "other " + text)]
+    got = substring_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    assert sorted((r.doc_id, r.text) for r in got) == [(1, text), (2, "more"), (3, "other")]
+    assert sum(compared) < 100
+
+
 def test_repeated_lines(docs, texts, no_docs):
     seen, want = set(), {}
     for i, t in texts:
