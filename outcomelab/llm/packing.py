@@ -23,10 +23,11 @@ from __future__ import annotations
 
 import json
 import os
-import re
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain, count, islice
 
 import numpy as np
 import pandas as pd
@@ -41,10 +42,19 @@ LENGTH = 4096
 QUEUES = 255
 #: Stretches of the shared queue that are put in order one by one.
 STRETCHES = 4096
-#: Characters of words whose ids a task remembers, about.
+#: Characters of texts that a task splits into words at once, about.
+AT_ONCE = 4_000_000
+#: Bytes of words whose ids a task remembers, about.
 REMEMBERED = 4_000_000
-#: Letters that stay one letter when normalised, and marks that may follow a word.
-_PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]{1,64})([.,;:!?]*)")
+#: Bytes of a word that is encoded here; longer ones are rare and would hold up the others.
+LONGEST = 64
+#: Kinds of UTF-8 bytes: letters that stay one letter when normalised (ASCII and C3 80 to C3 BF, but × and ÷), and marks.
+_LETTER, _MARK, _OTHER, _BREAK = range(4)
+_KIND, _LOWER = np.full(256, _OTHER), np.arange(256)
+_KIND[[10, *b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"]] = [_BREAK] + [_MARK] * 31
+_KIND[[*range(65, 91), *range(97, 123), *range(0x80, 0xC0), 0xC3]] = _LETTER
+_KIND[[0x97, 0xB7]] = _OTHER
+_LOWER[[*range(65, 91), *range(0x80, 0x9F)]] += 32
 _WORD_END = "</w>"
 _SLOT_BITS = 20
 
@@ -82,71 +92,105 @@ class Merges:
         np.minimum(found, len(self.pairs) - 1, out=found)
         return np.where(self.pairs[found] == pairs, self.order[found], len(self.pairs))
 
-    def encode(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all words, and where those of each word end."""
-        ids = self.inner[np.frombuffer(b"".join(words), np.uint8)]
-        sizes = np.array([len(w) for w in words])
+    def encode(self, text: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        """The ids of the words at these places of the text, each where its first byte stands; -1 elsewhere."""
+        found = np.full(len(text), -1)
+        if not len(starts):
+            return found
+        order = np.argsort(starts - stops, kind="stable")  # longest first
+        sizes = (stops - starts)[order]
         ends = np.cumsum(sizes)
-        ids[ends - 1] = self.final[np.frombuffer(b"".join(w[-1:] for w in words), np.uint8)]
-        place, stays, live = np.arange(len(ids)), np.ones(len(ids), bool), ids
-        word, never = np.repeat(np.arange(len(words)), sizes), len(self.pairs)
-        while len(live) > 1:
-            rank = np.where(word[:-1] == word[1:], self.rank(live[:-1] * self.size + live[1:]), never)
-            # The first of the best pairs of each word: its rank, and then its place, are the lowest.
-            heads = np.flatnonzero(np.concatenate(([True], word[1:] != word[:-1])))
-            code = np.append(rank, never) * len(live) + np.arange(len(live))
-            best = np.minimum.reduceat(code, heads)
-            open_ = best < never * len(live)
-            if not open_.any():
+        heads, count, never = ends - sizes, int(ends[-1]), len(self.pairs)
+        place = np.repeat(starts[order] - heads, sizes) + np.arange(count)
+        ids = self.inner[text[place]]
+        ids[ends - 1] = self.final[text[place[ends - 1]]]
+        # Each symbol's neighbours; before the first and after the last one of a word stands none, at ``count``.
+        after, before = np.arange(1, count + 2), np.arange(-1, count)
+        after[ends - 1], before[heads] = count, count
+        ids, stays = np.append(ids, 0), np.ones(count, bool)
+
+        def code(at: np.ndarray) -> np.ndarray:
+            """Orders the pairs that begin at these symbols: by rank, then by place."""
+            rank = self.rank(ids[at] * self.size + ids[after[at]])
+            return np.where(after[at] < count, rank, never) * (count + 1) + at
+
+        codes, none = np.append(code(np.arange(count)), 0), never * (count + 1)
+        # A word of n symbols is done after n - 1 rounds, so the words still to look at are always the first ones.
+        for live in len(sizes) - np.searchsorted(sizes[::-1], np.arange(2, sizes[0] + 1)):
+            best = np.minimum.reduceat(codes[:ends[live - 1]], heads[:live])
+            best = best[best < none]
+            if not len(best):
                 break
-            at = best[open_] % len(live)
-            live[at] = self.joined[best[open_] // len(live)]
-            ids[place[at]] = live[at]
-            stays[place[at + 1]] = False
-            kept = np.repeat(open_, np.diff(np.append(heads, len(live))))  # words without a pair are done
-            kept[at + 1] = False
-            live, place, word = live[kept], place[kept], word[kept]
-        return ids[stays], np.cumsum(stays)[ends - 1]
-
-
-class WordIds(dict):
-    """Ids per word, as bytes, for a tokenizer that cuts texts at white space and between letters and marks."""
+            rank, at = np.divmod(best, count + 1)
+            gone = after[at]
+            ids[at], after[at], stays[gone], codes[gone] = self.joined[rank], after[gone], False, none
+            before[after[at]] = at
+            codes[at] = code(at)
+            left = before[at]
+            left = left[left < count]
+            codes[left] = code(left)
+        found[place[stays]] = ids[:-1][stays]
+        return found
+
+
+class WordIds:
+    """Ids of texts, for a tokenizer that cuts them at white space and between letters and marks.
+
+    Words are numbered as they come, and the ids of each are found once.  Number 0 is the end of a text.
+    """
 
-    def __init__(self, model: str):
-        super().__init__()
+    def __init__(self, model: str, end_id: int):
         self.tokenizer = Tokenizer.from_str(model)
         self.kind = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
         parts = json.loads(model)["model"]
-        self.merges, self.held = Merges(parts["vocab"], parts["merges"]), 0
+        self.merges, self.end_id = Merges(parts["vocab"], parts["merges"]), end_id
+        self._forget()
 
-    def learn(self, words: set[str]) -> None:
+    def _forget(self) -> None:
+        self.numbers, self.held = defaultdict(count(1).__next__, {None: 0}), 0
+        self.ids, self.starts, self.stops = np.array([self.end_id], self.kind), np.array([0]), np.array([1])
+
+    def encode(self, texts: Iterable[str | None]) -> list[np.ndarray]:
+        """The ids of each text with the end id."""
         if self.held > REMEMBERED:
-            self.clear()
-            self.held = 0
-        new = [w for w in words if w not in self]
-        self.held += sum(map(len, new))
-        plain = {w: m.groups() for w in new if (m := _PLAIN.fullmatch(w))}
-        self._learn_letters([w for w in {letters for letters, _ in plain.values()} if w not in self])
-        others = {marks for _, marks in plain.values()}.union(w for w in new if w not in plain)
-        self._learn_others([w for w in others if w not in self])
-        for word, (letters, marks) in plain.items():
-            if marks:
-                self[word] = self[letters] + self[marks]
-
-    def _learn_letters(self, words: list[str]) -> None:
-        if words:
-            ids, ends = self.merges.encode([w.lower().encode() for w in words])
-            data, ends = ids.astype(self.kind).tobytes(), (ends * np.dtype(self.kind).itemsize).tolist()
-            self.update(zip(words, map(data.__getitem__, map(slice, [0, *ends], ends))))
-
-    def _learn_others(self, words: list[str]) -> None:
-        for word, found in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
-            self[word] = np.array(found.ids, self.kind).tobytes()
+            self._forget()
+        split = [[*(t or "").replace("\n", " ").split(" "), None] for t in texts]
+        words = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(split)), np.int64)
+        self._learn(list(islice(reversed(self.numbers), len(self.numbers) - len(self.starts)))[::-1])
+        starts, sizes = self.starts[words], (self.stops - self.starts)[words]
+        ends = np.cumsum(sizes)
+        ids = self.ids[np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1])]
+        return np.split(ids, ends[np.cumsum([len(s) for s in split]) - 1][:-1])
+
+    def _learn(self, words: list[str]) -> None:
+        lines = "\n".join(words).encode()
+        self.held += len(lines)
+        text = np.frombuffer(lines + b"\n", np.uint8)
+        stops = np.flatnonzero(text == 10)[:len(words)]
+        starts = np.append(0, stops + 1)[:len(words)]
+        kind = _KIND[text]
+        # Letters with marks after them are two words to the tokenizer; all other mixtures are left to its own code.
+        turns = np.flatnonzero((kind[:-1] == _LETTER) & (kind[1:] == _MARK)) + 1
+        odd = kind == _OTHER
+        odd[1:] |= (kind[:-1] == _MARK) & (kind[1:] == _LETTER)
+        odd = np.append(0, np.cumsum(odd))
+        plain = (odd[starts] == odd[stops]) & (stops > starts) & (stops - starts <= LONGEST)
+        turns = turns[plain[np.searchsorted(starts, turns, "right") - 1]]
+        ids = self.merges.encode(_LOWER[text], *(np.sort(np.append(edges[plain], turns)) for edges in (starts, stops)))
+        passed = np.append(0, np.cumsum(ids >= 0))
+        others = np.flatnonzero(~plain & (stops > starts))
+        own = [e.ids for e in self.tokenizer.encode_batch_fast([words[i] for i in others], add_special_tokens=False)]
+        begin, end, sizes = passed[starts], passed[stops], np.array([len(i) for i in own], np.int64)
+        end[others] = passed[-1] + np.cumsum(sizes)
+        begin[others] = end[others] - sizes
+        self.starts = np.append(self.starts, begin + len(self.ids))
+        self.stops = np.append(self.stops, end + len(self.ids))
+        self.ids = np.concatenate([self.ids, ids[ids >= 0], *own]).astype(self.kind)
 
 
 @lru_cache(2)
-def _loaded(model: str) -> WordIds:
-    return WordIds(model)
+def _loaded(model: str, end_id: int) -> WordIds:
+    return WordIds(model, end_id)
 
 
 def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int, queues: dict[str | None, int]) -> DataFrame:
@@ -155,23 +199,22 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int, queues: dict[str
         model = file.read()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words = _loaded(model)
-        end, width = np.array([end_id], words.kind).tobytes(), np.dtype(words.kind).itemsize
+        words = _loaded(model, end_id)
+        width = np.dtype(words.kind).itemsize
         part, served = TaskContext.get().partitionId(), [0] * (len(queues) + 1)
         for batch in batches:
-            for at in range(0, len(batch), 256):
-                rows = batch.iloc[at:at + 256]
-                split = [(t or "").replace("\n", " ").split(" ") for t in rows["text"]]
-                words.learn(set().union(*split))
-                ids = [b"".join(map(words.__getitem__, s)) + end for s in split]
+            read = np.cumsum([len(t or "") for t in batch["text"]])
+            for _, rows in batch.groupby(read // AT_ONCE):
+                ids = words.encode(rows["text"])
                 queue = [queues.get(s, len(queues)) for s in rows["source"]]
                 before = []
                 for q, i in zip(queue, ids):
                     before.append(served[q])
-                    served[q] += len(i) // width
+                    served[q] += len(i)
                 yield pd.DataFrame({"doc_id": rows["doc_id"].to_numpy(), "source": rows["source"].to_numpy(),
                                     "part": part, "queue": queue, "before": before,
-                                    "n_tokens": [len(i) // width for i in ids], "width": width, "ids": ids})
+                                    "n_tokens": [len(i) for i in ids], "width": width,
+                                    "ids": [i.tobytes() for i in ids]})
 
     columns = docs.select("doc_id", "text", "source")
     kind = {c: columns.schema[c].dataType.simpleString() for c in ("doc_id", "source")}

@@ -175,6 +175,25 @@ def test_packing_round_trip(docs, texts, no_docs):
     assert packing.pack(no_docs, path, end_id=2).count() == 0
 
 
+def test_packing_encodes_words_with_marks_itself():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(path, encoding="utf-8") as file:
+        words = packing.WordIds(file.read(), end_id=2)
+    own, left = words.tokenizer, []
+
+    class Watched:
+        def encode_batch_fast(self, texts, **options):
+            left.extend(texts)
+            return own.encode_batch_fast(texts, **options)
+
+    words.tokenizer = Watched()
+    texts = ["Thorn### \u00c9tude&&& thorn, (", None, "it's 3\u00d74\n<|endoftext|> " + "a" * 80, "", "thorn### K\u212a e\u0301t"]
+    for _ in range(2):
+        for text, ids in zip(texts, words.encode(texts), strict=True):
+            assert ids.tolist() == [*own.encode(text or "", add_special_tokens=False).ids, 2]
+    assert left == ["it's", "3\u00d74", "<|endoftext|>", "a" * 80, "K\u212a", "e\u0301t"]
+
+
 def test_packing_spreads_every_source(spark, monkeypatch):
     monkeypatch.setattr(packing, "QUEUES", 4)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
