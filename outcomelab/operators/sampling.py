@@ -82,6 +82,17 @@ def rebalance(df: DataFrame, spec: SurveySpec, factors: BalanceFactors, seed: in
         undersample(df, spec, factors.majority, factors.keep_fraction, seed))
 
 
+def rebalance_weighted(df: DataFrame, spec: SurveySpec, factors: BalanceFactors, weight: str, seed: int = 42) -> DataFrame:
+    """The rows of :func:`rebalance`, each once, with the number of its copies as ``weight``."""
+    factors.require_both_classes()
+    label = F.col(spec.label)
+    kept = label == factors.majority
+    if factors.keep_fraction < 1.0:
+        kept &= key_uniform(F.col(spec.key), "sample", seed) < F.lit(factors.keep_fraction)
+    return df.where((label == factors.minority) | kept).withColumn(
+        weight, F.when(label == factors.minority, F.lit(float(factors.copies))).otherwise(F.lit(1.0)))
+
+
 def split_flag(key: Column, seed: int = 42, train_weight: float = 0.7) -> Column:
     """``'train'`` or ``'test'`` from a hash of the seed and the key."""
     return F.when(key_uniform(key, "split", seed) < F.lit(train_weight), F.lit("train")).otherwise(F.lit("test"))

@@ -12,6 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -53,11 +54,13 @@ class FittedModel:
 def fit_logistic(df: DataFrame, enc: Encoding, spec: SurveySpec, weight: Column | None = None,
                  max_iter: int = 100, tol: float = 1e-10) -> FittedModel:
     """Fit on ``df`` (kept in memory while fitting, released afterwards) and return the scorecard."""
-    cols = [array_to_vector(enc.features()).alias("features"),
+    cols = [array_to_vector(enc.features()).alias("slots"),
             (F.col(spec.label) == F.lit(spec.positive)).cast("double").alias("label")]
     if weight is not None:
         cols.append(weight.cast("double").alias("weight"))
-    data = df.select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
+    # most slots of a row are zero, and the assembler then keeps only the others
+    data = VectorAssembler(inputCols=["slots"], outputCol="features").transform(
+        df.select(*cols)).drop("slots").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         # reweighted least squares: about ten passes over the rows
         lr = GeneralizedLinearRegression(family="binomial", link="logit", featuresCol="features", labelCol="label",

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from outcomelab.operators import evaluation as E
 from outcomelab.operators.encoding import Encoding, level_index, one_hot
-from outcomelab.operators.sampling import BalanceFactors, balance_factors, oversample, rebalance, split_flag, undersample
+from outcomelab.operators.sampling import BalanceFactors, balance_factors, oversample, rebalance, rebalance_weighted, split_flag, undersample
 from outcomelab.operators.scoring import predicted_class, sigmoid
 from outcomelab.operators.training import FittedModel, fit_logistic
 from outcomelab.plans.requests import accepted_feedback, judge_feedback, split_feedback
@@ -151,6 +151,12 @@ def weighted_logistic_fit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return weighted_fit(_stored_rows(spark, data_dir)).table(spark)
 
 
+def rebalanced_fit(rows: DataFrame, factors: BalanceFactors, seed: int) -> FittedModel:
+    """The fit of the rebalanced rows, in which a weight stands for the copies of a row."""
+    fitting, weight = rebalance_weighted(rows, S, factors, "_copies", seed), F.col("_copies")
+    return fit_logistic(fitting, Encoding.fit(fitting, S.categorical, S.numeric, weight=weight), S, weight=weight)
+
+
 # ----- the training run ----------------------------------------------------------
 
 @dataclass
@@ -173,9 +179,7 @@ def train_run(spark: SparkSession, rows: DataFrame, seed: int = SEED) -> Trainin
     test = rows.where(F.col("_split") == "test").drop("_split")
     tf = balance_factors(train, S)
     tf.require_both_classes()
-    fitting = rebalance(train, S, tf, seed)
-    enc = Encoding.fit(fitting, S.categorical, S.numeric)
-    fitted = fit_logistic(fitting, enc, S)
+    fitted = rebalanced_fit(train, tf, seed)
     kept = tf.n_majority if tf.keep_fraction >= 1.0 else undersample(train, S, tf.majority, tf.keep_fraction, seed).count()
     return TrainingRun(rows, train, test, factors, tf, fitted, int(tf.copies * tf.n_minority + kept))
 
@@ -231,11 +235,7 @@ def merged_valid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refit_full(spark: SparkSession, rows: DataFrame, seed: int = SEED) -> FittedModel:
     rows = materialize(rows, "refit-rows")
-    f = balance_factors(rows, S)
-    f.require_both_classes()
-    fitting = rebalance(rows, S, f, seed)
-    enc = Encoding.fit(fitting, S.categorical, S.numeric)
-    return fit_logistic(fitting, enc, S)
+    return rebalanced_fit(rows, balance_factors(rows, S), seed)
 
 
 def refit_full_job(spark: SparkSession, data_dir: str) -> DataFrame:

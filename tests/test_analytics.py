@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from outcomelab.operators import evaluation as E
 from outcomelab.operators import profiling as P
 from outcomelab.operators.encoding import Encoding, level_index
-from outcomelab.operators.sampling import BalanceFactors, key_uniform, rebalance, split_flag
+from outcomelab.operators.sampling import BalanceFactors, balance_factors, key_uniform, rebalance, rebalance_weighted, split_flag
 from outcomelab.operators.training import fit_logistic
 from outcomelab.spec import SurveySpec
 
@@ -125,3 +126,12 @@ def test_correlation_pairwise_and_constant(spark):
     assert abs(got[("a", "b")] - ab) < 1e-12
     ad = np.corrcoef([2.0, 3.0, 4.0], [4.0, 1.0, 0.5])[0, 1]
     assert abs(got[("a", "d")] - ad) < 1e-12
+
+
+def test_rebalanced_rows_come_once_with_their_copies(spark):
+    rows = [(str(i), "Yes" if i % 10 == 0 else "No") for i in range(400)] + [("401", None)]
+    df = spark.createDataFrame(rows, "id string, y string")
+    factors = balance_factors(df, SPEC)
+    once = rebalance_weighted(df, SPEC, factors, "copies").collect()
+    copies = Counter(r[0] for r in rebalance(df, SPEC, factors).collect())
+    assert len(once) == len(copies) == 400 and {r[0]: r["copies"] for r in once} == copies
